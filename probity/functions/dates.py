@@ -38,9 +38,9 @@ def parse_date_or_null(value, fmt: str = DMY, bounds: tuple[dt.date, dt.date] |
     if fmt == DMY:
         # Whole-string shape check first: the pattern parser alone would also accept odd widths.
         shaped = v.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$")
-        parsed = F.when(shaped, F.try_to_date(v, F.lit(fmt)))
+        parsed = F.when(shaped, F.try_to_date(v, fmt))
     else:
-        parsed = F.try_to_date(v, F.lit(fmt))
+        parsed = F.try_to_date(v, fmt)
     if bounds is not None:
         lo, hi = bounds
         parsed = F.when(parsed.between(F.lit(lo), F.lit(hi)), parsed)

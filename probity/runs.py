@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from probity.codes import DEFAULT_AS_OF
-from probity.plans import bidding, contracts, indicators, penalties, registry
+from probity.plans import bidding, contracts, feeds, indicators, integrity, penalties, registry
 from probity.tables import Tables
 
 # ---------------------------------------------------------------- registry marts
@@ -190,3 +190,67 @@ def run_approx_bidders_per_tender(spark: SparkSession, folder: str) -> DataFrame
 
 def run_item_key_bands(spark: SparkSession, folder: str, width: int = 500_000) -> DataFrame:
     return bidding.item_key_bands(Tables(spark, folder).item_fornecedor, width)
+
+
+# ---------------------------------------------------------------- landed feeds
+
+
+def run_debarred_parties(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.debarred_parties(Tables(spark, folder).sancao_ceis)
+
+
+def run_split_sanctioned_tax_id(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.split_sanctioned_tax_id(Tables(spark, folder).sancao_ceis)
+
+
+def run_distinct_sanction_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.distinct_sanction_rows(Tables(spark, folder).sancao_ceis)
+
+
+def run_profile_widths(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.sanction_list_widths(Tables(spark, folder).sancao_ceis)
+
+
+def run_company_registry(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.registry_companies(Tables(spark, folder).receita_linha)
+
+
+def run_registry_partners(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.registry_partners(Tables(spark, folder).receita_linha)
+
+
+def run_registry_load_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.registry_load_counts(Tables(spark, folder).receita_linha)
+
+
+def run_last_download_link(spark: SparkSession, folder: str, feed: str = "ceis", base: str = "") -> DataFrame:
+    return feeds.last_download_link(Tables(spark, folder).pages, feed, base)
+
+
+def run_labelled_resource_link(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.labelled_resource_link(Tables(spark, folder).pages)
+
+
+def run_html_table_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.html_table_rows(Tables(spark, folder).pages)
+
+
+# ---------------------------------------------------------------- integrity signals
+
+
+def run_contracts_signed_while_blocked(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return integrity.contracts_signed_while_blocked(t.contrato, t.fornecedor, t.ocorrencia)
+
+
+def run_debarred_with_active_contracts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, folder)
+    return integrity.debarred_with_active_contracts(feeds.debarred_parties(t.sancao_ceis), _contracts(t), as_of)
+
+
+def run_shared_partner_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.shared_partner_suppliers(Tables(spark, folder).pessoa)
+
+
+def run_ownership_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.ownership_groups(Tables(spark, folder).pessoa)
