@@ -220,3 +220,29 @@ def amendment_fact(contrato: DataFrame, termo_aditivo: DataFrame,
     return joined.groupBy(*dims).agg(
         F.sum("qt_tmad_termos_aditivos").cast("bigint").alias("qtd_termos_aditivos"),
         F.sum("vl_tmad_acrescimo").alias("valor_acrescimo"), F.sum("vl_tmad_supressao").alias("valor_supressao"))
+
+
+def contract_items(items: DataFrame, item_keys: DataFrame, purchase_items: DataFrame, classifications: DataFrame,
+                   contrato: DataFrame) -> DataFrame:
+    """Items of known contracts with edit key, description and a material-or-service label.
+
+    ``items(id_itct_item_contrato, id_cntr_contrato, id_itcp_item_compra, id_itcp_tp_cod_mat_serv,
+    qt_itct_itens_contrato, qt_itct_contratada, vl_itct_contratado)`` is the contract-item fact;
+    ``item_keys(id_itct_item_contrato, ch_itct_item_contrato_edit)``, ``purchase_items
+    (id_itcp_item_compra, ds_itcp_item_compra)`` and ``classifications(id_itcp_tp_cod_mat_serv,
+    id_itcp_tp_material_servico)`` are its dimensions. Inner joins throughout: an item whose
+    contract or dimension row is missing is left out. The whole table is processed in one plan;
+    there are no key bands.
+    """
+    joined = (items.join(contrato.select("id_cntr_contrato"), "id_cntr_contrato")
+              .join(item_keys, "id_itct_item_contrato")
+              .join(purchase_items, "id_itcp_item_compra")
+              .join(classifications, "id_itcp_tp_cod_mat_serv"))
+    return joined.select(
+        "id_cntr_contrato", "id_itct_item_contrato", "id_itcp_item_compra",
+        F.col("ch_itct_item_contrato_edit").alias("ch_item_contrato_edit"),
+        F.substring("ds_itcp_item_compra", 1, 240).alias("no_item_contrato"),
+        "id_itcp_tp_cod_mat_serv",
+        decode_codes("id_itcp_tp_material_servico", codes.MATERIAL_SERVICE, codes.NOT_INFORMED)
+        .alias("no_tp_material_servico"),
+        "qt_itct_itens_contrato", "qt_itct_contratada", "vl_itct_contratado")

@@ -580,3 +580,95 @@ a AS (SELECT arquivo, count(*) AS aceitas FROM (SELECT * FROM ok_c UNION ALL SEL
 SELECT t.arquivo, t.lidas, t.empresas, t.socios, t.empresas + t.socios - coalesce(a.aceitas, 0) AS rejeitadas, t.outras
 FROM t LEFT JOIN a ON a.arquivo = t.arquivo
 """
+
+
+# ---------------------------------------------------------------- whole loads from landed files
+
+NONPROFIT_HEADERS = ("CNPJ_ENTIDADE", "NOME_ENTIDADE", "NUMERO_CONVENIO", "ORGAO_CONCEDENTE", "MOTIVO_DO_IMPEDIMENTO")
+
+
+def barred_nonprofits_from_archives(files: DataFrame, sep: str = ";") -> DataFrame:
+    """Full reload of barred non-profits from zipped Latin-1 CSV files ``(path, content)``."""
+    from probity.sources.files import delimited_lines, zip_member_lines
+    rows = delimited_lines(zip_member_lines(files), NONPROFIT_HEADERS, sep=sep)
+    return barred_nonprofits(rows)
+
+
+LENIENCY_SCHEMA = ("cnpj STRING, dataFimAcordo STRING, dataInicioAcordo STRING, id BIGINT, nomeEmpresa STRING, "
+                   "orgaoResponsavel STRING, nomeFantasia STRING, quantidade BIGINT, razaoSocial STRING, "
+                   "situacaoAcordo STRING, ufEmpresa STRING")
+
+
+def leniency_agreements_from_documents(documents: DataFrame) -> DataFrame:
+    """Leniency agreements from landed JSON documents ``(path, body)``, each a JSON array."""
+    from probity.sources.files import json_records
+    return leniency_agreements(json_records(documents, LENIENCY_SCHEMA))
+
+
+PUNISHED_SCHEMA = (
+    "id BIGINT, dataReferencia STRING, dataInicioSancao STRING, dataFimSancao STRING, dataTransitadoJulgado STRING, "
+    "dataOrigemInformacao STRING, valorMulta STRING, textoPublicacao STRING, linkPublicacao STRING, "
+    "detalhamentoPublicacao STRING, numeroProcesso STRING, abrangenciaDefinidaDecisaoJudicial STRING, "
+    "informacoesAdicionaisDoOrgaoSancionador STRING, "
+    "tipoSancao STRUCT<descricaoResumida: STRING, descricaoPortal: STRING>, "
+    "fonteSancao STRUCT<nomeExibicao: STRING, telefoneContato: STRING, enderecoContato: STRING>, "
+    "legislacao STRUCT<fundamentacaoLegal: STRING, descricaoFundamentacaoLegal: STRING>, "
+    "orgaoSancionador STRUCT<nome: STRING, siglaUf: STRING, poder: STRING>, "
+    "pessoa STRUCT<numeroInscricaoSocial: STRING, nome: STRING, razaoSocialReceita: STRING, "
+    "nomeFantasiaReceita: STRING, cnae: STRUCT<codigoSecao: STRING, secao: STRING, codigoSubclasse: STRING, "
+    "subclasse: STRING, codigoDivisao: STRING, divisao: STRING, codigoGrupo: STRING, grupo: STRING, "
+    "codigoClasse: STRING, classe: STRING>, localidadePessoa: STRING, dataAbertura: STRING, "
+    "enderecoEletronico: STRING, numeroTelefone: STRING, descricaoLogradouro: STRING, numeroEndereco: STRING, "
+    "complementoEndereco: STRING, numeroCEP: STRING, nomeBairro: STRING, codigoFormatado: STRING, "
+    "tipoCodigo: STRING, tipoPessoa: STRING, municipio: STRUCT<codigoIBGE: STRING, nomeIBGE: STRING, "
+    "pais: STRING, uf: STRUCT<sigla: STRING, nome: STRING>>, naturezaJuridica: STRUCT<codigo: STRING, "
+    "descricao: STRING, codigoTipo: STRING, descricaoTipo: STRING>>, "
+    "sancionado STRUCT<nome: STRING, codigoFormatado: STRING>")
+
+
+def punished_companies_from_documents(documents: DataFrame) -> dict[str, DataFrame]:
+    """The ten punished-company tables from landed JSON documents ``(path, body)``."""
+    from probity.sources.files import json_records
+    return punished_companies(json_records(documents, PUNISHED_SCHEMA))
+
+
+def shredded_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """The shredded tables in one long frame ``(tabela, id, campos)``, ``campos`` as JSON text."""
+    return union_all([df.select(F.lit(name).alias("tabela"), "id", F.to_json(F.struct(*[
+        c for c in df.columns if c != "id"])).alias("campos")) for name, df in tables.items()])
+
+
+OFFICIALS_SCHEMA = ("`CPF` STRING, `Nome do Responsável` STRING, `Processo ` STRING, `Deliberação` STRING, "
+                    "`Trânsito em Julgado` STRING, `Data Final` STRING")
+
+
+def disqualified_officials_from_files(spark, path: str) -> DataFrame:
+    """People barred from public office from landed Latin-1 ';' CSV files under ``path``."""
+    from probity.sources.files import read_delimited
+    return disqualified_officials(read_delimited(spark, path, OFFICIALS_SCHEMA, sep=";", encoding="ISO-8859-1"))
+
+
+DEPUTY_LISTING_SCHEMA = "id BIGINT, uri STRING"
+
+
+def deputies_from_documents(listing_documents: DataFrame, details: DataFrame) -> DataFrame:
+    """Deputies from landed listing documents ``(path, body)`` with a ``dados`` envelope and the
+    landed per-deputy responses ``(uri, body)``."""
+    from probity.sources.files import json_records
+    return deputies(json_records(listing_documents, DEPUTY_LISTING_SCHEMA, envelope="dados"), details)
+
+
+CANDIDATE_FIELDS = 54
+
+
+def senators_from_archives(files: DataFrame, sep: str = ";") -> DataFrame:
+    """Senators from zipped yearly candidate files named ``..._<year>...`` (positional, no header)."""
+    from probity.sources.files import zip_member_lines
+    lines = zip_member_lines(files)
+    schema = ", ".join(f"`c{i}` string" for i in range(CANDIDATE_FIELDS))
+    parsed = F.from_csv("line", schema, {"sep": sep, "quote": '"', "escape": '"'})
+    candidates = lines.select(
+        F.regexp_extract("member", r"((?:19|20)[0-9]{2})", 1).cast("int").alias("ano"),
+        F.col("line_no").alias("num_linha"),
+        F.array(*[parsed[f"c{i}"] for i in range(CANDIDATE_FIELDS)]).alias("fields"))
+    return senators(candidates)

@@ -7,10 +7,15 @@ publish tables or drive a stream, which run their writes and then return the pub
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from probity import sinks, streaming
 from probity.codes import DEFAULT_AS_OF
-from probity.plans import bidding, contracts, feeds, indicators, integrity, penalties, registry
+from probity.plans import bidding, contracts, feeds, indicators, integrity, jobs, penalties, registry
+from probity.session import scratch_path
 from probity.tables import Tables
 
 # ---------------------------------------------------------------- registry marts
@@ -254,3 +259,111 @@ def run_shared_partner_suppliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_ownership_groups(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.ownership_groups(Tables(spark, folder).pessoa)
+
+
+# ---------------------------------------------------------------- jobs and publication
+
+MART_DATABASE_CONF = "probity.database"
+
+
+def mart_database(spark: SparkSession) -> str:
+    """The catalog database the jobs publish into (``probity.database``, default ``probity_mart``).
+
+    When the database does not exist yet it is created under the shared checkpoint folder.
+    """
+    name = spark.conf.get(MART_DATABASE_CONF, "probity_mart")
+    if not spark.catalog.databaseExists(name):
+        sinks.ensure_database(spark, name, scratch_path(spark, "warehouse"))
+    return name
+
+
+def run_daily_registry_risk_mart(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return jobs.daily_registry_risk_mart(spark, Tables(spark, folder), mart_database(spark), as_of)
+
+
+def run_monthly_contract_mart(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return jobs.monthly_contract_mart(spark, Tables(spark, folder), mart_database(spark), as_of)
+
+
+def run_person_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.person_snapshot_load(spark, Tables(spark, folder), mart_database(spark))
+
+
+def run_debarred_parties_load(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.debarred_parties_load(spark, Tables(spark, folder), mart_database(spark))
+
+
+def run_company_registry_load(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.company_registry_load(spark, Tables(spark, folder).receita_linha, mart_database(spark))
+
+
+def run_registry_partners_load(spark: SparkSession, folder: str) -> DataFrame:
+    db = mart_database(spark)
+    jobs.company_registry_load(spark, Tables(spark, folder).receita_linha, db)
+    return spark.table(f"{db}.dados_receita_socios")
+
+
+def run_load_log_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the person snapshot, then return the load log it stamped."""
+    db = mart_database(spark)
+    jobs.person_snapshot_load(spark, Tables(spark, folder), db)
+    return spark.table(f"{db}.{sinks.publish.LOAD_LOG}")
+
+
+def run_publish_with_backup(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the supplier profile and the person snapshot together; report both generations."""
+    t = Tables(spark, folder)
+    db = mart_database(spark)
+    marts = {"perfil_fornecedor": registry.supplier_profile(t.fornecedor),
+             "pessoa_snapshot": registry.person_snapshot(t.pessoa)}
+    sinks.publish_with_backup(spark, db, marts, checks=[sinks.key_check(
+        keys={"perfil_fornecedor": ["id_fornecedor"], "pessoa_snapshot": ["id_pessoa"]})])
+    parts = []
+    for name in marts:
+        for generation, table in (("live", f"{db}.{name}"), ("backup", f"{db}.{name}{sinks.publish.BACKUP_SUFFIX}")):
+            if spark.catalog.tableExists(table):
+                parts.append(spark.table(table).groupBy().count().select(
+                    F.lit(name).alias("tabela"), F.lit(generation).alias("geracao"), F.col("count").alias("linhas")))
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def run_write_clustered(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the supplier contracts sorted by supplier id and read the clustered files back."""
+    path = scratch_path(spark, "clustered/fornecedor_contrato")
+    sinks.write_clustered(_contracts(Tables(spark, folder)), ["id_fornecedor", "id_cntr_contrato"]).parquet(path)
+    return spark.read.parquet(path)
+
+
+def run_supplier_scorecard(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return jobs.scorecard(Tables(spark, folder), as_of)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _schema_of(spark: SparkSession, t: Tables, name: str):
+    return spark.read.parquet(t.path(name)).schema
+
+
+def run_registry_ingest_restartable(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    root = scratch_path(spark, "stream/registry")
+    return streaming.ingest_registry_files(spark, folder, f"{root}/empresas", f"{root}/rejeitadas",
+                                           f"{root}/checkpoint", _schema_of(spark, t, "receita_linha"),
+                                           name_glob="receita_linha.parquet")
+
+
+def run_bids_stream_purchase_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    root = scratch_path(spark, "stream/bids")
+    return streaming.stream_purchase_summary(spark, folder, f"{root}/state", f"{root}/checkpoint",
+                                             _schema_of(spark, t, "item_fornecedor"),
+                                             name_glob="item_fornecedor.parquet")
+
+
+def run_occurrence_stream_penalty_counts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, folder)
+    root = scratch_path(spark, "stream/occurrences")
+    return streaming.stream_penalty_counts(spark, folder, t.fornecedor, t.pessoa, f"{root}/state",
+                                           f"{root}/checkpoint", _schema_of(spark, t, "ocorrencia"), as_of,
+                                           name_glob="ocorrencia.parquet")
