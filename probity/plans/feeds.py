@@ -439,7 +439,7 @@ def report_sanctions(pages: DataFrame, header: str = "", footer_from: str = "www
         hit = F.contains(F.col("rest"), F.lit(kw))
         keyword = F.when(hit, F.lit(kw)) if keyword is None else keyword.when(hit, F.lit(kw))
     parsed = with_rest.withColumn("kw", keyword)
-    name = F.trim(F.substring_index("rest", F.col("kw"), 1))
+    name = F.trim(F.expr("substring(rest, 1, instr(rest, kw) - 1)"))
     after = F.expr("substring(rest, instr(rest, kw) + length(kw))")
     dates = F.regexp_extract_all(after, F.lit(_DATE), 0)
     agency = F.trim(F.regexp_replace(after, f"^\\s*({_DATE}\\s*)+", ""))
@@ -509,8 +509,7 @@ def html_sanctions(exports: DataFrame, decimal_comma_to_dot: bool = False) -> Da
     decimal comma unless ``decimal_comma_to_dot``.
     """
     kind = F.regexp_extract(F.col("path"), r"([^/]+?)_[0-9]+_[0-9]+\.[A-Za-z]+$", 1)
-    rows = html_table_rows(exports.withColumn("kind", kind), id_col="path")
-    tagged = rows.join(exports.select("path", kind.alias("kind")), "path")
+    tagged = html_table_rows(exports, id_col="path").withColumn("kind", kind)
     parts = []
     for k, extra in codes.HTML_KIND_COLUMNS.items():
         names = [*codes.HTML_COMMON_COLUMNS, *extra]

@@ -116,10 +116,10 @@ def latin1_text(spark: SparkSession, path: str) -> DataFrame:
 def json_records(documents: DataFrame, schema: str, body_col: str = "body", envelope: str | None = None) -> DataFrame:
     """Records of JSON documents (a top-level array, or an object with the array under ``envelope``)."""
     if envelope:
-        parsed = F.from_json(F.col(body_col), f"STRUCT<{envelope}: ARRAY<{schema}>>")
+        parsed = F.from_json(F.col(body_col), f"STRUCT<{envelope}: ARRAY<STRUCT<{schema}>>>")
         items = parsed[envelope]
     else:
-        items = F.from_json(F.col(body_col), f"ARRAY<{schema}>")
+        items = F.from_json(F.col(body_col), f"ARRAY<STRUCT<{schema}>>")
     return documents.select(F.inline(items))
 
 
