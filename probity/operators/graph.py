@@ -57,8 +57,7 @@ def connected_components(edges: DataFrame, max_rounds: int | None = None) -> Dat
         after_large = _large_star(current)
         after_small = _small_star(after_large).checkpoint(eager=True)
         # Converged when the small-star output equals its input edge set (both directions).
-        changed = (after_small.exceptAll(current).limit(1).count()
-                   + current.exceptAll(after_small).limit(1).count())
+        changed = after_small.exceptAll(current).unionByName(current.exceptAll(after_small)).limit(1).count()
         current = after_small
         if changed == 0:
             break

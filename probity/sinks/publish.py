@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,8 +98,10 @@ def key_check(keys: dict[str, list[str]], not_null: dict[str, list[str]] | None
     from probity.sinks.quality import key_violations
 
     def run(spark: SparkSession, staged: dict[str, str]) -> list[str]:
-        problems = []
+        found = []
         for name, target in staged.items():
+            if name not in keys and name not in (not_null or {}) and name not in (parents or {}):
+                continue
             df = spark.table(target)
             parent = None
             if parents and name in parents:
@@ -106,11 +109,12 @@ def key_check(keys: dict[str, list[str]], not_null: dict[str, list[str]] | None
                 pdf = spark.table(staged.get(pname, pname)).select(*[F.col(c).alias(k) for c, k in zip(pcols, cols)])
                 parent = (cols, pdf)
             bad = key_violations(df, keys.get(name, []), (not_null or {}).get(name, []), parent)
-            n = bad.limit(1).count()
-            if n:
-                sample = [r.asDict() for r in bad.limit(3).collect()]
-                problems.append(f"{name}: key violations, e.g. {sample}")
-        return problems
+            found.append(bad.select(F.lit(name).alias("tabela"), "regra", "chave"))
+        if not found:
+            return []
+        # One job checks every staged table; only a handful of examples come back to the driver.
+        sample = reduce(lambda a, b: a.unionByName(b), found).limit(5).collect()
+        return [f"{r.tabela}: {r.regra} {r.chave}" for r in sample]
 
     return run
 
