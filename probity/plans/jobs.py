@@ -65,7 +65,9 @@ def daily_registry_risk_mart(spark: SparkSession, t: Tables, database: str, as_o
         keys={"fornecedor_complemento": ["id_fornecedor"], "fornecedor_penalidade_forn": ["id_fornecedor"],
               "fornecedor_penalidade_socio": ["id_fornecedor"]},
         not_null={"fornecedor": ["id_pessoa"], INDICATOR_TABLE: ["ordem"]},
-        parents={"fornecedor_penalidade_forn": (["id_fornecedor"], "fornecedor", ["id_fornecedor"])})
+        parents={"fornecedor_penalidade_forn": (["id_fornecedor"], "fornecedor", ["id_fornecedor"])},
+        # Master rows without a tax id keep one null-keyed row of zero counts.
+        nullable_keys=("fornecedor_penalidade_forn",))
     publish_with_backup(spark, database, marts, checks=[check],
                         clustered_by={INDICATOR_TABLE: ["id_fornecedor", "ordem"],
                                       "fornecedor_penalidade": ["id_fornecedor"]})

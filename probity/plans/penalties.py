@@ -98,7 +98,8 @@ def supplier_penalty_counts(pessoa: DataFrame, penalties: DataFrame, as_of=DEFAU
 
     An id with two master rows counts each penalty twice, as the published mart does.
     """
-    master = supplier_master(pessoa).select("id_fornecedor").where(F.col("id_fornecedor").isNotNull())
+    # A master row without a tax id forms its own (null) group with zero counts.
+    master = supplier_master(pessoa).select("id_fornecedor")
     counts = penalty_counts_by_id(penalties, as_of)
     return _sum_counts(master.join(counts, "id_fornecedor", "left"), "id_fornecedor")
 
@@ -133,7 +134,6 @@ WITH master AS (
 SELECT m.id_fornecedor, CAST(sum(coalesce(c.vigente, 0)) AS INTEGER) AS qtd_vigente,
        CAST(sum(coalesce(c.vencida, 0)) AS INTEGER) AS qtd_vencida
 FROM master m LEFT JOIN c ON m.id_fornecedor = c.id_fornecedor
-WHERE m.id_fornecedor IS NOT NULL
 GROUP BY m.id_fornecedor
 """
 

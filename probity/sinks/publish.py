@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,36 +51,53 @@ Check = Callable[[SparkSession, dict[str, str]], list[str]]
 
 
 def publish_with_backup(spark: SparkSession, database: str, tables: dict[str, DataFrame],
-                        checks: list[Check] | None = None, clustered_by: dict[str, list[str]] | None = None) -> None:
+                        checks: list[Check] | None = None, clustered_by: dict[str, list[str]] | None = None,
+                        parallel: int = 4) -> None:
     """Publish ``tables`` together into ``database``.
 
     ``checks`` receive the session and ``{name: staged table name}`` and return a list of
     problems; any problem aborts the publication. ``clustered_by`` names, per table, the lookup
     keys the staged files are range-partitioned and sorted by (see :func:`write_clustered`).
+    Up to ``parallel`` staged tables are written at once (Spark runs jobs submitted from several
+    driver threads concurrently, so small tables do not leave the cluster idle).
     """
     from probity.sinks.tables import write_clustered
 
-    staged = {}
+    def stage(item: tuple[str, DataFrame]) -> tuple[str, str]:
+        name, df = item
+        target = f"{database}.{name}{STAGE_SUFFIX}"
+        spark.sql(f"DROP TABLE IF EXISTS {_q(target)}")
+        keys = (clustered_by or {}).get(name)
+        if keys:
+            write_clustered(df, keys).mode("overwrite").saveAsTable(target)
+        else:
+            df.write.mode("overwrite").saveAsTable(target)
+        return name, target
+
+    staged: dict[str, str] = {}
     try:
-        for name, df in tables.items():
-            target = f"{database}.{name}{STAGE_SUFFIX}"
-            spark.sql(f"DROP TABLE IF EXISTS {_q(target)}")
-            keys = (clustered_by or {}).get(name)
-            if keys:
-                write_clustered(df, keys).mode("overwrite").saveAsTable(target)
-            else:
-                df.write.mode("overwrite").saveAsTable(target)
-            staged[name] = target
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            futures = [pool.submit(stage, item) for item in tables.items()]
+            errors = []
+            for future in futures:
+                try:
+                    name, target = future.result()
+                    staged[name] = target
+                except Exception as err:
+                    errors.append(err)
+            if errors:
+                raise errors[0]
         problems = []
         for check in checks or []:
             problems.extend(check(spark, dict(staged)))
         if problems:
             raise PublishError("; ".join(problems))
     except Exception:
-        for target in staged.values():
-            spark.sql(f"DROP TABLE IF EXISTS {_q(target)}")
+        for name in tables:
+            spark.sql(f"DROP TABLE IF EXISTS {_q(f'{database}.{name}{STAGE_SUFFIX}')}")
         raise
-    for name, target in staged.items():
+    for name in tables:
+        target = staged[name]
         live = f"{database}.{name}"
         backup = f"{database}.{name}{BACKUP_SUFFIX}"
         spark.sql(f"DROP TABLE IF EXISTS {_q(backup)}")
@@ -89,11 +107,13 @@ def publish_with_backup(spark: SparkSession, database: str, tables: dict[str, Da
 
 
 def key_check(keys: dict[str, list[str]], not_null: dict[str, list[str]] | None = None,
-              parents: dict[str, tuple[list[str], str, list[str]]] | None = None) -> Check:
+              parents: dict[str, tuple[list[str], str, list[str]]] | None = None,
+              nullable_keys: tuple[str, ...] = ()) -> Check:
     """A publication check for primary keys, not-null columns and foreign keys of staged tables.
 
     ``parents`` maps a table to ``(columns, parent table, parent columns)``; the parent is looked
-    up among the staged tables first, then as a catalog table.
+    up among the staged tables first, then as a catalog table. Tables named in ``nullable_keys``
+    need unique keys only.
     """
     from probity.sinks.quality import key_violations
 
@@ -108,7 +128,8 @@ def key_check(keys: dict[str, list[str]], not_null: dict[str, list[str]] | None
                 cols, pname, pcols = parents[name]
                 pdf = spark.table(staged.get(pname, pname)).select(*[F.col(c).alias(k) for c, k in zip(pcols, cols)])
                 parent = (cols, pdf)
-            bad = key_violations(df, keys.get(name, []), (not_null or {}).get(name, []), parent)
+            bad = key_violations(df, keys.get(name, []), (not_null or {}).get(name, []), parent,
+                                 null_keys=name in nullable_keys)
             found.append(bad.select(F.lit(name).alias("tabela"), "regra", "chave"))
         if not found:
             return []

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 
 def key_violations(df: DataFrame, key: Sequence[str], not_null: Sequence[str] = (),
-                   parent: tuple[Sequence[str], DataFrame] | None = None) -> DataFrame:
+                   parent: tuple[Sequence[str], DataFrame] | None = None, null_keys: bool = False) -> DataFrame:
     """Rows ``(regra, chave)`` for every violated constraint of ``df``.
 
     * ``duplicate``: a primary-key value held by more than one row;
     * ``null:<col>``: a null in a not-null (or key) column;
     * ``missing_parent``: a foreign key whose value is absent from the parent.
 
-    ``chave`` is the key rendered as text (columns joined by '|').
+    ``chave`` is the key rendered as text (columns joined by '|'). With ``null_keys`` the key
+    must only be unique (a null key is one more value, as in a SQL ``DISTINCT``).
     """
     parts = []
     key = list(key)
@@ -28,7 +29,7 @@ def key_violations(df: DataFrame, key: Sequence[str], not_null: Sequence[str] =
     if key:
         dup = df.groupBy(*key).count().where(F.col("count") > 1)
         parts.append(dup.select(F.lit("duplicate").alias("regra"), render(key).alias("chave")))
-    for c in dict.fromkeys([*key, *not_null]):
+    for c in dict.fromkeys([*([] if null_keys else key), *not_null]):
         rows = df.where(F.col(c).isNull())
         parts.append(rows.select(F.lit(f"null:{c}").alias("regra"), render(key or [c]).alias("chave")))
     if parent is not None:
