@@ -16,6 +16,7 @@ so state is kept as compact per-batch partial tables rather than dropped.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,7 +82,29 @@ class _Stop(RuntimeError):
     """Raised inside a batch to stop a run early (used to exercise restarts)."""
 
 
-# ---------------------------------------------------------------- registry ingest
+# ---------------------------------------------------------------- file ingest
+
+
+def ingest_new_files(spark: SparkSession, landing: str, schema: StructType,
+                     outputs: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]], checkpoint: str,
+                     files_per_batch: int | None = 1, max_batches: int | None = None,
+                     name_glob: str | None = None) -> None:
+    """Apply transforms to landed files as they arrive, each file exactly once.
+
+    ``outputs`` maps a name to ``(folder, transform)``: every micro-batch of new files is read
+    once (persisted), and each transform's result is written to ``folder/lote=<batch id>``. A
+    rerun skips the files the checkpoint records as done; a replayed batch rewrites its own
+    folders, so nothing is appended twice.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for folder, transform in outputs.values():
+                transform(batch).write.mode("overwrite").parquet(_batch_folder(folder, batch_id))
+        finally:
+            batch.unpersist()
+
+    _run(_stream(spark, landing, schema, files_per_batch, name_glob), handle, checkpoint, max_batches=max_batches)
 
 
 def ingest_registry_files(spark: SparkSession, landing: str, target: str, rejects: str, checkpoint: str,
@@ -92,13 +115,9 @@ def ingest_registry_files(spark: SparkSession, landing: str, target: str, reject
     ``landing`` holds Parquet files of ``(arquivo, num_linha, linha)``. Accepted company rows go
     to ``target`` and refused lines to ``rejects`` (with file, line number and reason).
     """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        feeds.registry_companies(batch).write.mode("overwrite").parquet(_batch_folder(target, batch_id))
-        feeds.registry_rejects(batch).write.mode("overwrite").parquet(_batch_folder(rejects, batch_id))
-        batch.unpersist()
-
-    _run(_stream(spark, landing, line_schema, files_per_batch, name_glob), handle, checkpoint, max_batches=max_batches)
+    ingest_new_files(spark, landing, line_schema,
+                     {"empresas": (target, feeds.registry_companies), "rejeitadas": (rejects, feeds.registry_rejects)},
+                     checkpoint, files_per_batch, max_batches, name_glob)
     schema = feeds.registry_companies(spark.createDataFrame([], line_schema)).schema
     return _read_batches(spark, target, schema)
 
