@@ -7,12 +7,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: adaptive execution (coalescing, skew-join splitting),
-# UTC session time (all timestamps in the data are zone-less), and no web UI.
+# Settings every job relies on: adaptive execution (coalescing small shuffle partitions toward the
+# advisory size, splitting skewed join partitions), UTC session time (all timestamps in the data
+# are zone-less), and no web UI. Set spark.sql.shuffle.partitions high enough for the largest
+# shuffle (about its size / 256 MB); adaptive execution merges the partitions it does not need.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
