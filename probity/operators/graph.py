@@ -38,30 +38,39 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(anchored).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every source node has a single target and no target is itself a source.
+
+    Every edge points from a larger to a smaller node, so each star's centre is its smallest
+    node: the stars are then exactly the components.
+    """
+    several = (edges.groupBy("u").agg(F.count_distinct("v").alias("k")).where(F.col("k") > 1).select("u"))
+    chained = edges.select(F.col("v").alias("u")).distinct().join(edges.select("u").distinct(), "u")
+    return several.unionByName(chained).limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Label every node that appears in ``edges(u, v)`` with the smallest node of its component.
 
-    Returns ``(node, component)``. Node ids must be comparable (strings or numbers). The loop
-    runs until an edge list stops changing; ``max_rounds`` only guards against a bug and raises.
+    Returns ``(node, component)``. Node ids must be comparable (strings or numbers). Rounds run
+    until the edge list is a forest of stars around each component's smallest node; an input
+    that already has that shape needs no round. ``max_rounds`` only guards against a bug and
+    raises.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    current = edges.select(F.col("u"), F.col("v")).where(F.col("u") != F.col("v")).distinct()
-    nodes = _both_ways(edges.select("u", "v")).select(F.col("u").alias("node")).distinct()
-    current = current.checkpoint(eager=True)
+    checkpoint_root(edges.sparkSession)
+    # Keep every node of the input (a node whose only edge is a self-loop is its own component).
+    given = edges.select("u", "v").checkpoint(eager=True)
+    nodes = given.select(F.col("u").alias("node")).unionByName(given.select(F.col("v").alias("node"))).distinct()
+    oriented = (given.where(F.col("u") != F.col("v"))
+                .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    current = oriented.checkpoint(eager=True)
     rounds = 0
-    while True:
+    while not _is_star_forest(current):
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError("connected components did not converge")
-        after_large = _large_star(current)
-        after_small = _small_star(after_large).checkpoint(eager=True)
-        # Converged when the small-star output equals its input edge set (both directions).
-        changed = after_small.exceptAll(current).unionByName(current.exceptAll(after_small)).limit(1).count()
-        current = after_small
-        if changed == 0:
-            break
-    # At convergence every edge is (node, smallest node of its component).
-    labels = current.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
+    # In a star forest every source has exactly one edge, to its component's smallest node.
+    labels = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return (nodes.join(labels, "node", "left")
-            .select("node", F.least(F.coalesce(F.col("component"), F.col("node")), F.col("node")).alias("component")))
+            .select("node", F.coalesce(F.col("component"), F.col("node")).alias("component")))
