@@ -61,25 +61,80 @@ def profile_widths(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
 
 
 def exact_small_distinct(df: DataFrame, keys: Sequence[str], columns: dict[str, Column], threshold: int,
-                         rsd: float = 0.01) -> DataFrame:
+                         precision: int = 18) -> DataFrame:
     """Approximate distinct counts per key that are exact for small groups.
 
-    Each estimate comes from HyperLogLog++ (``approx_count_distinct``, relative standard deviation
-    ``rsd``) in one partial-aggregated pass. Groups whose estimate is below ``threshold`` are then
-    recounted exactly: they are small by construction, while the large groups (where the sketch
-    saves the work) never take part in the exact pass. ``columns`` maps an output name to the
-    expression whose distinct non-null values are counted.
+    A HyperLogLog sketch with ``2**precision`` registers per key and column, built from ordinary
+    aggregations instead of one dense buffer per group:
+
+    1. every non-null value is hashed (``xxhash64``); the top ``precision`` bits pick a register
+       and the trailing zeros of the remaining bits give its rank. Rows are grouped on
+       (key, column, register), keeping the largest rank and the smallest and largest value. A
+       group therefore ships at most one row per filled register, and a key holding a large share
+       of the rows is spread over all its registers rather than sent to one task.
+    2. the registers are folded per key into linear counting (while empty registers remain and
+       the estimate is below five times the register count) or the HyperLogLog estimate. With the
+       default precision the relative standard error is below 0.5 %.
+
+    A register whose smallest and largest value are equal holds exactly one value, so a key and
+    column without any shared register are counted exactly (the number of filled registers).
+    Keys with a shared register and an estimate below ``threshold`` are recounted exactly from
+    their own rows; they are few, since a shared register is unlikely while a group is small.
+    ``columns`` maps an output name to the expression whose distinct non-null values are counted;
+    a key whose values are all null gets 0.
     """
+    if not 4 <= precision <= 24:
+        raise ValueError("precision must be between 4 and 24")
     names = list(columns)
-    approx = df.groupBy(*keys).agg(*[F.approx_count_distinct(expr, rsd).alias(n) for n, expr in columns.items()])
-    small_any = F.lit(False)
-    for n in names:
-        small_any = small_any | (F.col(n) < threshold)
-    small_keys = approx.where(small_any).select(*keys)
-    exact = (df.join(small_keys, on=list(keys), how="left_semi")
-             .groupBy(*keys).agg(*[F.count_distinct(expr).alias(f"_exact_{n}") for n, expr in columns.items()]))
-    joined = approx.join(exact, on=list(keys), how="left")
+    keys = list(keys)
+    m = float(1 << precision)
+    rest = 64 - precision
+    alpha = 0.7213 / (1 + 1.079 / m)
+    types = {f.dataType for f in df.select(*[e.alias(n) for n, e in columns.items()]).schema.fields}
+    same_type = len(types) == 1
+    value_type = types.pop() if same_type else "string"
+
+    def entry(i: int, value: Column) -> Column:
+        v = value if same_type else value.cast("string")
+        h = F.xxhash64(v)
+        low = h.bitwiseAND(F.lit((1 << rest) - 1))
+        rank = F.when(low == 0, F.lit(rest + 1)).otherwise(F.round(F.log2(low.bitwiseAND(-low))).cast("int") + 1)
+        return F.struct(F.lit(i).alias("c"), F.shiftrightunsigned(h, rest).cast("int").alias("r"),
+                        rank.cast("int").alias("rank"), v.alias("v"))
+
+    entries = [entry(i, e) for i, e in enumerate(columns.values())]
+    # One entry per row with column -1 keeps every key, also those whose values are all null.
+    marker = F.struct(F.lit(-1).alias("c"), F.lit(0).alias("r"), F.lit(0).alias("rank"),
+                      F.lit(None).cast(value_type).alias("v"))
+    long = (df.select(*keys, F.inline(F.array(marker, *entries)))
+            .where((F.col("c") < 0) | F.col("v").isNotNull()))
+    registers = long.groupBy(*keys, "c", "r").agg(F.max("rank").alias("rank"), F.min("v").alias("lo"),
+                                                  F.max("v").alias("hi"))
+    folded = registers.groupBy(*keys).agg(*[agg for i in range(len(names)) for agg in (
+        F.count_if(F.col("c") == i).alias(f"_filled_{i}"),
+        F.sum(F.when(F.col("c") == i, F.pow(F.lit(2.0), -F.col("rank")))).alias(f"_inverse_{i}"),
+        F.count_if((F.col("c") == i) & (F.col("lo") != F.col("hi"))).alias(f"_shared_{i}"))])
+
+    def estimate(i: int) -> Column:
+        filled = F.col(f"_filled_{i}")
+        empty = F.lit(m) - filled
+        harmonic = F.coalesce(F.col(f"_inverse_{i}"), F.lit(0.0)) + empty
+        raw = F.lit(alpha * m * m) / harmonic
+        linear = F.lit(m) * F.log(F.lit(m) / empty)
+        return (F.when(filled == 0, F.lit(0.0))
+                .when((empty > 0) & (linear <= F.lit(5 * m)), linear).otherwise(raw))
+
+    folded = folded.select(*keys, *[c for i in range(len(names)) for c in (
+        F.col(f"_filled_{i}"), F.col(f"_shared_{i}"), F.round(estimate(i)).alias(f"_estimate_{i}"))])
+    recount_any = F.lit(False)
+    for i in range(len(names)):
+        recount_any = recount_any | ((F.col(f"_shared_{i}") > 0) & (F.col(f"_estimate_{i}") < threshold))
+    recount_keys = folded.where(recount_any).select(*keys)
+    exact = (df.join(recount_keys, on=keys, how="left_semi")
+             .groupBy(*keys).agg(*[F.count_distinct(e).alias(f"_exact_{i}") for i, e in enumerate(columns.values())]))
+    joined = folded.join(exact, on=keys, how="left")
     return joined.select(*keys, *[
-        F.when(F.col(n) < threshold, F.coalesce(F.col(f"_exact_{n}"), F.lit(0))).otherwise(F.col(n))
-        .cast("double").alias(n) for n in names
+        F.when(F.col(f"_shared_{i}") == 0, F.col(f"_filled_{i}"))
+        .when(F.col(f"_estimate_{i}") < threshold, F.col(f"_exact_{i}"))
+        .otherwise(F.col(f"_estimate_{i}")).cast("double").alias(n) for i, n in enumerate(names)
     ])

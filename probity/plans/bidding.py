@@ -152,22 +152,26 @@ ORDER BY valor_homologado DESC, id_fornecedor ASC LIMIT 100
 """
 
 
-def approx_purchase_summary(bids: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """The purchase summary with HyperLogLog distinct counts (exact below 100); the total is exact."""
+def approx_purchase_summary(bids: DataFrame, precision: int = 18) -> DataFrame:
+    """The purchase summary with HyperLogLog distinct counts (exact below 100); the total is exact.
+
+    The sketch keeps at most ``2**precision`` registers per supplier and count, so a supplier with
+    a very large bid volume ships a bounded number of rows per task instead of all its values.
+    """
     won = F.col(AWARD) > 0
     b = bids.where(F.col(SUPPLIER).isNotNull()).withColumnRenamed(SUPPLIER, "id_fornecedor")
     counts = exact_small_distinct(b, ["id_fornecedor"], {
         "qtd_compra": F.col(TENDER), "qtd_item_compra": F.col(ITEM),
         "qtd_compra_homolog": F.when(won, F.col(TENDER)), "qtd_item_compra_homolog": F.when(won, F.col(ITEM)),
-    }, threshold=EXACT_BELOW + EXACT_BELOW // 2, rsd=rsd)
+    }, threshold=EXACT_BELOW + EXACT_BELOW // 2, precision=precision)
     totals = b.groupBy("id_fornecedor").agg(F.sum(AWARD).cast("decimal(28,2)").alias("valor_homologado"))
     return counts.join(totals, "id_fornecedor")
 
 
-def approx_bidders_per_tender(bids: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_bidders_per_tender(bids: DataFrame, precision: int = 18) -> DataFrame:
     """Per tender: estimated distinct non-null bidders (exact below 100); 0 for only-null bidders."""
     return exact_small_distinct(bids, [TENDER], {"licitantes": F.col(SUPPLIER)},
-                                threshold=EXACT_BELOW + EXACT_BELOW // 2, rsd=rsd)
+                                threshold=EXACT_BELOW + EXACT_BELOW // 2, precision=precision)
 
 
 def item_key_bands(bids: DataFrame, width: int = 500_000) -> DataFrame:

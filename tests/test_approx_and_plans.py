@@ -1,6 +1,9 @@
 """Accuracy of the approximate counts, and the shape of the physical plans."""
 
+from pyspark.sql import functions as F
+
 from probity import runs
+from probity.operators import exact_small_distinct
 from probity.plans import bidding, feeds
 from probity.tables import read_table
 
@@ -42,6 +45,40 @@ def test_approx_bidders_exact_when_small(spark, sf001):
             assert abs(got[k] - v) <= 0.05 * v
 
 
+def _groups(spark, sizes):
+    """Group i holds sizes[i] distinct values, each twice, and a null every third row."""
+    parts = [spark.range(0, 2 * n).select(F.lit(i).alias("g"), (F.col("id") % n).alias("v"),
+                                          F.when(F.col("id") % 3 == 0, None).otherwise(F.col("id") % n).alias("w"))
+             for i, n in enumerate(sizes)]
+    df = parts[0]
+    for part in parts[1:]:
+        df = df.unionByName(part)
+    exact = {r.g: (r.a, r.b) for r in df.groupBy("g").agg(F.count_distinct("v").alias("a"),
+                                                           F.count_distinct("w").alias("b")).collect()}
+    return df, exact
+
+
+def test_sketch_recounts_small_groups_with_shared_registers(spark):
+    # Sixteen registers: every group above a handful of values shares a register.
+    df, exact = _groups(spark, [1, 2, 3, 7, 16, 17, 40, 99, 120])
+    nulls_only = spark.createDataFrame([(50, None, None)], "g int, v bigint, w bigint")
+    got = {r.g: (r.a, r.b) for r in exact_small_distinct(df.unionByName(nulls_only), ["g"],
+                                                         {"a": F.col("v"), "b": F.col("w")},
+                                                         threshold=150, precision=4).collect()}
+    assert got.pop(50) == (0.0, 0.0)
+    assert got == {g: (float(a), float(b)) for g, (a, b) in exact.items()}
+
+
+def test_sketch_estimates_large_groups(spark):
+    # 1024 registers: linear counting up to about 5000 values, the HyperLogLog estimate above.
+    df, exact = _groups(spark, [60, 3000, 6000, 40000])
+    got = {r.g: (r.a, r.b) for r in exact_small_distinct(df, ["g"], {"a": F.col("v"), "b": F.col("w")},
+                                                         threshold=150, precision=10).collect()}
+    assert got[0] == (60.0, 40.0)
+    for g, (a, b) in exact.items():
+        assert abs(got[g][0] - a) <= 0.15 * a and abs(got[g][1] - b) <= 0.15 * b, (g, got[g], a, b)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
