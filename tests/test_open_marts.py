@@ -5,7 +5,7 @@ import datetime as dt
 from decimal import Decimal
 
 from probity import runs
-from probity.plans import bidding, contracts, registry
+from probity.plans import bidding, contracts, integrity, registry
 from tests.test_edge_cases import FORNECEDOR, PESSOA, T, supplier
 
 AS_OF = dt.datetime(2020, 6, 15)
@@ -48,6 +48,27 @@ def test_scorecard_one_row_per_supplier(spark, sf001):
         assert r.sinais_de_risco == sum(1 for i in icons if i == 0)
 
 
+def test_scorecard_merges_parts_per_supplier(spark):
+    ind = spark.createDataFrame([("A", 1, 1), ("A", 2, 0), ("A", 2, 1), ("B", 3, 0)],
+                                "id_fornecedor string, ordem int, icone int")
+    own = spark.createDataFrame([("A", 2, 1), (None, 0, 0)], "id_fornecedor string, qtd_vigente bigint, qtd_vencida bigint")
+    partners = spark.createDataFrame([("C", 4, 0)], "id_fornecedor string, qtd_vigente bigint, qtd_vencida bigint")
+    summary = spark.createDataFrame([("B", 3, 1, Decimal("7.50"))],
+                                    "id_fornecedor string, qtd_compra bigint, qtd_compra_homolog bigint, "
+                                    "valor_homologado decimal(28,2)")
+    history = spark.createDataFrame([("A", 5, "2"), ("A", 6, "1"), ("D", 6, "3")],
+                                    "id_fornecedor string, ordem int, valor string")
+    card = {r.id_fornecedor: r for r in integrity.supplier_scorecard(ind, own, partners, summary, history).collect()}
+    assert set(card) == {"A", "B", "C", "D", None}
+    a, b, c, d = card["A"], card["B"], card["C"], card["D"]
+    # Two registrations disagreeing on indicator 2 keep the worse icon.
+    assert (a.icone_1, a.icone_2, a.icone_3, a.sinais_de_risco) == (1, 0, None, 1)
+    assert (a.penalidades_vigentes, a.penalidades_vencidas, a.contratos_ativos, a.contratos_vencidos) == (2, 1, 2, 1)
+    assert (b.icone_3, b.qtd_compra, b.valor_homologado, b.sinais_de_risco) == (0, 3, Decimal("7.50"), 1)
+    assert (c.penalidades_socios_vigentes, c.icone_1, c.sinais_de_risco) == (4, None, 0)
+    assert (d.contratos_ativos, d.contratos_vencidos, d.penalidades_vigentes) == (None, 3, None)
+
+
 def test_contract_items_inner_joins(spark):
     items = spark.createDataFrame([(1, 10, 100, 7, 1, 1, Decimal("5")), (2, 10, 101, 8, 1, 1, Decimal("6")),
                                    (3, 99, 100, 7, 1, 1, Decimal("7"))],
