@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 
 def overwrite_table(df: DataFrame, target: str) -> None:
@@ -33,10 +35,16 @@ def write_clustered(df: DataFrame, keys: Sequence[str], partitions: int | None =
 
     This replaces the target database's lookup indexes: Parquet min/max statistics on sorted
     files let a filter on the keys skip most row groups, and range partitioning keeps each key
-    range in few files. ``partitions`` defaults to the session's shuffle partitions.
+    range in few files. The ranges are drawn over the keys followed by a hash of the row, so a
+    key holding a large share of the rows spans several ranges (and tasks) instead of one, while
+    each file stays sorted by the keys. Without ``partitions`` adaptive execution sizes the ranges
+    (merging small ones toward its advisory partition size).
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write
+    atomic = [f.name for f in df.schema.fields if not isinstance(f.dataType, (MapType, ArrayType, StructType))]
+    spread = F.xxhash64(*[F.col(f"`{c}`") for c in atomic])
+    ranged = (df.repartitionByRange(partitions, *keys, spread) if partitions
+              else df.repartitionByRange(*keys, spread))
+    return ranged.sortWithinPartitions(*keys).write
 
 
 def write_bucketed(df: DataFrame, target: str, keys: Sequence[str], buckets: int) -> None:

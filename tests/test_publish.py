@@ -75,3 +75,24 @@ def test_daily_job_publishes_twice(spark, sf0001, database):
     log = {r.fonte: r for r in spark.table(f"{database}.carga_atualizada").collect()}
     assert log[jobs.DAILY_SOURCE].dt_atualizacao_carga == dt.datetime(2024, 6, 16)
     assert log[jobs.DAILY_SOURCE].dt_atualizacao_carga_anterior == dt.datetime(2024, 6, 15)
+
+
+def test_clustered_write_sorts_files_and_spreads_a_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    from probity.sinks import write_clustered
+
+    # Half of the rows share one key, the rest have their own.
+    rows = spark.range(0, 4000).select(
+        F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise(F.format_string("k%05d", "id")).alias("chave"),
+        F.col("id").alias("valor"))
+    path = tempfile.mkdtemp(prefix="probity-clustered-") + "/t"
+    write_clustered(rows, ["chave"], partitions=8).parquet(path)
+    back = spark.read.parquet(path).withColumn("arquivo", F.input_file_name())
+    assert back.count() == 4000 and back.select("valor").distinct().count() == 4000
+    files = {}
+    for r in back.select("arquivo", "chave").collect():
+        files.setdefault(r.arquivo, []).append(r.chave)
+    for keys in files.values():
+        assert keys == sorted(keys)
+    assert sum(1 for keys in files.values() if "hot" in keys) > 1
