@@ -42,11 +42,16 @@ def _is_star_forest(edges: DataFrame) -> bool:
     """True when every source node has a single target and no target is itself a source.
 
     Every edge points from a larger to a smaller node, so each star's centre is its smallest
-    node: the stars are then exactly the components.
+    node: the stars are then exactly the components. One grouping per node decides both tests
+    (a source has several targets exactly when its smallest and largest target differ).
     """
-    several = (edges.groupBy("u").agg(F.count_distinct("v").alias("k")).where(F.col("k") > 1).select("u"))
-    chained = edges.select(F.col("v").alias("u")).distinct().join(edges.select("u").distinct(), "u")
-    return several.unionByName(chained).limit(1).count() == 0
+    ends = (edges.select(F.col("u").alias("node"), F.col("v").alias("target"), F.lit(1).alias("source"))
+            .unionByName(edges.select(F.col("v").alias("node"), F.lit(None).cast(edges.schema["v"].dataType)
+                                      .alias("target"), F.lit(0).alias("source"))))
+    per_node = ends.groupBy("node").agg(F.min("target").alias("lo"), F.max("target").alias("hi"),
+                                        F.min("source").alias("s_lo"), F.max("source").alias("s_hi"))
+    bad = per_node.where((F.col("lo") != F.col("hi")) | ((F.col("s_lo") == 0) & (F.col("s_hi") == 1)))
+    return bad.limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
