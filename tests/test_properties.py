@@ -76,3 +76,47 @@ def test_key_bands_cover_every_id_once(spark, sf001):
         assert hits.count() == total, width
         assert bands.count() == own.select("band").distinct().count(), width
         assert bands.where(F.col("hi") - F.col("lo") != width - 1).count() == 0
+
+
+def test_fixed_width_round_trip(spark):
+    import random
+
+    from probity import codes
+
+    # Made-up company records: random digits and names, some fields left blank.
+    rng = random.Random(11)
+    letters = "ABCDEFGHIJ KLMNOPQRSTUVWXYZ ÁÉÇÃÕÜ"
+
+    def text(width):
+        if rng.random() < 0.2:
+            return ""
+        return "".join(rng.choice(letters) for _ in range(rng.randint(1, width))).strip()
+
+    def digits(width, blank=0.2):
+        return "" if rng.random() < blank else "".join(rng.choice("0123456789") for _ in range(width))
+
+    records = []
+    for _ in range(300):
+        records.append({"cnpj": digits(14, 0), "matriz_filial": digits(1), "razao_social": text(150),
+                        "nome_fantasia": text(55), "situacao": digits(2), "data_situacao": digits(8),
+                        "data_inicio_atividade": digits(8), "cnae": digits(7), "logradouro": text(60),
+                        "numero": digits(6), "bairro": text(50), "cep": digits(8), "uf": text(2),
+                        "municipio": text(44), "email": text(40).replace(" ", "") + "@x.org"})
+    width = 956
+    lines = []
+    for i, rec in enumerate(records):
+        chars = [" "] * width
+        chars[0] = codes.COMPANY_RECORD
+        for name, value in rec.items():
+            a, _ = codes.COMPANY_LAYOUT[name]
+            chars[a:a + len(value)] = value
+        lines.append(("made_up.txt", i + 1, "".join(chars)))
+    df = spark.createDataFrame(lines, "arquivo string, num_linha bigint, linha string")
+    got = multiset(feeds.registry_companies(df).collect())
+
+    def typed(rec):
+        return tuple((int(rec[c]) if rec[c] else None) if c in feeds.COMPANY_INT_FIELDS else rec[c]
+                     for c in feeds.COMPANY_COLUMNS)
+
+    assert got == multiset(typed(r) for r in records)
+    assert feeds.registry_rejects(df).count() == 0
