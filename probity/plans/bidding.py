@@ -29,15 +29,33 @@ EXACT_BELOW = 100
 def purchase_summary(bids: DataFrame) -> DataFrame:
     """Per supplier: distinct tenders and items bid on, those with a positive award, and the total award.
 
-    Computed over the whole table at once; repeated bids add to the total again.
+    Computed over the whole table at once; repeated bids add to the total again. Each bid becomes
+    three entries -- its tender, its item (each with whether the bid won) and its award -- grouped
+    on (supplier, kind, value): one row per distinct tender or item of a supplier remembers whether
+    any of its bids won, so the won counts need no extra distinct pass. The grouping spreads a
+    supplier with very many bids over many tasks, and the per-supplier fold that follows is
+    combined map-side.
     """
-    won = F.col(AWARD) > 0
-    return bids.where(F.col(SUPPLIER).isNotNull()).groupBy(F.col(SUPPLIER).alias("id_fornecedor")).agg(
-        F.count_distinct(TENDER).alias("qtd_compra"),
-        F.count_distinct(ITEM).alias("qtd_item_compra"),
-        F.count_distinct(F.when(won, F.col(TENDER))).alias("qtd_compra_homolog"),
-        F.count_distinct(F.when(won, F.col(ITEM))).alias("qtd_item_compra_homolog"),
-        F.sum(AWARD).cast("decimal(28,2)").alias("valor_homologado"))
+    won = F.coalesce(F.col(AWARD) > 0, F.lit(False))
+    entries = F.array(
+        F.struct(F.lit(0).alias("kind"), F.col(TENDER).alias("value"), won.alias("won"),
+                 F.lit(None).cast(bids.schema[AWARD].dataType).alias("award")),
+        F.struct(F.lit(1).alias("kind"), F.col(ITEM).alias("value"), won.alias("won"),
+                 F.lit(None).cast(bids.schema[AWARD].dataType).alias("award")),
+        F.struct(F.lit(2).alias("kind"), F.lit(None).cast(bids.schema[TENDER].dataType).alias("value"),
+                 F.lit(False).alias("won"), F.col(AWARD).alias("award")))
+    spread = (bids.where(F.col(SUPPLIER).isNotNull())
+              .select(F.col(SUPPLIER).alias("id_fornecedor"), F.inline(entries))
+              .where((F.col("kind") == 2) | F.col("value").isNotNull())
+              .groupBy("id_fornecedor", "kind", "value")
+              .agg(F.max("won").alias("won"), F.sum("award").alias("award")))
+    kind = F.col("kind")
+    return spread.groupBy("id_fornecedor").agg(
+        F.count_if(kind == 0).alias("qtd_compra"),
+        F.count_if(kind == 1).alias("qtd_item_compra"),
+        F.count_if((kind == 0) & F.col("won")).alias("qtd_compra_homolog"),
+        F.count_if((kind == 1) & F.col("won")).alias("qtd_item_compra_homolog"),
+        F.sum(F.when(kind == 2, F.col("award"))).cast("decimal(28,2)").alias("valor_homologado"))
 
 
 PURCHASE_SUMMARY_SQL = """
