@@ -104,9 +104,14 @@ def supplier_penalty_counts(pessoa: DataFrame, penalties: DataFrame, as_of=DEFAU
     return _sum_counts(master.join(counts, "id_fornecedor", "left"), "id_fornecedor")
 
 
-def partner_penalty_counts(pessoa: DataFrame, penalties: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Per supplier: penalty counts of all its partners (itself included), summed over pair rows."""
-    pairs = supplier_partners(pessoa, include_self=True).where(F.col("id_fornecedor").isNotNull())
+def partner_penalty_counts(pessoa: DataFrame, penalties: DataFrame, as_of=DEFAULT_AS_OF,
+                           partners: DataFrame | None = None) -> DataFrame:
+    """Per supplier: penalty counts of all its partners (itself included), summed over pair rows.
+
+    ``partners`` may pass ``supplier_partners(pessoa)`` already built by the caller.
+    """
+    pairs = partners if partners is not None else supplier_partners(pessoa, include_self=True)
+    pairs = pairs.where(F.col("id_fornecedor").isNotNull())
     counts = penalty_counts_by_id(penalties, as_of).withColumnRenamed("id_fornecedor", "socio")
     return _sum_counts(pairs.select("id_fornecedor", "socio").join(counts, "socio", "left"), "id_fornecedor")
 
