@@ -87,7 +87,10 @@ def monthly_contract_mart(spark: SparkSession, t: Tables, database: str, as_of=D
     and published with one backup generation.
     """
     sc = contracts.supplier_contracts(t.contrato, t.termo_aditivo)
-    summary = bidding.purchase_summary(t.item_fornecedor)
+    # The summary reads the largest table and feeds two published tables, which are written
+    # concurrently: it is built once, before the writes start (one row per supplier, so small).
+    summary = bidding.purchase_summary(t.item_fornecedor).persist(StorageLevel.MEMORY_AND_DISK)
+    summary.count()
     bids = bidding.bid_history(summary)
     history = contracts.active_contracts(sc, as_of).unionByName(contracts.expired_contracts(sc, as_of))
     behaviour = (bidding.appeal_ratio(t.recurso, t.proposta_item)
@@ -106,6 +109,7 @@ def monthly_contract_mart(spark: SparkSession, t: Tables, database: str, as_of=D
                             "fornecedor_comportamento": pk})
     publish_with_backup(spark, database, marts, checks=[check],
                         clustered_by={"fornecedor_contrato": ["id_fornecedor"]})
+    summary.unpersist()
     _stamp(spark, database, MONTHLY_SOURCE, run_at)
     live = {name: spark.table(f"{database}.{name}") for name in marts}
     return integrity.all_history(live["fornecedor_historico_licitacao"], live["fornecedor_historico_contrato"],
