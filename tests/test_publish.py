@@ -96,3 +96,24 @@ def test_clustered_write_sorts_files_and_spreads_a_hot_key(spark):
     for keys in files.values():
         assert keys == sorted(keys)
     assert sum(1 for keys in files.values() if "hot" in keys) > 1
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark, database):
+    from pyspark.sql import functions as F
+
+    from probity.sinks import write_bucketed
+
+    left = spark.range(0, 2000).select(F.format_string("s%04d", F.col("id") % 300).alias("chave"),
+                                       F.col("id").alias("a"))
+    right = spark.range(0, 300).select(F.format_string("s%04d", "id").alias("chave"), (F.col("id") * 2).alias("b"))
+    write_bucketed(left, f"{database}.esquerda", ["chave"], 8)
+    write_bucketed(right, f"{database}.direita", ["chave"], 8)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = spark.table(f"{database}.esquerda").join(spark.table(f"{database}.direita"), "chave")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == 2000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
