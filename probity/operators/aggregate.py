@@ -120,7 +120,8 @@ def exact_small_distinct(df: DataFrame, keys: Sequence[str], columns: dict[str,
         empty = F.lit(m) - filled
         harmonic = F.coalesce(F.col(f"_inverse_{i}"), F.lit(0.0)) + empty
         raw = F.lit(alpha * m * m) / harmonic
-        linear = F.lit(m) * F.log(F.lit(m) / empty)
+        # Only used while empty registers remain; the floor keeps the division defined otherwise.
+        linear = F.lit(m) * F.log(F.lit(m) / F.greatest(empty, F.lit(1.0)))
         return (F.when(filled == 0, F.lit(0.0))
                 .when((empty > 0) & (linear <= F.lit(5 * m)), linear).otherwise(raw))
 
