@@ -388,13 +388,13 @@ def senators(candidates: DataFrame, office: str = "SENADOR", not_elected: str =
     ``candidates(ano, num_linha, fields)`` holds each landed CSV line's fields (an array, from
     :func:`probity.sources.files.read_positional` or the zip reader). Positions: 14 office,
     17 name, 18 number, 20 CPF, 53 result. The result must differ from ``not_elected`` exactly
-    (a substring test would also drop the elected).
+    (a substring test would also drop the elected). Rows of an unknown year come after every year.
     """
     f = F.col("fields")
     rows = candidates.where((F.get(f, 14) == office) & (F.coalesce(F.get(f, 53), F.lit("")) != not_elected)).select(
-        "ano", "num_linha", F.get(f, 18).alias("numero"), F.get(f, 17).alias("nome"), F.get(f, 20).alias("cpf"),
-        F.get(f, 53).alias("situacao"))
-    return first_per_key(rows, "cpf", ["ano", "num_linha"]).select("numero", "nome", "cpf", "situacao")
+        F.col("ano").isNull().alias("sem_ano"), "ano", "num_linha", F.get(f, 18).alias("numero"),
+        F.get(f, 17).alias("nome"), F.get(f, 20).alias("cpf"), F.get(f, 53).alias("situacao"))
+    return first_per_key(rows, "cpf", ["sem_ano", "ano", "num_linha"]).select("numero", "nome", "cpf", "situacao")
 
 
 def legislators(deputies_df: DataFrame, senators_df: DataFrame) -> DataFrame:
@@ -666,8 +666,9 @@ def senators_from_archives(files: DataFrame, sep: str = ";") -> DataFrame:
     lines = zip_member_lines(files)
     schema = ", ".join(f"`c{i}` string" for i in range(CANDIDATE_FIELDS))
     parsed = F.from_csv("line", schema, {"sep": sep, "quote": '"', "escape": '"'})
+    year = F.regexp_extract("member", r"((?:19|20)[0-9]{2})", 1)
     candidates = lines.select(
-        F.regexp_extract("member", r"((?:19|20)[0-9]{2})", 1).cast("int").alias("ano"),
+        F.when(year != "", year.cast("int")).alias("ano"),
         F.col("line_no").alias("num_linha"),
         F.array(*[parsed[f"c{i}"] for i in range(CANDIDATE_FIELDS)]).alias("fields"))
     return senators(candidates)

@@ -275,10 +275,12 @@ def test_senators_first_row_per_cpf(spark):
         f[14], f[17], f[18], f[20], f[53] = "SENADOR", f"N{cpf}", f"{year}", cpf, result
         return f
     cands = spark.createDataFrame([(2018, 1, fields(2018, "1", "ELEITO")), (2014, 5, fields(2014, "1", "ELEITO")),
-                                   (2014, 6, fields(2014, "2", "NÃO ELEITO"))],
+                                   (2014, 6, fields(2014, "2", "NÃO ELEITO")), (None, 1, fields("", "1", "ELEITO")),
+                                   (None, 2, fields("", "3", "ELEITO"))],
                                   "ano int, num_linha bigint, fields array<string>")
-    rows = [tuple(r) for r in feeds.senators(cands).collect()]
-    assert rows == [("2014", "N1", "1", "ELEITO")]
+    rows = sorted(tuple(r) for r in feeds.senators(cands).collect())
+    # A file without a year in its name neither wins over a dated one nor is lost.
+    assert rows == [("", "N3", "3", "ELEITO"), ("2014", "N1", "1", "ELEITO")]
 
 
 def test_nul_characters_removed(spark):
