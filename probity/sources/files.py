@@ -178,10 +178,11 @@ def latest_file_per_feed(files: DataFrame, path_col: str = "path") -> DataFrame:
                          F.regexp_extract(name, pattern, 2).alias("page"),
                          F.regexp_extract(name, pattern, 3).alias("item"))
     parts = parts.where(F.col("feed") != "")
-    best = F.max(F.struct(F.col("page").cast("decimal(38,0)").alias("page"),
-                          F.col("item").cast("decimal(38,0)").alias("item"), F.col(path_col).alias("path")))
+    # Numbers too long for the decimal (or the output long) become null rather than failing the load.
+    best = F.max(F.struct(F.col("page").try_cast("decimal(38,0)").alias("page"),
+                          F.col("item").try_cast("decimal(38,0)").alias("item"), F.col(path_col).alias("path")))
     return parts.groupBy("feed").agg(best.alias("b")).select(
-        "feed", F.col("b.page").cast("bigint").alias("pagina"), F.col("b.item").cast("bigint").alias("item"),
+        "feed", F.col("b.page").try_cast("bigint").alias("pagina"), F.col("b.item").try_cast("bigint").alias("item"),
         F.col("b.path").alias(path_col))
 
 
