@@ -295,3 +295,27 @@ def test_first_posting_is_earliest(spark):
                                      "dt_consulta timestamp_ntz")
     got = {r.num_cpf: r.nom_nome for r in registry.first_posting_per_servant(postings).collect()}
     assert got == {"1": "B", "": "Z"}
+
+
+def test_contracts_signed_while_blocked_across_years(spark):
+    from probity.plans import integrity
+
+    ts = "timestamp"
+    occ = spark.createDataFrame([
+        # Suspension across a year boundary, a century-long one, an open-ended one, an inactivation
+        # and a deleted suspension (ids 1-5), on registrations 10 (tax id "A") and 20 (tax id "B").
+        (1, 10, 3, "N", None, T(2019, 12, 1), T(2020, 2, 1)),
+        (2, 20, 3, "N", None, T(1950, 1, 1), T(2050, 1, 1)),
+        (3, 20, 5, "N", None, T(2021, 6, 1), None),
+        (4, 10, 6, "N", None, None, None),
+        (5, 20, 3, "S", None, T(2019, 1, 1), T(2022, 1, 1)),
+    ], f"id_ocorrencia long, id_fornecedor long, id_tp_ocorrencia int, ind_excluida string, ind_impeditiva string, "
+       f"dt_inicial {ts}, dt_final {ts}")
+    regs = spark.createDataFrame([(10, "A"), (20, "B")], "id_fornecedor long, num_cpf_cnpj string")
+    signed = spark.createDataFrame([
+        (100, "A", T(2019, 12, 15)), (101, "A", T(2020, 1, 15)), (102, "A", T(2020, 3, 1)),
+        (200, "B", T(2020, 5, 1)), (201, "B", T(2021, 7, 1)), (202, "C", T(2020, 1, 1)),
+    ], f"id_cntr_contrato long, id_frnd_fornecedor string, dt_cntr_ass_cont {ts}")
+    got = sorted((r.id_cntr_contrato, r.id_ocorrencia)
+                 for r in integrity.contracts_signed_while_blocked(signed, regs, occ).collect())
+    assert got == [(100, 1), (100, 4), (101, 1), (101, 4), (102, 4), (200, 2), (201, 2), (201, 3)]
