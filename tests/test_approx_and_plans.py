@@ -108,3 +108,12 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     scan = _plan(runs.run_supplier_master(spark, sf001))
     assert "PushedFilters" in scan and "tp_vinculo_fornecedor" in scan
     assert "nom_conjuge" not in scan  # an unused column is pruned from the read schema
+
+
+def test_summary_and_scorecard_plan_shapes(spark, sf001):
+    # The summary folds its four distinct counts into one grouping (no row expansion per count),
+    # and the scorecard combines its parts by one grouping (no chain of full outer joins).
+    summary = _plan(runs.run_purchase_summary(spark, sf001))
+    assert "Expand" not in summary
+    card = _plan(runs.run_supplier_scorecard(spark, sf001))
+    assert "FullOuter" not in card
