@@ -339,22 +339,40 @@ def _path(records: DataFrame, path: str) -> Column:
     return F.col(path)
 
 
-def punished_companies(records: DataFrame) -> dict[str, DataFrame]:
-    """Shred nested punished-company records into a parent and nine one-to-one child tables.
-
-    Every table starts with the record ``id`` (integer); ``codigoIBGE`` is an integer and every
-    other value text. One row per record in each table, no de-duplication.
-    """
+def _punished_columns(records: DataFrame) -> dict[str, list[Column]]:
+    """Per shredded table, its columns: the record ``id`` first, then the table's fields."""
     out = {}
     for table, cols in PUNISHED_TABLES.items():
         sel = [F.col("id").try_cast("int").alias("id")]
         for name, path in cols:
             typ = "int" if path.endswith("codigoIBGE") else "string"
             sel.append(_path(records, path).cast("string").try_cast(typ).alias(name))
-        out[table] = records.select(*sel)
+        out[table] = sel
     return out
 
 
+def punished_companies(records: DataFrame) -> dict[str, DataFrame]:
+    """Shred nested punished-company records into a parent and nine one-to-one child tables.
+
+    Every table starts with the record ``id`` (integer); ``codigoIBGE`` is an integer and every
+    other value text. One row per record in each table, no de-duplication. Each table is its own
+    projection of ``records``: a caller writing all ten should persist the parsed records first,
+    or use :func:`punished_company_rows`.
+    """
+    return {table: records.select(*cols) for table, cols in _punished_columns(records).items()}
+
+
+def punished_company_rows(records: DataFrame) -> DataFrame:
+    """The ten shredded tables as one long frame ``(tabela, id, campos)`` in a single pass.
+
+    Each record yields one row per table (``campos`` the table's fields as JSON text), from one
+    projection of the records, so the source is read and parsed once rather than once per table.
+    """
+    rows = [F.struct(F.lit(table).alias("tabela"), cols[0].alias("id"), F.to_json(F.struct(*cols[1:])).alias("campos"))
+            for table, cols in _punished_columns(records).items()]
+    return records.select(F.inline(F.array(*rows)))
+
+
 def disqualified_officials(rows: DataFrame) -> DataFrame:
     """People barred from public office: six columns, CPF punctuation removed."""
     return rows.select(
@@ -631,6 +649,12 @@ def punished_companies_from_documents(documents: DataFrame) -> dict[str, DataFra
     return punished_companies(json_records(documents, PUNISHED_SCHEMA))
 
 
+def punished_company_rows_from_documents(documents: DataFrame) -> DataFrame:
+    """The ten punished-company tables in long form, from landed JSON documents, in one pass."""
+    from probity.sources.files import json_records
+    return punished_company_rows(json_records(documents, PUNISHED_SCHEMA))
+
+
 def shredded_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """The shredded tables in one long frame ``(tabela, id, campos)``, ``campos`` as JSON text."""
     return union_all([df.select(F.lit(name).alias("tabela"), "id", F.to_json(F.struct(*[

@@ -82,3 +82,17 @@ def test_sheet_rows_use_header_row(spark):
 def test_normalized_headers(spark):
     df = spark.createDataFrame([(1, 2, 3)], "`NÚMERO DO PROCESSO` int, `RAZÃO SOCIAL - CADASTRO RECEITA` int, `Tipo` int")
     assert sources.normalized_columns(df).columns == ["NUMERO_DO_PROCESSO", "RAZAO_SOCIAL_-_CADASTRO_RECEITA", "Tipo"]
+
+
+def test_punished_company_rows_match_the_shredded_tables(spark):
+    from probity.plans import feeds
+    from tests.oracle import multiset
+
+    # Made-up records: one with nested fields filled, one almost empty.
+    docs = ['{"id": 1, "dataReferencia": "01/02/2020", "pessoa": {"nome": "ALFA", '
+            '"municipio": {"codigoIBGE": "5300108", "uf": {"sigla": "DF"}}}, "tipoSancao": {"descricaoResumida": "4"}}',
+            '{"id": 2}']
+    records = spark.read.schema(feeds.PUNISHED_SCHEMA).json(spark.sparkContext.parallelize(docs))
+    long = feeds.punished_company_rows(records)
+    assert multiset(long.collect()) == multiset(feeds.shredded_rows(feeds.punished_companies(records)).collect())
+    assert long.count() == 2 * len(feeds.PUNISHED_TABLES)
