@@ -346,6 +346,11 @@ def _schema_of(spark: SparkSession, t: Tables, name: str):
 
 
 def run_registry_ingest_restartable(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the registry line files ``receita_linha.parquet`` of ``folder``, one file per batch.
+
+    State and progress go to a new folder under the shared checkpoint folder; the companies loaded
+    so far are returned. :func:`probity.streaming.ingest_registry_files` resumes a given checkpoint.
+    """
     t = Tables(spark, folder)
     root = scratch_path(spark, "stream/registry")
     return streaming.ingest_registry_files(spark, folder, f"{root}/empresas", f"{root}/rejeitadas",
@@ -354,6 +359,10 @@ def run_registry_ingest_restartable(spark: SparkSession, folder: str) -> DataFra
 
 
 def run_bids_stream_purchase_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the bid files ``item_fornecedor.parquet`` of ``folder`` into a purchase summary.
+
+    A fresh state and checkpoint are kept under the shared checkpoint folder.
+    """
     t = Tables(spark, folder)
     root = scratch_path(spark, "stream/bids")
     return streaming.stream_purchase_summary(spark, folder, f"{root}/state", f"{root}/checkpoint",
@@ -362,6 +371,10 @@ def run_bids_stream_purchase_summary(spark: SparkSession, folder: str) -> DataFr
 
 
 def run_occurrence_stream_penalty_counts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Stream the occurrence files ``ocorrencia.parquet`` of ``folder`` into penalty counts at ``as_of``.
+
+    A fresh state and checkpoint are kept under the shared checkpoint folder.
+    """
     t = Tables(spark, folder)
     root = scratch_path(spark, "stream/occurrences")
     return streaming.stream_penalty_counts(spark, folder, t.fornecedor, t.pessoa, f"{root}/state",
