@@ -61,7 +61,7 @@ def profile_widths(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
 
 
 def exact_small_distinct(df: DataFrame, keys: Sequence[str], columns: dict[str, Column], threshold: int,
-                         precision: int = 18) -> DataFrame:
+                         precision: int = 18, subsets: dict[str, tuple[str, Column]] | None = None) -> DataFrame:
     """Approximate distinct counts per key that are exact for small groups.
 
     A HyperLogLog sketch with ``2**precision`` registers per key and column, built from ordinary
@@ -81,11 +81,21 @@ def exact_small_distinct(df: DataFrame, keys: Sequence[str], columns: dict[str,
     Keys with a shared register and an estimate below ``threshold`` are recounted exactly from
     their own rows; they are few, since a shared register is unlikely while a group is small.
     ``columns`` maps an output name to the expression whose distinct non-null values are counted;
-    a key whose values are all null gets 0.
+    a key whose values are all null gets 0. ``subsets`` maps further output names to
+    ``(column name, condition)``: the distinct values of that column on rows where the condition
+    holds. A subset rides on its column's registers (the same value always lands in the same
+    register with the same rank), so it adds conditional aggregates, not rows; each column takes
+    at most one subset. Outputs come in the order of ``columns`` then ``subsets``.
     """
     if not 4 <= precision <= 24:
         raise ValueError("precision must be between 4 and 24")
-    names = list(columns)
+    subsets = subsets or {}
+    bases = list(columns)
+    flags = {}
+    for name, (base, condition) in subsets.items():
+        if base not in columns or base in flags:
+            raise ValueError(f"subset {name} needs its own column among {bases}")
+        flags[base] = F.coalesce(condition, F.lit(False))
     keys = list(keys)
     m = float(1 << precision)
     rest = 64 - precision
@@ -94,48 +104,59 @@ def exact_small_distinct(df: DataFrame, keys: Sequence[str], columns: dict[str,
     same_type = len(types) == 1
     value_type = types.pop() if same_type else "string"
 
-    def entry(i: int, value: Column) -> Column:
+    def entry(i: int, value: Column, flag: Column) -> Column:
         v = value if same_type else value.cast("string")
         h = F.xxhash64(v)
         low = h.bitwiseAND(F.lit((1 << rest) - 1))
         rank = F.when(low == 0, F.lit(rest + 1)).otherwise(F.round(F.log2(low.bitwiseAND(-low))).cast("int") + 1)
         return F.struct(F.lit(i).alias("c"), F.shiftrightunsigned(h, rest).cast("int").alias("r"),
-                        rank.cast("int").alias("rank"), v.alias("v"))
+                        rank.cast("int").alias("rank"), v.alias("v"), flag.alias("f"))
 
-    entries = [entry(i, e) for i, e in enumerate(columns.values())]
+    entries = [entry(i, e, flags.get(n, F.lit(False))) for i, (n, e) in enumerate(columns.items())]
     # One entry per row with column -1 keeps every key, also those whose values are all null.
     marker = F.struct(F.lit(-1).alias("c"), F.lit(0).alias("r"), F.lit(0).alias("rank"),
-                      F.lit(None).cast(value_type).alias("v"))
+                      F.lit(None).cast(value_type).alias("v"), F.lit(False).alias("f"))
     long = (df.select(*keys, F.inline(F.array(marker, *entries)))
             .where((F.col("c") < 0) | F.col("v").isNotNull()))
-    registers = long.groupBy(*keys, "c", "r").agg(F.max("rank").alias("rank"), F.min("v").alias("lo"),
-                                                  F.max("v").alias("hi"))
-    folded = registers.groupBy(*keys).agg(*[agg for i in range(len(names)) for agg in (
-        F.count_if(F.col("c") == i).alias(f"_filled_{i}"),
-        F.sum(F.when(F.col("c") == i, F.pow(F.lit(2.0), -F.col("rank")))).alias(f"_inverse_{i}"),
-        F.count_if((F.col("c") == i) & (F.col("lo") != F.col("hi"))).alias(f"_shared_{i}"))])
-
-    def estimate(i: int) -> Column:
-        filled = F.col(f"_filled_{i}")
+    f = F.col("f")
+    registers = long.groupBy(*keys, "c", "r").agg(
+        F.max("rank").alias("rank"), F.min("v").alias("lo"), F.max("v").alias("hi"),
+        F.max(F.when(f, F.col("rank"))).alias("rank_s"), F.min(F.when(f, F.col("v"))).alias("lo_s"),
+        F.max(F.when(f, F.col("v"))).alias("hi_s"))
+    # Every output: (name, column index, register columns, exact expression).
+    outputs = [(n, i, ("rank", "lo", "hi"), columns[n]) for i, n in enumerate(bases)]
+    outputs += [(n, bases.index(base), ("rank_s", "lo_s", "hi_s"), F.when(flags[base], columns[base]))
+                for n, (base, _) in subsets.items()]
+
+    def present(i: int, rank: str) -> Column:
+        return (F.col("c") == i) & F.col(rank).isNotNull()
+
+    folded = registers.groupBy(*keys).agg(*[agg for j, (_, i, (rank, lo, hi), _) in enumerate(outputs) for agg in (
+        F.count_if(present(i, rank)).alias(f"_filled_{j}"),
+        F.sum(F.when(present(i, rank), F.pow(F.lit(2.0), -F.col(rank)))).alias(f"_inverse_{j}"),
+        F.count_if(present(i, rank) & (F.col(lo) != F.col(hi))).alias(f"_shared_{j}"))])
+
+    def estimate(j: int) -> Column:
+        filled = F.col(f"_filled_{j}")
         empty = F.lit(m) - filled
-        harmonic = F.coalesce(F.col(f"_inverse_{i}"), F.lit(0.0)) + empty
+        harmonic = F.coalesce(F.col(f"_inverse_{j}"), F.lit(0.0)) + empty
         raw = F.lit(alpha * m * m) / harmonic
         # Only used while empty registers remain; the floor keeps the division defined otherwise.
         linear = F.lit(m) * F.log(F.lit(m) / F.greatest(empty, F.lit(1.0)))
         return (F.when(filled == 0, F.lit(0.0))
                 .when((empty > 0) & (linear <= F.lit(5 * m)), linear).otherwise(raw))
 
-    folded = folded.select(*keys, *[c for i in range(len(names)) for c in (
-        F.col(f"_filled_{i}"), F.col(f"_shared_{i}"), F.round(estimate(i)).alias(f"_estimate_{i}"))])
+    folded = folded.select(*keys, *[c for j in range(len(outputs)) for c in (
+        F.col(f"_filled_{j}"), F.col(f"_shared_{j}"), F.round(estimate(j)).alias(f"_estimate_{j}"))])
     recount_any = F.lit(False)
-    for i in range(len(names)):
-        recount_any = recount_any | ((F.col(f"_shared_{i}") > 0) & (F.col(f"_estimate_{i}") < threshold))
+    for j in range(len(outputs)):
+        recount_any = recount_any | ((F.col(f"_shared_{j}") > 0) & (F.col(f"_estimate_{j}") < threshold))
     recount_keys = folded.where(recount_any).select(*keys)
     exact = (df.join(recount_keys, on=keys, how="left_semi")
-             .groupBy(*keys).agg(*[F.count_distinct(e).alias(f"_exact_{i}") for i, e in enumerate(columns.values())]))
+             .groupBy(*keys).agg(*[F.count_distinct(e).alias(f"_exact_{j}") for j, (*_, e) in enumerate(outputs)]))
     joined = folded.join(exact, on=keys, how="left")
     return joined.select(*keys, *[
-        F.when(F.col(f"_shared_{i}") == 0, F.col(f"_filled_{i}"))
-        .when(F.col(f"_estimate_{i}") < threshold, F.col(f"_exact_{i}"))
-        .otherwise(F.col(f"_estimate_{i}")).cast("double").alias(n) for i, n in enumerate(names)
+        F.when(F.col(f"_shared_{j}") == 0, F.col(f"_filled_{j}"))
+        .when(F.col(f"_estimate_{j}") < threshold, F.col(f"_exact_{j}"))
+        .otherwise(F.col(f"_estimate_{j}")).cast("double").alias(n) for j, (n, *_) in enumerate(outputs)
     ])

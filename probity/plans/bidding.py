@@ -178,10 +178,11 @@ def approx_purchase_summary(bids: DataFrame, precision: int = 18) -> DataFrame:
     """
     won = F.col(AWARD) > 0
     b = bids.where(F.col(SUPPLIER).isNotNull()).withColumnRenamed(SUPPLIER, "id_fornecedor")
-    counts = exact_small_distinct(b, ["id_fornecedor"], {
-        "qtd_compra": F.col(TENDER), "qtd_item_compra": F.col(ITEM),
-        "qtd_compra_homolog": F.when(won, F.col(TENDER)), "qtd_item_compra_homolog": F.when(won, F.col(ITEM)),
-    }, threshold=EXACT_BELOW + EXACT_BELOW // 2, precision=precision)
+    # The won counts are subsets of the tender and item counts and share their registers.
+    counts = exact_small_distinct(b, ["id_fornecedor"], {"qtd_compra": F.col(TENDER), "qtd_item_compra": F.col(ITEM)},
+                                  threshold=EXACT_BELOW + EXACT_BELOW // 2, precision=precision,
+                                  subsets={"qtd_compra_homolog": ("qtd_compra", won),
+                                           "qtd_item_compra_homolog": ("qtd_item_compra", won)})
     totals = b.groupBy("id_fornecedor").agg(F.sum(AWARD).cast("decimal(28,2)").alias("valor_homologado"))
     return counts.join(totals, "id_fornecedor")
 

@@ -117,3 +117,18 @@ def test_summary_and_scorecard_plan_shapes(spark, sf001):
     assert "Expand" not in summary
     card = _plan(runs.run_supplier_scorecard(spark, sf001))
     assert "FullOuter" not in card
+
+
+def test_sketch_subsets_share_registers(spark):
+    df, _ = _groups(spark, [3, 40, 120, 6000])
+    even = F.col("v") % 2 == 0
+    exact = {r.g: (r.a, r.e) for r in df.groupBy("g").agg(
+        F.count_distinct("v").alias("a"), F.count_distinct(F.when(even, F.col("v"))).alias("e")).collect()}
+    for precision, tolerance in ((4, None), (10, 0.15)):
+        got = {r.g: (r.a, r.e) for r in exact_small_distinct(df, ["g"], {"a": F.col("v")}, threshold=150,
+                                                             precision=precision, subsets={"e": ("a", even)}).collect()}
+        for g, (a, e) in exact.items():
+            if a < 150:
+                assert got[g] == (float(a), float(e)), (precision, g)
+            elif tolerance is not None:  # sixteen registers only settle small groups
+                assert abs(got[g][0] - a) <= tolerance * a and abs(got[g][1] - e) <= tolerance * e, (g, got[g])
