@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from probity.llm import mixing, quality, secrets, urls
+from probity.llm import mixing, near_duplicates, quality, secrets, urls
 from probity.tables import read_table
 
 
@@ -36,3 +36,8 @@ def run_source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def run_secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Spans of secrets in every document."""
     return secrets.scan(read_table(spark, folder, "documents"))
+
+
+def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of near-duplicates of every document, and which one of each group to keep."""
+    return near_duplicates.find(read_table(spark, folder, "documents"))
