@@ -8,8 +8,8 @@ are candidates. Every link is confirmed on the full sets.
 
 No group is ever expanded into all its pairs. Equal sets are merged first. The members of a band
 bucket are compared with its most connected member, which joins most of a group. What remains are
-pairs of one bucket in different components; of those, only sets enough of whose shingles occur
-elsewhere can have a partner at all, and these are compared with the rest of their buckets.
+sets of one bucket in different components. Those outside the main component are compared with the
+others block by block, spread over tasks, and only links that join components leave a block.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probity.llm.shingles import mix, shingle_sets
@@ -31,6 +31,8 @@ BANDS, ROWS = 64, 6
 BINS = BANDS * ROWS
 # Ids of documents to compare are sent to every task up to this number; more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
+# Shingles per block when the sets of a large group are compared block by block.
+BLOCK_SHINGLES = 200_000
 _VALUE = np.uint64(2**45 - 1)
 _SEEDS = mix(np.arange(1, 2 * BINS + 1, dtype=np.uint64))
 
@@ -102,9 +104,34 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(100 * both >= 75 * (F.size("su") + F.size("sv") - both)).select("u", "v"))
 
 
-def _can_link(a: str, b: str, size_a: str, size_b: str) -> F.Column:
-    """Whether sets can be similar enough that share at most ``a`` and ``b`` of their shingles."""
-    return 7 * F.least(F.col(a), F.col(b)) >= 3 * (F.col(size_a) + F.col(size_b))
+def _sizes_fit(a: str, b: str) -> Column:
+    """Whether sets of these sizes can be similar enough."""
+    return (4 * F.col(a) >= 3 * F.col(b)) & (4 * F.col(b) >= 3 * F.col(a))
+
+
+def _links_between(block: pa.Table) -> pa.Table:
+    """For each asking set, one link into every other component that has a similar set in the block."""
+    asks = block["asks"].to_numpy()
+    ids, components = block["doc_id"].to_numpy(), block["component"].to_numpy()
+    lists = block["shingles"].combine_chunks()
+    codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)[1]
+    sizes = np.diff(lists.offsets.to_numpy())
+    ends = np.cumsum(sizes)
+    others = np.flatnonzero(~asks)
+    held = np.repeat(~asks, sizes)
+    starts = np.cumsum(sizes[others]) - sizes[others]
+    elsewhere = codes[held]
+    found, present = [], np.zeros(codes.max(initial=0) + 1, np.int64)
+    for k in np.flatnonzero(asks) if len(others) else []:
+        own = codes[ends[k] - sizes[k]:ends[k]]
+        present[own] = 1
+        both = np.add.reduceat(present[elsewhere], starts)
+        present[own] = 0
+        near = (100 * both >= 75 * (sizes[k] + sizes[others] - both)) & (components[others] != components[k])
+        first = np.unique(components[others[near]], return_index=True)[1]
+        found += [(ids[k], ids[others[near][i]]) for i in first]
+    return pa.table({"u": pa.array([u for u, _ in found], block["doc_id"].type),
+                     "v": pa.array([v for _, v in found], block["doc_id"].type)})
 
 
 def _links_left(members: DataFrame, linked: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
@@ -112,29 +139,23 @@ def _links_left(members: DataFrame, linked: DataFrame, sets: DataFrame, folder:
     found = linked.select(F.col("node").alias("doc_id"), "component")
     members = members.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     members = _kept(members, folder, "members_by_component")
-    mixed = _kept(members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                  .where("low < high").select("band"), folder, "mixed_buckets")
+    mixed = _kept(members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                               F.max(F.struct("links", "component"))["component"].alias("main"))
+                  .where("low < high").select("band", "main"), folder, "mixed_buckets")
     members = members.join(mixed, "band", "left_semi")
-    ids = members.select("doc_id").distinct()
-    # A shingle found in no other of these sets is in no intersection.
-    alone = (sets.join(ids, "doc_id", "left_semi").select("doc_id", F.explode("shingles").alias("shingle"))
-             .groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
-             .where("n = 1").groupBy("doc_id").agg(F.count("*").alias("alone")))
-    members = (members.join(alone, "doc_id", "left")
-               .withColumn("shared", F.col("n_shingles") - F.coalesce("alone", F.lit(0))).where("4 * shared >= 3 * n_shingles"))
-    members = _kept(members.select("band", "doc_id", "component", "n_shingles", "shared", "links"), folder, "members_left")
-    main = _kept(members.groupBy("band").agg(F.max(F.struct("links", "component"))["component"].alias("main"),
-                                             F.min("component").alias("low"), F.max("component").alias("high"))
-                 .where("low < high").select("band", "main"), folder, "main_components")
-    rows = members.join(main, "band")
-    others = rows.where("component <> main").select("band", *[F.col(c).alias(f"{c}_o") for c in (
-        "doc_id", "component", "n_shingles", "shared")])
-    pairs = (others.join(rows, "band")
-             .where((F.col("component_o") != F.col("component"))
-                    & ((F.col("component") == F.col("main")) | (F.col("doc_id_o") < F.col("doc_id")))
-                    & _can_link("shared", "shared_o", "n_shingles", "n_shingles_o"))
-             .select(F.col("doc_id_o").alias("u"), F.col("doc_id").alias("v")).distinct())
-    return _kept(_confirmed(pairs, sets), folder, "links_left")
+    members = members.join(mixed, "band")
+    placed = _kept(members.select("main", "doc_id", "component", "n_shingles").distinct(), folder, "groups_left")
+    blocks = _kept(placed.groupBy("main").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")),
+                   folder, "blocks")
+    placed = placed.join(blocks, "main").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    rows = (placed.where("component <> main").select("main", F.col("own").alias("a"), every.alias("b"), "doc_id", "component",
+                                                     F.lit(True).alias("asks"))
+            .unionByName(placed.select("main", every.alias("a"), F.col("own").alias("b"), "doc_id", "component",
+                                       F.lit(False).alias("asks"))))
+    ids = placed.schema["doc_id"].dataType.simpleString()
+    links = rows.join(sets, "doc_id").groupBy("main", "a", "b").applyInArrow(_links_between, f"u {ids}, v {ids}")
+    return _kept(links, folder, "links_left")
 
 
 def find(docs: DataFrame) -> DataFrame:
@@ -165,8 +186,8 @@ def find(docs: DataFrame) -> DataFrame:
     ids = F.broadcast(ids) if links.count() <= BROADCAST_IDS else ids
     sets = _kept(texts.join(ids, "doc_id", "left_semi").mapInArrow(_full_sets, f"doc_id {id_type}, shingles array<long>"),
                  folder, "sets")
-    pairs = (members.join(centres, "band").where((F.col("doc_id") != F.col("v")) & _can_link(
-        "n_shingles", "size", "n_shingles", "size")).select(F.col("doc_id").alias("u"), "v").distinct())
+    pairs = (members.join(centres, "band").where((F.col("doc_id") != F.col("v")) & _sizes_fit("n_shingles", "size"))
+            .select(F.col("doc_id").alias("u"), "v").distinct())
     linked = _kept(connected_components(_confirmed(pairs, sets)), folder, "components")
     left = _links_left(members, linked, sets, folder)
     if left.limit(1).count():
