@@ -5,9 +5,11 @@ The operators have more general interfaces; these apply them with production set
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from probity.llm import mixing, near_duplicates, quality, secrets, urls
+from probity.llm import mixing, near_duplicates, pseudonyms, quality, secrets, token_files, urls
 from probity.tables import read_table
 
 
@@ -41,3 +43,14 @@ def run_secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-duplicates of every document, and which one of each group to keep."""
     return near_duplicates.find(read_table(spark, folder, "documents"))
+
+
+def run_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with pseudonyms for personal data, under the key in $PSEUDONYM_KEY."""
+    return pseudonyms.report(read_table(spark, folder, "documents"), os.environ.get("PSEUDONYM_KEY", "probity"))
+
+
+def run_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Position, number and checksum of every document's token ids, as read back from the files."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_files.write_and_read(read_table(spark, folder, "documents"), tokenizer, end=1)
