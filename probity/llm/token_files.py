@@ -14,6 +14,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from probity.session import scratch_path
 # Bytes of high bits counted together.
 BLOCK = 64
 # Words whose ids a worker remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 2_000_000
 
 
 class RisingNumbers:
@@ -85,12 +86,16 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True
         self.width = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4")
         self.ends = {i for w, i in self.tokenizer.get_vocab().items() if w.endswith("</w>")}
-        self.known: dict[str, list[int]] = {}
+        self._forget()
 
-    def _learn(self, words: list[str]) -> None:
+    def _forget(self) -> None:
+        """Known words lie one after another in ``flat``; ``place`` says which one a word is."""
+        self.place: dict[str, int] = {}
+        self.flat, self.starts, self.sizes = np.zeros(0, self.width), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _encoded(self, words: list[str]) -> dict[str, list[int]]:
         """Letters alone form one unit that ends in a word-end token, so many can be encoded as one text."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        done: dict[str, list[int]] = {}
         plain = [w for w in words if w.isalpha()]
         for start in range(0, len(plain), 200):
             group, ids, units = plain[start:start + 200], [], []
@@ -100,34 +105,44 @@ class WordTokenizer:
                     units.append(ids)
                     ids = []
             if len(units) == len(group) and not ids:
-                self.known.update(zip(group, units, strict=True))
-        rest = [w for w in words if w not in self.known]
-        self.known.update((w, e.ids) for w, e in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False), strict=True))
+                done.update(zip(group, units, strict=True))
+        rest = [w for w in words if w not in done]
+        done.update((w, e.ids) for w, e in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False), strict=True))
+        return done
 
-    def _ids(self, words: list[str]) -> list[list[int]]:
+    def _known(self, place: int) -> list[int]:
+        return self.flat[self.starts[place]:self.starts[place] + self.sizes[place]].tolist()
+
+    def _learn(self, words: list[str]) -> None:
         """A full stop or comma after a letter is a unit of its own."""
         cut = [(w[:-1], w[-1]) if w[-1:] in (".", ",") and w[-2:-1].isalpha() else (w, "") for w in words]
-        needed = {x for pair in cut for x in pair}
-        new = [w for w in needed if w not in self.known]
-        if new:
-            self._learn(new)
-            if any(w not in self.known for w in needed):
-                self._learn([w for w in needed if w not in self.known])
-        return [self.known[a] + self.known[b] if b else self.known[a] for a, b in cut]
+        parts = {x for pair in cut for x in pair}
+        done = self._encoded([x for x in parts if x not in self.place])
+        done.update((x, self._known(self.place[x])) for x in parts if x in self.place)
+        units = [done[a] + done[b] for a, b in cut]
+        sizes = np.fromiter(map(len, units), np.int64, len(units))
+        self.place.update(zip(words, range(len(self.place), len(self.place) + len(words)), strict=True))
+        self.starts = np.concatenate((self.starts, len(self.flat) + np.cumsum(sizes) - sizes))
+        self.sizes = np.concatenate((self.sizes, sizes))
+        self.flat = np.concatenate((self.flat, np.fromiter(chain.from_iterable(units), self.width, int(sizes.sum()))))
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end``, and the number of ids of each text."""
         lists = pc.ascii_split_whitespace(texts.fill_null("").cast(pa.large_string()))
-        words = lists.flatten().dictionary_encode()
-        units = [*self._ids(words.dictionary.to_pylist()), [end]]
-        sizes = np.array([len(u) for u in units])
-        flat = np.fromiter((i for u in units for i in u), self.width, int(sizes.sum()))
-        bounds = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))))
-        order = np.insert(words.indices.to_numpy().astype(np.int64), bounds[1:], len(units) - 1)
-        lengths = sizes[order]
+        found = lists.flatten().dictionary_encode()
+        words = found.dictionary.to_pylist()
+        if len(self.place) > REMEMBERED:
+            self._forget()
+        new = [w for w in words if w not in self.place]
+        if new:
+            self._learn(new)
+        places = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
+        bounds = np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy())))
+        order = places[found.indices.to_numpy()]
+        lengths = self.sizes[order]
         total = np.concatenate(([0], np.cumsum(lengths)))
-        at = np.repeat((np.cumsum(sizes) - sizes)[order] - total[:-1], lengths) + np.arange(total[-1])
-        return flat[at], np.diff(total[bounds + np.arange(len(bounds))])
+        ids = self.flat[np.repeat(self.starts[order] - total[:-1], lengths) + np.arange(total[-1])]
+        return np.insert(ids, total[bounds[1:]], end), np.diff(total[bounds]) + 1
 
 
 def _files(folder: str) -> tuple[fs.FileSystem, str]:
