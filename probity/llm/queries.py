@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from probity.llm import mixing, near_duplicates, pseudonyms, quality, secrets, token_files, urls
+from probity.llm import mixing, near_duplicates, neighbours, pseudonyms, quality, secrets, token_files, urls
 from probity.tables import read_table
 
 
@@ -54,3 +54,8 @@ def run_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Position, number and checksum of every document's token ids, as read back from the files."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return token_files.write_and_read(read_table(spark, folder, "documents"), tokenizer, end=1)
+
+
+def run_nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one."""
+    return neighbours.search(read_table(spark, folder, "embeddings"), "vec_id % 20 = 0")
