@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from probity.llm import mixing, near_duplicates, neighbours, pseudonyms, quality, secrets, token_files, urls
+from probity.llm import mixing, near_duplicates, neighbours, pseudonyms, quality, secrets, token_files, toxicity, urls
 from probity.tables import read_table
 
 
@@ -59,3 +59,8 @@ def run_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def run_nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth one."""
     return neighbours.search(read_table(spark, folder, "embeddings"), "vec_id % 20 = 0")
+
+
+def run_toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document."""
+    return toxicity.score(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
