@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from probity.llm import mixing, near_duplicates, neighbours, pseudonyms, quality, secrets, token_files, toxicity, urls
+from probity.llm import mixing, near_duplicates, neighbours, pieces, pseudonyms, quality, secrets, token_files, toxicity, urls
 from probity.tables import read_table
 
 
@@ -64,3 +64,12 @@ def run_nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def run_toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document."""
     return toxicity.score(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def run_piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces of every document with the scores of its two best segmentations."""
+    return pieces.encode(read_table(spark, folder, "documents"), piece_model())
+
+
+def piece_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
