@@ -17,11 +17,8 @@ def _col(c) -> Column:
 
 def as_of_literal(as_of) -> Column:
     """``as_of`` as a zone-less timestamp literal (the type of every timestamp in the sources)."""
-    if isinstance(as_of, dt.date) and not isinstance(as_of, dt.datetime):
-        as_of = dt.datetime(as_of.year, as_of.month, as_of.day)
-    if isinstance(as_of, str):
-        as_of = dt.datetime.fromisoformat(as_of)
-    return F.lit(as_of).cast("timestamp_ntz")
+    # As text: a Python datetime would be read in the machine's time zone and shown in the session's.
+    return F.lit(as_of if isinstance(as_of, str) else as_of.isoformat()).cast("timestamp_ntz")
 
 
 def as_of_date(as_of) -> Column:

@@ -207,11 +207,11 @@ def amendment_fact(contrato: DataFrame, termo_aditivo: DataFrame,
     dims = [
         "id_tmad_termo_aditivo", "id_cntr_contrato", "ch_cntr_ident_contrato_edit", "id_undd_unid_participante",
         F.col("no_undd_unidade").alias("nome_unidade"),
-        F.substring(remove_nul("ds_cntr_obj_cont"), 1, 600).alias("ds_cntr_obj_cont"),
+        remove_nul("ds_cntr_obj_cont").alias("ds_cntr_obj_cont"),
         F.col("id_frnd_fornecedor").alias("id_fornecedor"), F.col("no_frnd_fornecedor").alias("no_fornecedor"),
         "id_cmpr_modalidade_compra",
         decode_codes("id_cntr_tipo_contrato", codes.CONTRACT_TYPE, codes.NOT_INFORMED_TITLE).alias("tipo_contrato"),
-        F.substring("ds_tmad_obj_termo_adit", 1, 600).alias("ds_tmad_obj_termo_adit"),
+        "ds_tmad_obj_termo_adit",
         "id_tmad_tp_termo_aditivo",
         F.when(F.col("id_tmad_tp_termo_aditivo").isin(*codes.EXTENSION_AMENDMENT_TYPES), F.lit("Prorrogação"))
         .otherwise(F.lit("Outros")).alias("natureza_termo"),
@@ -241,7 +241,7 @@ def contract_items(items: DataFrame, item_keys: DataFrame, purchase_items: DataF
     return joined.select(
         "id_cntr_contrato", "id_itct_item_contrato", "id_itcp_item_compra",
         F.col("ch_itct_item_contrato_edit").alias("ch_item_contrato_edit"),
-        F.substring("ds_itcp_item_compra", 1, 240).alias("no_item_contrato"),
+        F.col("ds_itcp_item_compra").alias("no_item_contrato"),
         "id_itcp_tp_cod_mat_serv",
         decode_codes("id_itcp_tp_material_servico", codes.MATERIAL_SERVICE, codes.NOT_INFORMED)
         .alias("no_tp_material_servico"),

@@ -256,7 +256,7 @@ def html_table_rows(pages: DataFrame, skip_cells: int = 1, id_col: str = "page_i
         return F.trim(F.regexp_replace(t, r"\s+", " "))
 
     cleaned = F.transform(cells, clean)
-    out = rows.where(~is_header).select(id_col, "row_no", F.slice(cleaned, skip_cells + 1, 10_000).alias("cells"))
+    out = rows.where(~is_header).select(id_col, "row_no", F.slice(cleaned, skip_cells + 1, F.greatest(F.size(cleaned), F.lit(1))).alias("cells"))
     return out.where(~F.exists("cells", lambda c: c == no_records) & (F.size("cells") > 0))
 
 

@@ -148,7 +148,7 @@ def record_load(log: DataFrame, source: str, at: dt.datetime) -> DataFrame:
     hit = F.col("fonte") == source
     return log.select(
         "fonte",
-        F.when(hit, F.lit(at).cast("timestamp_ntz")).otherwise(F.col("dt_atualizacao_carga"))
+        F.when(hit, F.lit(at.isoformat()).cast("timestamp_ntz")).otherwise(F.col("dt_atualizacao_carga"))
         .alias("dt_atualizacao_carga"),
         F.when(hit, F.col("dt_atualizacao_carga")).otherwise(F.col("dt_atualizacao_carga_anterior"))
         .alias("dt_atualizacao_carga_anterior"))
