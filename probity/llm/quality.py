@@ -93,8 +93,10 @@ def measured(docs: DataFrame, text: str = "text", name: str = "measures") -> Dat
     n_repeat = F.coalesce(_covered_words(starts), F.lit(0)).cast("long")
     share = lambda part, whole: F.when(whole > 0, part / whole).otherwise(F.lit(0.0))
     stops = F.size(F.filter(words, lambda w: w.isin(STOP_WORDS)))
+    # The row number keeps filters on the measures above them: pushed below, they would compute each
+    # array anew for every word.
     return step.select(*kept, F.struct(
-        n_words.alias("n_words"), word_chars.alias("word_chars"), n_symbols.alias("n_symbols"),
+        F.monotonically_increasing_id().alias("row"), n_words.alias("n_words"), word_chars.alias("word_chars"), n_symbols.alias("n_symbols"),
         n_dup.alias("n_dup_lines"), n_repeat.alias("n_repeat_words"),
         share(word_chars, n_words).alias("mean_word_chars"), share(n_symbols, n_words).alias("symbols_per_word"),
         share(stops, n_words).alias("stop_word_share"),
