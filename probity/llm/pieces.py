@@ -11,10 +11,11 @@ segmentations differ from the best one in the words where that costs least.
 from __future__ import annotations
 
 import re
+from array import array
+from bisect import insort
 from collections.abc import Iterator
 from functools import partial
 from heapq import heappop, heappush, nlargest
-from itertools import chain, count
 from math import log
 
 import numpy as np
@@ -22,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A text in parts that no piece spans: line breaks, words with the blanks before them, last blanks.
-PARTS = re.compile(r"\n| *[^ \n]+| +")
+# Ways to cut a text into parts: line breaks, words with the blanks before them, last blanks. The
+# first way also parts letters from other characters; it is for models whose pieces do not mix them.
+PARTS = (re.compile(r"\n| *[^\W\d_²]+| *(?:(?![^\W\d_²])[^ \n])+| +"), re.compile(r"\n| *[^ \n]+| +"))
 # Words whose segmentations a worker remembers before it starts anew.
 REMEMBERED = 1_000_000
 
@@ -44,8 +46,8 @@ class PieceModel:
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
-        self.ids: dict[str, int] = {}
-        self.scores: dict[int, float] = {}
+        # The score and the ids of each piece's text; empty for other beginnings of pieces.
+        self.known: dict[str, tuple] = {}
         self.bytes, self.written = [0] * 256, [b""] * model.get_piece_size()
         for i in range(model.get_piece_size()):
             if model.is_byte(i):
@@ -53,27 +55,38 @@ class PieceModel:
                 self.bytes[value], self.written[i] = i, bytes([value])
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 text = model.id_to_piece(i).replace("▁", " ")
-                self.ids[text], self.scores[i], self.written[i] = i, _exact(-log(len(self.ids) + 2)), text.encode()
-        self.longest = max(map(len, self.ids))
-        self.byte_score = min(self.scores.values()) - 1
+                self.known[text], self.written[i] = (_exact(-log(len(self.known) + 2)), (i,)), text.encode()
+        self.byte_score = min(score for score, _ in self.known.values()) - 1
+        self.parts = next(way for way in PARTS if way is PARTS[-1] or all(map(way.fullmatch, self.known)))
+        for text in list(self.known):
+            for end in range(1, len(text)):
+                self.known.setdefault(text[:end], ())
 
     def best(self, text: str, n: int) -> list[tuple[float, list[int]]]:
         """The n best segmentations with their scores, best first; fewer if there are fewer."""
-        known, scores = self.ids.get, self.scores
-        into: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(len(text) + 1)]
-        forward = [0.0] + [-np.inf] * len(text)
-        for start in range(len(text)):
-            edges = [(end, scores[i], (i,)) for end in range(start + 1, min(start + self.longest, len(text)) + 1)
-                     if (i := known(text[start:end])) is not None]
+        known, size = self.known.get, len(text)
+        into: list[list[tuple[float, int, tuple[float, tuple[int, ...]]]]] = [[] for _ in range(size + 1)]
+        forward = [0.0] + [-np.inf] * size
+        for start in range(size):
+            before, edges = forward[start], []
+            for end in range(start + 1, size + 1):
+                if (edge := known(text[start:end])) is None:
+                    break
+                if edge:
+                    edges.append((end, edge))
             if not edges or edges[0][0] > start + 1:
                 spelled = tuple(self.bytes[b] for b in text[start].encode())
-                edges.append((start + 1, self.byte_score * len(spelled), spelled))
-            for end, score, ids in edges:
-                into[end].append((start, score, ids))
-                forward[end] = max(forward[end], forward[start] + score)
-        found, order = [], count()
+                edges.append((start + 1, (self.byte_score * len(spelled), spelled)))
+            for end, edge in edges:
+                upto = before + edge[0]
+                into[end].append((upto, start, edge))
+                if upto > forward[end]:
+                    forward[end] = upto
+        found, order = [], 0
         # Of equal scores the path nearest to the start goes on, or ties would all be followed at once.
-        queue = [(-forward[-1], len(text), next(order), 0.0, None)]
+        queue = [(-forward[-1], size, order, 0.0, None)]
+        # Every queued path has its exact cost, so the n least costs so far bound the ones worth following.
+        least = [-forward[-1]]
         while queue and len(found) < n:
             cost, at, _, behind, path = heappop(queue)
             if at == 0:
@@ -83,8 +96,18 @@ class PieceModel:
                     path = path[1]
                 found.append((-cost, ids))
                 continue
-            for start, score, ids in into[at]:
-                heappush(queue, (-(forward[start] + score + behind), start, next(order), behind + score, (ids, path)))
+            goes_on = False
+            for upto, start, (score, ids) in into[at]:
+                new = -upto - behind
+                if new > cost or goes_on:
+                    if len(least) == n and new > least[-1]:
+                        continue
+                    insort(least, new)
+                    del least[n:]
+                else:
+                    goes_on = True
+                order += 1
+                heappush(queue, (new, start, order, behind + score, (ids, path)))
         return found
 
     def decode(self, ids: list[int]) -> str:
@@ -92,33 +115,37 @@ class PieceModel:
         return b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
+class Words(dict[str, tuple[float, bytes, tuple[float, ...]]]):
+    """Score and pieces of a word's best segmentation, and what each further one costs; searched when first asked for."""
+
+    def __init__(self, model: PieceModel, n: int):
+        self.model, self.n = model, n
+
+    def __missing__(self, word: str) -> tuple[float, bytes, tuple[float, ...]]:
+        found = self.model.best(word, self.n)
+        self[word] = known = found[0][0], array("i", found[0][1]).tobytes(), tuple(score - found[0][0] for score, _ in found[1:])
+        return known
+
+
 class Encoder:
     """Encodes whole texts and remembers the segmentations of their words."""
 
     def __init__(self, path: str, n: int):
         self.model, self.n = PieceModel(path), n
-        self.known: dict[str, tuple[float, list[int], tuple[float, ...]]] = {}
-
-    def _word(self, word: str) -> tuple[float, list[int], tuple[float, ...]]:
-        """Score and pieces of the best segmentation, and what each further one costs."""
-        if (known := self.known.get(word)) is None:
-            found = self.model.best(word, self.n)
-            known = found[0][0], found[0][1], tuple(score - found[0][0] for score, _ in found[1:])
-            self.known[word] = known
-        return known
+        self.words = Words(self.model, n)
 
-    def encode(self, text: str) -> tuple[list[int], list[float]]:
+    def encode(self, text: str) -> tuple[np.ndarray, list[float]]:
         """Pieces of the best segmentation, and the scores of the n best."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        words = list(map(self._word, PARTS.findall(" " + text)))
-        total = sum(w[0] for w in words)
+        if len(self.words) > REMEMBERED:
+            self.words.clear()
+        best, ids, further = zip(*map(self.words.__getitem__, self.model.parts.findall(" " + text)), strict=True)
         # Only the n - 1 words where another choice costs least can differ among the n best.
-        differing = nlargest(self.n - 1, (w[2] for w in words if w[2])) if self.n > 1 else []
+        differing = nlargest(self.n - 1, filter(None, further)) if self.n > 1 else []
         scores = [0.0]
         for costs in differing:
             scores = nlargest(self.n, [s + c for s in scores for c in (0.0, *costs)])
-        return list(chain.from_iterable(w[1] for w in words)), [total + s for s in scores]
+        total = sum(best)
+        return np.frombuffer(b"".join(ids), np.int32), [total + s for s in scores]
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], path: str, n: int) -> Iterator[pa.RecordBatch]:
@@ -129,9 +156,9 @@ def _encoded(batches: Iterator[pa.RecordBatch], path: str, n: int) -> Iterator[p
             texts = [t or "" for t in batch["text"].to_pylist()]
             done = [encoder.encode(t) for t in texts]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([np.array(ids, np.int32) for ids, _ in done], pa.list_(pa.int32())),
+                [batch["doc_id"], pa.array([ids for ids, _ in done], pa.list_(pa.int32())),
                  pa.array([s for _, s in done], pa.list_(pa.float64())),
-                 pa.array([encoder.model.decode(ids) == t for (ids, _), t in zip(done, texts, strict=True)])],
+                 pa.array([encoder.model.decode(ids.tolist()) == t for (ids, _), t in zip(done, texts, strict=True)])],
                 ["doc_id", "pieces", "scores", "restored"])
 
 
