@@ -14,7 +14,6 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -85,7 +84,8 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.width = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4")
-        self.ends = {i for w, i in self.tokenizer.get_vocab().items() if w.endswith("</w>")}
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends[[i for w, i in self.tokenizer.get_vocab().items() if w.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -93,38 +93,50 @@ class WordTokenizer:
         self.place: dict[str, int] = {}
         self.flat, self.starts, self.sizes = np.zeros(0, self.width), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def _encoded(self, words: list[str]) -> dict[str, list[int]]:
+    def _remember(self, words: list[str], ids: list[np.ndarray], sizes: list[np.ndarray]) -> None:
+        """Add words whose ids lie one after another, with the number of ids of each."""
+        counts = np.concatenate([np.zeros(0, np.int64), *sizes])
+        self.place.update(zip(words, range(len(self.place), len(self.place) + len(words)), strict=True))
+        self.starts = np.concatenate((self.starts, len(self.flat) + np.cumsum(counts) - counts))
+        self.sizes = np.concatenate((self.sizes, counts))
+        self.flat = np.concatenate([self.flat, *ids]).astype(self.width, copy=False)
+
+    def _tokenize(self, words: list[str]) -> None:
         """Letters alone form one unit that ends in a word-end token, so many can be encoded as one text."""
-        done: dict[str, list[int]] = {}
-        plain = [w for w in words if w.isalpha()]
+        plain, rest = [w for w in words if w.isalpha()], [w for w in words if not w.isalpha()]
+        done, ids, sizes = [], [], []
         for start in range(0, len(plain), 200):
-            group, ids, units = plain[start:start + 200], [], []
-            for i in self.tokenizer.encode(" ".join(group), add_special_tokens=False).ids:
-                ids.append(i)
-                if i in self.ends:
-                    units.append(ids)
-                    ids = []
-            if len(units) == len(group) and not ids:
-                done.update(zip(group, units, strict=True))
-        rest = [w for w in words if w not in done]
-        done.update((w, e.ids) for w, e in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False), strict=True))
-        return done
-
-    def _known(self, place: int) -> list[int]:
-        return self.flat[self.starts[place]:self.starts[place] + self.sizes[place]].tolist()
+            group = plain[start:start + 200]
+            found = np.array(self.tokenizer.encode(" ".join(group), add_special_tokens=False).ids, np.int64)
+            ends = np.flatnonzero(self.ends[found])
+            if len(ends) == len(group) and ends[-1] == len(found) - 1:
+                done += group
+                ids.append(found.astype(self.width))
+                sizes.append(np.diff(ends, prepend=-1))
+            else:
+                rest += group
+        for word, encoded in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False), strict=True):
+            done.append(word)
+            ids.append(np.array(encoded.ids, self.width))
+            sizes.append(np.array([len(encoded.ids)]))
+        self._remember(done, ids, sizes)
+
+    def _ids(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of known words one after another, and where each word begins and the last ends."""
+        lengths = self.sizes[places]
+        total = np.concatenate(([0], np.cumsum(lengths)))
+        return self.flat[np.repeat(self.starts[places] - total[:-1], lengths) + np.arange(total[-1])], total
 
     def _learn(self, words: list[str]) -> None:
         """A full stop or comma after a letter is a unit of its own."""
-        cut = [(w[:-1], w[-1]) if w[-1:] in (".", ",") and w[-2:-1].isalpha() else (w, "") for w in words]
-        parts = {x for pair in cut for x in pair}
-        done = self._encoded([x for x in parts if x not in self.place])
-        done.update((x, self._known(self.place[x])) for x in parts if x in self.place)
-        units = [done[a] + done[b] for a, b in cut]
-        sizes = np.fromiter(map(len, units), np.int64, len(units))
-        self.place.update(zip(words, range(len(self.place), len(self.place) + len(words)), strict=True))
-        self.starts = np.concatenate((self.starts, len(self.flat) + np.cumsum(sizes) - sizes))
-        self.sizes = np.concatenate((self.sizes, sizes))
-        self.flat = np.concatenate((self.flat, np.fromiter(chain.from_iterable(units), self.width, int(sizes.sum()))))
+        marked = [w for w in words if w[-1] in ".," and w[-2:-1].isalpha()]
+        stems = [w[:-1] for w in marked]
+        others = set(words).difference(marked)
+        self._tokenize([w for w in others.union(stems, ".,") if w not in self.place])
+        marked_places = np.fromiter(map(self.place.__getitem__, stems), np.int64, len(stems))
+        marks = np.fromiter((self.place[w[-1]] for w in marked), np.int64, len(marked))
+        ids, total = self._ids(np.stack((marked_places, marks), axis=1).ravel())
+        self._remember(marked, [ids], [np.diff(total[::2])])
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end``, and the number of ids of each text."""
@@ -138,10 +150,7 @@ class WordTokenizer:
             self._learn(new)
         places = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
         bounds = np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy())))
-        order = places[found.indices.to_numpy()]
-        lengths = self.sizes[order]
-        total = np.concatenate(([0], np.cumsum(lengths)))
-        ids = self.flat[np.repeat(self.starts[order] - total[:-1], lengths) + np.arange(total[-1])]
+        ids, total = self._ids(places[found.indices.to_numpy()])
         return np.insert(ids, total[bounds[1:]], end), np.diff(total[bounds]) + 1
 
 
