@@ -46,8 +46,8 @@ class PieceModel:
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
-        # The score and the ids of each piece's text; empty for other beginnings of pieces.
-        self.known: dict[str, tuple] = {}
+        self.ids: dict[str, int] = {}
+        self.scores: dict[int, float] = {}
         self.bytes, self.written = [0] * 256, [b""] * model.get_piece_size()
         for i in range(model.get_piece_size()):
             if model.is_byte(i):
@@ -55,10 +55,12 @@ class PieceModel:
                 self.bytes[value], self.written[i] = i, bytes([value])
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 text = model.id_to_piece(i).replace("▁", " ")
-                self.known[text], self.written[i] = (_exact(-log(len(self.known) + 2)), (i,)), text.encode()
-        self.byte_score = min(score for score, _ in self.known.values()) - 1
-        self.parts = next(way for way in PARTS if way is PARTS[-1] or all(map(way.fullmatch, self.known)))
-        for text in list(self.known):
+                self.ids[text], self.scores[i], self.written[i] = i, _exact(-log(len(self.ids) + 2)), text.encode()
+        self.byte_score = min(self.scores.values()) - 1
+        self.parts = next(way for way in PARTS if way is PARTS[-1] or all(map(way.fullmatch, self.ids)))
+        # The score and the ids of each piece's text; empty for other beginnings of pieces.
+        self.known: dict[str, tuple] = {text: (self.scores[i], (i,)) for text, i in self.ids.items()}
+        for text in self.ids:
             for end in range(1, len(text)):
                 self.known.setdefault(text[:end], ())
 
