@@ -200,8 +200,8 @@ def registry_load_counts(lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- portal pages
 
-_HREF = r"""(?is)<a\b[^>]*?\bhref\s*=\s*["']([^"']*)["']"""
-_ANCHOR = r"""(?is)<a\b[^>]*?\bhref\s*=\s*["']([^"']*)["'][^>]*>(.*?)</a\s*>"""
+_HREF = r"""(?is)<a\b[^>]*?\shref\s*=\s*["']([^"']*)["']"""
+_ANCHOR = r"""(?is)<a\b[^>]*?\shref\s*=\s*["']([^"']*)["'][^>]*>(.*?)</a\s*>"""
 _LIST_ITEM = r"""(?is)<li\b([^>]*)>(.*?)</li\s*>"""
 _CLASS_ATTR = r"""(?is)\bclass\s*=\s*["']([^"']*)["']"""
 _TAGS = r"<[^>]*>"
@@ -231,7 +231,7 @@ def labelled_resource_link(pages: DataFrame, item_class: str = "resource-item",
     anchors = items.select("page_id", "li_pos", F.posexplode(F.arrays_zip(
         F.regexp_extract_all("li", F.lit(_ANCHOR), 1).alias("href"),
         F.regexp_extract_all("li", F.lit(_ANCHOR), 2).alias("label"))).alias("a_pos", "a"))
-    captioned = anchors.where(F.trim(F.regexp_replace(F.col("a.label"), _TAGS, "")) == caption)
+    captioned = anchors.where(F.regexp_replace(F.regexp_replace("a.label", _TAGS, ""), r"^\s+|\s+$", "") == caption)
     return captioned.groupBy("page_id").agg(
         F.max_by(F.col("a.href"), F.struct("li_pos", "a_pos")).alias("link"))
 
@@ -459,9 +459,10 @@ def report_sanctions(pages: DataFrame, header: str = "", footer_from: str = "www
     parsed = with_rest.withColumn("kw", keyword)
     name = F.trim(F.expr("substring(rest, 1, instr(rest, kw) - 1)"))
     after = F.expr("substring(rest, instr(rest, kw) + length(kw))")
-    dates = F.regexp_extract_all(after, F.lit(_DATE), 0)
     agency = F.trim(F.regexp_replace(after, f"^\\s*({_DATE}\\s*)+", ""))
     leftover = F.regexp_extract(after, f"^\\s*((?:{_DATE}\\s*)*)", 1)
+    # Only the dates right after the penalty are the record's; the agency's text may hold others.
+    dates = F.regexp_extract_all(leftover, F.lit(_DATE), 0)
     n = F.size(dates)
     start = F.get(dates, 0)
     end = F.when(n >= 3, F.get(dates, 1)).otherwise(F.lit(""))

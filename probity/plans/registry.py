@@ -185,11 +185,13 @@ def partner_network(pessoa: DataFrame, fornecedor: DataFrame) -> DataFrame:
     """Nodes of a fixed-depth ownership tree: the distinct union of four node kinds.
 
     * role: each linked non-principal person, labelled with its role, its parent the owner;
-    * ``Fornecedor``: a linked person whose owner is a company supplier, pointing at the
-      supplier's linked principal person;
+    * ``Fornecedor``: a linked person whose owner is a company supplier, pointing at the linked
+      person the supplier is registered as;
     * ``Conjuge``: the linked spouse of a non-principal person whose owner is an individual
-      supplier;
-    * ``Fornecedor do Conjuge``: the linked spouse of a person whose owner is a company supplier.
+      supplier, also if the person is no longer linked;
+    * ``Fornecedor do Conjuge``: the linked spouse of any person whose owner is a company supplier.
+
+    A person without a link code counts neither as principal nor as non-principal.
 
     Columns: ``socio`` (the person's padded id), ``id_socio``, ``no_socio``, ``pai_socio``
     (parent pointer), ``grupo`` (node kind), ``tp_socio`` and ``num_participacao_acionaria``.
@@ -198,7 +200,7 @@ def partner_network(pessoa: DataFrame, fornecedor: DataFrame) -> DataFrame:
                       "tp_vinculo_fornecedor", "data_hora_desvinculacao", "num_participacao_acionaria",
                       "nom_conjuge", "data_hora_desvinculacao_conjuge")
     linked = p.where(_linked())
-    non_principal = ~F.coalesce(_principal(linked), F.lit(False))
+    non_principal = ~_principal(p)
     sid = pad_tax_id("num_cpf_cnpj", "tp_pessoa")
     owner_text = F.col("id_fornecedor_proprietario").cast("string")
     parent = F.when(F.col("id_fornecedor_proprietario") != F.col("id_pessoa"), owner_text)
@@ -208,17 +210,16 @@ def partner_network(pessoa: DataFrame, fornecedor: DataFrame) -> DataFrame:
         decode_codes("tp_vinculo_fornecedor", codes.LINK_ROLE, codes.NOT_INFORMED).alias("grupo"),
         F.col("tp_pessoa").alias("tp_socio"), "num_participacao_acionaria")
 
-    # Owner suppliers with their linked principal person i.
-    principals = p.where(_principal(p) & _linked()).select(
-        F.col("id_fornecedor_proprietario").alias("owner"), F.col("id_pessoa").alias("i_id"),
-        F.col("nom_nome").alias("i_nome"), F.col("id_fornecedor_proprietario").alias("i_owner"))
-    owners = fornecedor.select(F.col("id_fornecedor").alias("owner"), F.col("tp_fornecedor").alias("owner_kind"))
-    owner_people = owners.join(principals, "owner")
-    with_owner = linked.join(owner_people, linked.id_fornecedor_proprietario == owner_people.owner)
+    # Owner suppliers with the person i they are registered as.
+    registered = p.select(F.col("id_pessoa").alias("i_id"), F.col("nom_nome").alias("i_nome"), _linked().alias("i_linked"),
+                          F.col("id_fornecedor_proprietario").alias("i_owner"))
+    owners = fornecedor.select(F.col("id_fornecedor").alias("owner"), F.col("tp_fornecedor").alias("owner_kind"),
+                               F.col("id_pessoa").alias("i_id"))
+    with_owner = p.join(owners.join(registered, "i_id"), F.col("id_fornecedor_proprietario") == F.col("owner"))
     company_owner = F.col("owner_kind") == 2
     spouse_linked = F.col("nom_conjuge").isNotNull() & F.col("data_hora_desvinculacao_conjuge").isNull()
 
-    suppliers = with_owner.where(company_owner & (F.col("id_pessoa") != F.col("owner"))).select(
+    suppliers = with_owner.where(company_owner & _linked() & F.col("i_linked") & (F.col("id_pessoa") != F.col("owner"))).select(
         sid.alias("socio"), F.col("i_id").cast("string").alias("id_socio"), F.col("i_nome").alias("no_socio"),
         F.lit("").alias("pai_socio"), F.lit("Fornecedor").alias("grupo"), F.lit(2).alias("tp_socio"),
         "num_participacao_acionaria")
@@ -226,7 +227,7 @@ def partner_network(pessoa: DataFrame, fornecedor: DataFrame) -> DataFrame:
         sid.alias("socio"), zero_pad("num_cpf_cnpj", 11).alias("id_socio"), F.col("nom_conjuge").alias("no_socio"),
         F.when(F.col("i_owner") != F.col("id_pessoa"), F.col("i_owner").cast("string")).alias("pai_socio"),
         F.lit("Conjuge").alias("grupo"), F.col("tp_pessoa").alias("tp_socio"), "num_participacao_acionaria")
-    spouse_suppliers = with_owner.where(company_owner & spouse_linked).select(
+    spouse_suppliers = with_owner.where(company_owner & spouse_linked & F.col("i_linked")).select(
         sid.alias("socio"), zero_pad("num_cpf_cnpj", 11).alias("id_socio"), F.col("i_nome").alias("no_socio"),
         F.col("i_id").cast("string").alias("pai_socio"), F.lit("Fornecedor do Conjuge").alias("grupo"),
         F.lit(2).alias("tp_socio"), "num_participacao_acionaria")

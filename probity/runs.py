@@ -152,6 +152,27 @@ def run_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     return contracts.source_key_violations(t.item_fornecedor, t.contrato, t.termo_aditivo)
 
 
+def run_contract_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Items of known contracts; descriptions and material or service codes come from the warehouse's labels."""
+    t = Tables(spark, folder)
+    items = t.item_contrato.distinct()
+    labels = t.rotulo.distinct()
+    purchase = labels.where("no_dominio = 'id_itcp_item_compra'").select(
+        F.col("cd_rotulo").alias("id_itcp_item_compra"), F.col("ds_rotulo").alias("ds_itcp_item_compra"))
+    kinds = labels.where("no_dominio = 'id_itcp_tp_cod_mat_serv'").select(
+        F.col("cd_rotulo").alias("id_itcp_tp_cod_mat_serv"), F.col("cd_superior").cast("int").alias("id_itcp_tp_material_servico"))
+    keys = items.select("id_itct_item_contrato", "ch_itct_item_contrato_edit").distinct()
+    return contracts.contract_items(items.drop("ch_itct_item_contrato_edit"), keys, purchase, kinds, t.contrato)
+
+
+def run_price_agreement_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Price-agreement items in force and expired per supplier; a supplier listed twice for an item counts once."""
+    items = Tables(spark, folder).ata_item
+    suppliers = items.select("codigoitematasrp", F.explode("identificacao").alias("identificacao")).where(
+        "identificacao IS NOT NULL").distinct()
+    return bidding.price_agreement_counts(suppliers, items.drop("identificacao").distinct())
+
+
 def run_amendment_fact_load(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return contracts.amendment_fact(t.contrato, t.termo_aditivo)

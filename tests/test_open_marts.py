@@ -38,6 +38,19 @@ def test_partner_network_node_kinds(spark):
     assert len(nodes) == len({tuple(r) for r in nodes})
 
 
+def test_partner_network_uses_the_registered_person(spark):
+    pessoa = spark.createDataFrame([
+        _person(1, 2, "11", 100, 1, "COMPANY"),
+        _person(6, 2, "66", 100, 8, "OTHER PRINCIPAL"),
+        _person(7, 1, "77", 100, 3, "LEFT", unlinked=T(2019, 1, 1), spouse="STILL LINKED"),
+        _person(8, 1, "88", 100, None, "NO CODE"),
+    ], PESSOA)
+    nodes = registry.partner_network(pessoa, spark.createDataFrame([supplier(100, 1, 2, "11")], FORNECEDOR)).collect()
+    assert {r.no_socio for r in nodes if r.grupo.startswith("Fornecedor")} == {"COMPANY"}
+    assert [r.grupo for r in nodes if r.socio == "00000000077"] == ["Fornecedor do Conjuge"]
+    assert [r.grupo for r in nodes if r.socio == "00000000088"] == ["Fornecedor"]
+
+
 def test_scorecard_one_row_per_supplier(spark, sf001):
     card = runs.run_supplier_scorecard(spark, sf001)
     rows = card.collect()
