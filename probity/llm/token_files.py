@@ -129,7 +129,7 @@ class WordTokenizer:
 
     def _learn(self, words: list[str]) -> None:
         """A full stop or comma after a letter is a unit of its own."""
-        marked = [w for w in words if w[-1] in ".," and w[-2:-1].isalpha()]
+        marked = [w for w in words if w[-1:] in (".", ",") and w[-2:-1].isalpha()]
         stems = [w[:-1] for w in marked]
         others = set(words).difference(marked)
         self._tokenize([w for w in others.union(stems, ".,") if w not in self.place])
