@@ -3,7 +3,7 @@
 Known formats are found by pattern. Two models of adjacent characters are trained from labelled
 samples of the corpus itself: the values of known formats as random strings, and the other long
 tokens as ordinary identifiers. A further token is reported if its mean log-likelihood ratio per
-character pair is high enough.
+character pair stands out from those of ordinary tokens that the models have not seen.
 """
 
 from __future__ import annotations
@@ -41,8 +41,9 @@ KINDS = (
 TOKEN = Kind("token", r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}", 0, 16)
 # Table size per side: every ASCII code.
 CODES = 128
-# Natural-log ratio per character pair above which a token counts as random.
-RANDOM_ABOVE = 1.0
+# Keys of a format that neither sample shows have ratios around 0, ordinary tokens far lower ones. A token
+# counts as random above this share of the median ratio of held-out ordinary tokens.
+RANDOM_SHARE = 1 / 3
 
 
 def _no_spans() -> Column:
@@ -97,19 +98,16 @@ def _pairs(value: Column) -> Column:
     return F.filter(index, lambda x: x.between(0, CODES * CODES - 1))
 
 
-def train(found: DataFrame) -> list[float]:
-    """Log-likelihood ratio (random against ordinary) of each character after each other one.
+def _ratio(value: Column, table: list[float]) -> Column:
+    """Mean log-likelihood ratio per character pair."""
+    ratios = F.split(F.lit(",".join(f"{x:.4g}" for x in table)), ",").cast("array<double>")
+    return F.aggregate(_pairs(value), F.lit(0.0), lambda s, p: s + F.get(ratios, p)) / (F.length(value) - 1)
 
-    Counted over all documents; what reaches the driver is at most one row per pair of ASCII codes.
-    """
-    labelled = lambda label: lambda s: F.struct(F.lit(label).alias("random"), s["value"].alias("value"))
-    samples = found.select(F.explode(F.concat(
-        *[F.transform(k.name, labelled(1)) for k in KINDS], F.transform("token", labelled(0)))).alias("s"))
-    counts = (samples.select("s.random", F.explode(_pairs(F.col("s.value"))).alias("pair"))
-              .groupBy("pair").agg(F.sum("random").alias("random"), F.sum(1 - F.col("random")).alias("ordinary")).collect())
-    used = sorted({code for r in counts for code in divmod(r["pair"], CODES)})
+
+def _table(tally: dict[int, tuple[int, int]]) -> list[float]:
+    """Log-likelihood ratio of each character after each other one, from random and ordinary counts per pair."""
+    used = sorted({code for pair in tally for code in divmod(pair, CODES)})
     table = [0.0] * (CODES * CODES)
-    tally = {r["pair"]: (r["random"], r["ordinary"]) for r in counts}
     for a in used:
         row = [tally.get(a * CODES + b, (0, 0)) for b in used]
         random, ordinary = (sum(x[k] for x in row) + len(used) for k in (0, 1))
@@ -118,7 +116,33 @@ def train(found: DataFrame) -> list[float]:
     return table
 
 
-def scan(docs: DataFrame, random_above: float = RANDOM_ABOVE) -> DataFrame:
+def train(found: DataFrame) -> tuple[list[float], float]:
+    """Log-likelihood ratio (random against ordinary) of each character after each other one, and
+    the mean ratio above which a token counts as random.
+
+    Counted over all documents; what reaches the driver is at most two rows per pair of ASCII codes.
+    The limit is set with a table that a quarter of the distinct tokens had no part in, by the
+    median of the ordinary ones among these, which keys among them hardly move. Without any it is 0.
+    """
+    labelled = lambda label: lambda s: F.struct(F.lit(label).alias("random"), s["value"].alias("value"))
+    held_out = F.crc32("value") % 4 == 0
+    samples = found.select(F.explode(F.concat(
+        *[F.transform(k.name, labelled(1)) for k in KINDS], F.transform("token", labelled(0)))).alias("s")).select("s.*")
+    counts = (samples.select("random", held_out.alias("held_out"), F.explode(_pairs(F.col("value"))).alias("pair"))
+              .groupBy("pair", "held_out").agg(F.sum("random").alias("random"), F.sum(1 - F.col("random")).alias("ordinary"))
+              .collect())
+    fitted = {r["pair"]: (r["random"], r["ordinary"]) for r in counts if not r["held_out"]}
+    tally = dict(fitted)
+    for r in counts:
+        if r["held_out"]:
+            random, ordinary = fitted.get(r["pair"], (0, 0))
+            tally[r["pair"]] = random + r["random"], ordinary + r["ordinary"]
+    unseen = samples.where((F.col("random") == 0) & held_out).select("value").distinct()
+    median = unseen.agg(F.percentile_approx(_ratio(F.col("value"), _table(fitted)), 0.5)).first()[0]
+    return _table(tally), RANDOM_SHARE * min(median or 0.0, 0.0)
+
+
+def scan(docs: DataFrame, random_above: float | None = None) -> DataFrame:
     """Spans of secrets per document.
 
     Returns doc_id, n_assign, n_access, n_hex, base_sha256 (of the known kinds' spans written as
@@ -126,14 +150,14 @@ def scan(docs: DataFrame, random_above: float = RANDOM_ABOVE) -> DataFrame:
     of them, with kind ``random`` for those of the models, written alike). Null texts count as empty
     and have no span; repeated rows give equal rows; other columns are ignored; an empty table
     gives an empty result. The tokens found are written once to the shared folder, so each text is
-    read once for training and scanning.
+    read once for training and scanning. ``random_above`` replaces the learned limit of the ratio.
     """
     path = scratch_path(docs.sparkSession, "secrets")
     located_tokens(docs).write.parquet(path)
     found = docs.sparkSession.read.parquet(path)
-    table = F.split(F.lit(",".join(f"{x:.4g}" for x in train(found))), ",").cast("array<double>")
-    ratio = lambda v: F.aggregate(_pairs(v), F.lit(0.0), lambda s, p: s + F.get(table, p)) / (F.length(v) - 1)
-    found = found.withColumn("token", F.filter("token", lambda s: ratio(s["value"]) > random_above))
+    table, learned = train(found)
+    limit = learned if random_above is None else random_above
+    found = found.withColumn("token", F.filter("token", lambda s: _ratio(s["value"], table) > limit))
     names = [*[k.name for k in KINDS], "random"]
     placed = lambda kind: lambda s: F.struct(s["start"].alias("start"), F.lit(kind).alias("kind"), s["end"].alias("end"))
     rows = [F.transform(column, placed(kind)) for kind, column in enumerate([*names[:-1], "token"])]
