@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from functools import partial
 from heapq import heappop, heappush, nlargest
 from math import log
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -117,15 +118,15 @@ class PieceModel:
         return b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
-class Words(dict[str, tuple[float, bytes, tuple[float, ...]]]):
-    """Score and pieces of a word's best segmentation, and what each further one costs; searched when first asked for."""
+class Words(dict[str, tuple[float, bytes, tuple[tuple[float, bytes], ...]]]):
+    """Score and pieces of a word's best segmentation, and cost and pieces of each further one; searched when first asked for."""
 
     def __init__(self, model: PieceModel, n: int):
         self.model, self.n = model, n
 
-    def __missing__(self, word: str) -> tuple[float, bytes, tuple[float, ...]]:
-        found = self.model.best(word, self.n)
-        self[word] = known = found[0][0], array("i", found[0][1]).tobytes(), tuple(score - found[0][0] for score, _ in found[1:])
+    def __missing__(self, word: str) -> tuple[float, bytes, tuple[tuple[float, bytes], ...]]:
+        (best, ids), *further = self.model.best(word, self.n)
+        self[word] = known = best, array("i", ids).tobytes(), tuple((s - best, array("i", other).tobytes()) for s, other in further)
         return known
 
 
@@ -136,18 +137,24 @@ class Encoder:
         self.model, self.n = PieceModel(path), n
         self.words = Words(self.model, n)
 
-    def encode(self, text: str) -> tuple[np.ndarray, list[float]]:
-        """Pieces of the best segmentation, and the scores of the n best."""
+    def encode(self, text: str) -> tuple[list[np.ndarray], list[float]]:
+        """Pieces and scores of the n best segmentations, best first; fewer if there are fewer."""
         if len(self.words) > REMEMBERED:
             self.words.clear()
         best, ids, further = zip(*map(self.words.__getitem__, self.model.parts.findall(" " + text)), strict=True)
         # Only the n - 1 words where another choice costs least can differ among the n best.
-        differing = nlargest(self.n - 1, filter(None, further)) if self.n > 1 else []
-        scores = [0.0]
-        for costs in differing:
-            scores = nlargest(self.n, [s + c for s in scores for c in (0.0, *costs)])
-        total = sum(best)
-        return np.frombuffer(b"".join(ids), np.int32), [total + s for s in scores]
+        differing = nlargest(self.n - 1, range(len(ids)), key=further.__getitem__) if self.n > 1 else []
+        found: list[tuple[float, dict[int, bytes]]] = [(0.0, {})]
+        for place in differing:
+            found = nlargest(self.n, [(score + cost, changed | {place: other} if other else changed)
+                                      for score, changed in found for cost, other in ((0.0, b""), *further[place])], key=itemgetter(0))
+        total, lists = sum(best), []
+        for _, changed in found:
+            parts = list(ids) if changed else ids
+            for place, other in changed.items():
+                parts[place] = other
+            lists.append(np.frombuffer(b"".join(parts), np.int32))
+        return lists, [total + score for score, _ in found]
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], path: str, n: int) -> Iterator[pa.RecordBatch]:
@@ -158,14 +165,15 @@ def _encoded(batches: Iterator[pa.RecordBatch], path: str, n: int) -> Iterator[p
             texts = [t or "" for t in batch["text"].to_pylist()]
             done = [encoder.encode(t) for t in texts]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([ids for ids, _ in done], pa.list_(pa.int32())),
+                [batch["doc_id"], pa.array([lists[0] for lists, _ in done], pa.list_(pa.int32())),
+                 pa.array([lists[1:] for lists, _ in done], pa.list_(pa.list_(pa.int32()))),
                  pa.array([s for _, s in done], pa.list_(pa.float64())),
-                 pa.array([encoder.model.decode(ids.tolist()) == t for (ids, _), t in zip(done, texts, strict=True)])],
-                ["doc_id", "pieces", "scores", "restored"])
+                 pa.array([encoder.model.decode(lists[0].tolist()) == t for (lists, _), t in zip(done, texts, strict=True)])],
+                ["doc_id", "pieces", "further", "scores", "restored"])
 
 
 def encode(docs: DataFrame, model: str, n: int = 2) -> DataFrame:
-    """doc_id, n_pieces, pieces (best segmentation), scores (of the n best) and restored.
+    """doc_id, n_pieces, pieces (best segmentation), further (pieces of the others), scores (of the n best) and restored.
 
     ``restored`` says whether decoding the pieces gave back the exact text. Null texts count as
     empty and become the one piece of a blank; repeated rows give equal rows; other columns are ignored; an
@@ -173,5 +181,6 @@ def encode(docs: DataFrame, model: str, n: int = 2) -> DataFrame:
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     out = docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
-        partial(_encoded, path=model, n=n), f"doc_id {id_type}, pieces array<int>, scores array<double>, restored boolean")
-    return out.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", "scores", "restored")
+        partial(_encoded, path=model, n=n),
+        f"doc_id {id_type}, pieces array<int>, further array<array<int>>, scores array<double>, restored boolean")
+    return out.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", "further", "scores", "restored")

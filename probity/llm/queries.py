@@ -67,7 +67,7 @@ def run_toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
-    """Pieces of every document with the scores of its two best segmentations."""
+    """Pieces and scores of the two best segmentations of every document."""
     return pieces.encode(read_table(spark, folder, "documents"), piece_model())
 
 
