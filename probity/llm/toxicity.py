@@ -110,18 +110,39 @@ class Model(NamedTuple):
         return np.add.reduceat(ratio, starts) / (ends - starts) if len(ends) else np.zeros(0)
 
 
-def fit(words: list[str], toxic: np.ndarray, ordinary: np.ndarray) -> Model:
-    """Models from distinct words and how often each occurs in toxic and in ordinary texts."""
+def _shorter_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The grams of each length below ORDER in words, once for each letter that stands before them."""
+    for batch in batches:
+        codes, at, _ = _letters(batch["word"].to_pylist())
+        longer = _grams(codes, at, ORDER)[0]
+        for length in range(ORDER - 1, 0, -1):
+            first = np.unique(longer, return_index=True)[1]
+            gram, context = _grams(codes, at, length)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(first), length, np.int32)), *[pa.array(x[first].view(np.int64)) for x in (longer, gram, context)]],
+                ["length", "longer", "gram", "context"])
+            longer = gram
+
+
+def shared_levels(docs: DataFrame) -> list[Level]:
+    """How many different letters stand before each gram below ORDER, in the words of all documents.
+
+    What reaches the driver is one row per distinct sequence of fewer than ORDER letters.
+    """
+    words = docs.select(F.explode(words_of(F.lower("text"))).alias("word")).distinct()
+    found = words.mapInArrow(_shorter_grams, "length int, longer long, gram long, context long").distinct()
+    counts = found.groupBy("length", "gram", "context").count().toArrow()
+    length, gram, context, count = (counts[c].to_numpy() for c in ("length", "gram", "context", "count"))
+    return [Level.of(gram[length == k].view(np.uint64), context[length == k].view(np.uint64), count[length == k].astype(np.float32))
+            for k in range(1, ORDER)]
+
+
+def fit(words: list[str], toxic: np.ndarray, ordinary: np.ndarray, shared: list[Level]) -> Model:
+    """Models from distinct words, how often each occurs in toxic and in ordinary texts, and the shared counts."""
     codes, at, ends = _letters(words)
     of_word = np.repeat(np.arange(len(words)), np.diff(ends, prepend=0))
     gram, context = _grams(codes, at, ORDER)
-    longest = [Level.of(gram, context, counts[of_word].astype(np.float32)) for counts in (toxic, ordinary)]
-    shared: list[Level] = []
-    for length in range(ORDER - 1, 0, -1):  # how many different letters stand before a gram
-        first = np.unique(gram, return_index=True)[1]
-        gram, context = _grams(codes, at, length)
-        shared.insert(0, Level.of(gram[first], context[first], np.ones(len(first), np.float32)))
-    return Model(shared, *longest)
+    return Model(shared, *[Level.of(gram, context, counts[of_word].astype(np.float32)) for counts in (toxic, ordinary)])
 
 
 def scaled(model: Model, strengths: np.ndarray, toxic: np.ndarray) -> Model:
@@ -168,7 +189,10 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def train(docs: DataFrame, labels: DataFrame) -> Model:
-    """Fit on a sample of labelled texts outside the held-out quarter, SAMPLE texts at most of each class."""
+    """Fit on a sample of labelled texts outside the held-out quarter, SAMPLE texts at most of each class.
+
+    The shared counts need no labels and cover all documents.
+    """
     path = scratch_path(docs.sparkSession, "toxicity")
     usable = labels.where(~held_out() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic").dropDuplicates(["doc_id"])
     order = F.xxhash64("doc_id")
@@ -178,7 +202,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     sample = docs.sparkSession.read.parquet(path).withColumn("scales", F.pmod(order, F.lit(4)) == 0)
     counts = (sample.where("NOT scales").select("toxic", F.explode(words_of(F.lower("text"))).alias("word"))
               .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")).toArrow())
-    model = fit(counts["word"].to_pylist(), *[counts[c].to_numpy().astype(np.float32) for c in ("toxic", "ordinary")])
+    model = fit(counts["word"].to_pylist(), *[counts[c].to_numpy().astype(np.float32) for c in ("toxic", "ordinary")],
+                shared_levels(docs))
     rest = _with_strength(sample.where("scales"), model).join(sample.select("doc_id", "toxic"), "doc_id").toArrow()
     return scaled(model, rest["strength"].to_numpy(), rest["toxic"].to_numpy())
 
