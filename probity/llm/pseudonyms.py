@@ -96,9 +96,9 @@ def _ssn(text: str, key: bytes) -> str | None:
 
 def _ip(text: str, key: bytes) -> str | None:
     parts = [int(p) for p in text.split(".")]
-    if max(parts) > 255 or not 0 < parts[0] < 224:
+    if max(parts) > 255 or parts[0] == 0:
         return None
-    number = permute(int.from_bytes(bytes(parts), "big") - 2**24, 223 * 2**24, key, "ip") + 2**24
+    number = permute(int.from_bytes(bytes(parts), "big") - 2**24, 255 * 2**24, key, "ip") + 2**24
     return ".".join(map(str, number.to_bytes(4, "big")))
 
 
