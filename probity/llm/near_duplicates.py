@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from probity.llm.common import fresh_name
 from probity.llm.shingles import mix, shingle_sets
 from probity.operators.graph import connected_components
 from probity.session import scratch_path
@@ -202,6 +203,15 @@ def find(docs: DataFrame) -> DataFrame:
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
-    """One document of each group (the smallest doc_id), with its columns as they were."""
-    kept = find(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*[f"`{c}`" for c in docs.columns]).dropDuplicates(["doc_id"])
+    """One document of each group (the smallest doc_id), with its columns as they were.
+
+    Rows are told apart by doc_id and text, so different texts may share a doc_id. Rows without
+    doc_id take part too, and stand behind the others of their group.
+    """
+    key = fresh_name(docs, "row_key")
+    keyed = docs.withColumn(key, F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").cast("string")))
+    found = find(keyed.select(F.col(key).alias("doc_id"), "text")).select(F.col("doc_id").alias(key), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(key).alias("key")))["key"]
+    kept = (keyed.select("doc_id", key).join(found.dropDuplicates([key]), key)
+            .groupBy("component_id").agg(first.alias(key)).select(key))
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(*[f"`{c}`" for c in docs.columns])
