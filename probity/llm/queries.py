@@ -9,7 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from probity.llm import mixing, near_duplicates, neighbours, pieces, pseudonyms, quality, secrets, token_files, toxicity, urls
+from probity.llm import (exact_duplicates, mixing, near_duplicates, neighbours, pieces, pseudonyms, quality, secrets, token_files,
+                         toxicity, urls)
 from probity.tables import read_table
 
 
@@ -45,6 +46,11 @@ def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.find(read_table(spark, folder, "documents"))
 
 
+def run_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of equal texts of every document, and which one of each group to keep."""
+    return exact_duplicates.find(read_table(spark, folder, "documents"))
+
+
 def run_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with pseudonyms for personal data, under the key in $PSEUDONYM_KEY."""
     return pseudonyms.report(read_table(spark, folder, "documents"), os.environ.get("PSEUDONYM_KEY", "probity"))
