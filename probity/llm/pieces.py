@@ -14,7 +14,7 @@ import re
 from array import array
 from bisect import insort
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from heapq import heappop, heappush, nlargest
 from math import log
 from operator import itemgetter
@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 # Ways to cut a text into parts: line breaks, words with the blanks before them, last blanks. The
 # first way also parts letters from other characters; it is for models whose pieces do not mix them.
 PARTS = (re.compile(r"\n| *[^\W\d_²]+| *(?:(?![^\W\d_²])[^ \n])+| +"), re.compile(r"\n| *[^ \n]+| +"))
-# Words whose segmentations a worker remembers before it starts anew.
-REMEMBERED = 1_000_000
+# Words whose segmentations a worker remembers, about 450 bytes each. Further ones, mostly rare, are
+# searched each time; after FORGET times as many of these the worker starts anew.
+REMEMBERED, FORGET = 600_000, 5
 
 
 def _exact(score: float) -> float:
@@ -113,20 +114,29 @@ class PieceModel:
                 heappush(queue, (new, start, order, behind + score, (ids, path)))
         return found
 
+    def spelled(self, ids: list[int]) -> str:
+        return b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "replace")
+
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded; its first blank was added by encoding."""
-        return b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "replace")[1:]
+        return self.spelled(ids)[1:]
 
 
-class Words(dict[str, tuple[float, bytes, tuple[tuple[float, bytes], ...]]]):
-    """Score and pieces of a word's best segmentation, and cost and pieces of each further one; searched when first asked for."""
+class Words(dict[str, tuple[float, bytes, tuple[tuple[float, bytes], ...], bool]]):
+    """Searched when first asked for: score and pieces of a word's best segmentation, cost and pieces of each
+    further one, and whether decoding gives the word back."""
 
     def __init__(self, model: PieceModel, n: int):
-        self.model, self.n = model, n
+        self.model, self.n, self.not_kept = model, n, 0
 
-    def __missing__(self, word: str) -> tuple[float, bytes, tuple[tuple[float, bytes], ...]]:
+    def __missing__(self, word: str) -> tuple[float, bytes, tuple[tuple[float, bytes], ...], bool]:
         (best, ids), *further = self.model.best(word, self.n)
-        self[word] = known = best, array("i", ids).tobytes(), tuple((s - best, array("i", other).tobytes()) for s, other in further)
+        known = (best, array("i", ids).tobytes(), tuple((s - best, array("i", other).tobytes()) for s, other in further),
+                 self.model.spelled(ids) == word)
+        if len(self) < REMEMBERED:
+            self[word] = known
+        else:
+            self.not_kept += 1
         return known
 
 
@@ -137,11 +147,13 @@ class Encoder:
         self.model, self.n = PieceModel(path), n
         self.words = Words(self.model, n)
 
-    def encode(self, text: str) -> tuple[list[np.ndarray], list[float]]:
-        """Pieces and scores of the n best segmentations, best first; fewer if there are fewer."""
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        best, ids, further = zip(*map(self.words.__getitem__, self.model.parts.findall(" " + text)), strict=True)
+    def encode(self, text: str) -> tuple[list[bytes], list[float], bool]:
+        """Pieces (as 32-bit numbers) and scores of the n best segmentations, best first, fewer if there are
+        fewer; and whether decoding the best one gives the text back."""
+        if self.words.not_kept > FORGET * REMEMBERED:
+            self.words = Words(self.model, self.n)
+        parts = self.model.parts.findall(" " + text)
+        best, ids, further, exact = zip(*map(self.words.__getitem__, parts), strict=True)
         # Only the n - 1 words where another choice costs least can differ among the n best.
         differing = nlargest(self.n - 1, range(len(ids)), key=further.__getitem__) if self.n > 1 else []
         found: list[tuple[float, dict[int, bytes]]] = [(0.0, {})]
@@ -150,26 +162,35 @@ class Encoder:
                                       for score, changed in found for cost, other in ((0.0, b""), *further[place])], key=itemgetter(0))
         total, lists = sum(best), []
         for _, changed in found:
-            parts = list(ids) if changed else ids
+            chosen = list(ids) if changed else ids
             for place, other in changed.items():
-                parts[place] = other
-            lists.append(np.frombuffer(b"".join(parts), np.int32))
-        return lists, [total + score for score, _ in found]
+                chosen[place] = other
+            lists.append(b"".join(chosen))
+        return lists, [total + score for score, _ in found], all(exact) and "".join(parts) == " " + text
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str, n: int) -> Encoder:
+    """One for all tasks of a worker process, so that words are not searched anew in each."""
+    return Encoder(path, n)
+
+
+def _numbers(lists: list[bytes]) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, lists)], dtype=np.int64) // 4
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.frombuffer(b"".join(lists), np.int32)))
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], path: str, n: int) -> Iterator[pa.RecordBatch]:
-    encoder = Encoder(path, n)
+    encoder = _encoder(path, n)
     for whole in batches:
         for start in range(0, whole.num_rows, 200):
             batch = whole.slice(start, 200)
-            texts = [t or "" for t in batch["text"].to_pylist()]
-            done = [encoder.encode(t) for t in texts]
+            lists, scores, restored = zip(*(encoder.encode(t or "") for t in batch["text"].to_pylist()), strict=True)
+            further = pa.array(np.cumsum([0, *(len(x) - 1 for x in lists)], dtype=np.int32))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([lists[0] for lists, _ in done], pa.list_(pa.int32())),
-                 pa.array([lists[1:] for lists, _ in done], pa.list_(pa.list_(pa.int32()))),
-                 pa.array([s for _, s in done], pa.list_(pa.float64())),
-                 pa.array([encoder.model.decode(lists[0].tolist()) == t for (lists, _), t in zip(done, texts, strict=True)])],
-                ["doc_id", "pieces", "further", "scores", "restored"])
+                [batch["doc_id"], _numbers([x[0] for x in lists]),
+                 pa.ListArray.from_arrays(further, _numbers([other for x in lists for other in x[1:]])),
+                 pa.array(scores, pa.list_(pa.float64())), pa.array(restored)], ["doc_id", "pieces", "further", "scores", "restored"])
 
 
 def encode(docs: DataFrame, model: str, n: int = 2) -> DataFrame:

@@ -9,25 +9,28 @@ more than the logarithm of its mean gap, and a small table of counts lets any va
 from __future__ import annotations
 
 import io
+import re
 import struct
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from probity.session import scratch_path
 
 # Bytes of high bits counted together.
 BLOCK = 64
-# Words whose ids a worker remembers before it starts anew.
-REMEMBERED = 2_000_000
+# Words whose ids a worker remembers, about 250 bytes each. Further ones, mostly rare, are learned each
+# time; after FORGET times as many of these the worker starts anew.
+REMEMBERED, FORGET = 700_000, 5
 
 
 class RisingNumbers:
@@ -91,6 +94,7 @@ class WordTokenizer:
     def _forget(self) -> None:
         """Known words lie one after another in ``flat``; ``place`` says which one a word is."""
         self.place: dict[str, int] = {}
+        self.not_kept = 0
         self.flat, self.starts, self.sizes = np.zeros(0, self.width), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _remember(self, words: list[str], ids: list[np.ndarray], sizes: list[np.ndarray]) -> None:
@@ -138,29 +142,48 @@ class WordTokenizer:
         ids, total = self._ids(np.stack((marked_places, marks), axis=1).ravel())
         self._remember(marked, [ids], [np.diff(total[::2])])
 
+    def _keep_first_words(self) -> None:
+        """Drop the words learned last that are too many."""
+        extra = len(self.place) - REMEMBERED
+        if extra > 0:
+            for _ in range(extra):
+                self.place.popitem()
+            self.not_kept += extra
+            self.flat = self.flat[:self.starts[REMEMBERED]]
+            self.starts, self.sizes = self.starts[:REMEMBERED], self.sizes[:REMEMBERED]
+
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end``, and the number of ids of each text."""
         lists = pc.ascii_split_whitespace(texts.fill_null("").cast(pa.large_string()))
         found = lists.flatten().dictionary_encode()
         words = found.dictionary.to_pylist()
-        if len(self.place) > REMEMBERED:
+        if self.not_kept > FORGET * REMEMBERED:
             self._forget()
-        new = [w for w in words if w not in self.place]
-        if new:
+        places = np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
+        unknown = np.flatnonzero(places < 0)
+        if len(unknown):
+            new = [words[k] for k in unknown]
             self._learn(new)
-        places = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
+            places[unknown] = np.fromiter(map(self.place.__getitem__, new), np.int64, len(new))
         bounds = np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy())))
         ids, total = self._ids(places[found.indices.to_numpy()])
+        self._keep_first_words()
         return np.insert(ids, total[bounds[1:]], end), np.diff(total[bounds]) + 1
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """One for all tasks of a worker process, so that words are not learned anew in each."""
+    return WordTokenizer(path)
+
+
 def _files(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder) if ":/" in folder else (fs.LocalFileSystem(), folder)
 
 
 def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end: int) -> Iterator[pa.RecordBatch]:
     """Write one shard under a name of its own, so a repeated task never touches another's files."""
-    encoder, (store, root) = WordTokenizer(tokenizer), _files(folder)
+    encoder, (store, root) = _tokenizer(tokenizer), _files(folder)
     store.create_dir(root)
     name = f"{root}/{uuid.uuid4().hex}"
     ids, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
@@ -216,11 +239,22 @@ def _read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_summary(shards: DataFrame) -> DataFrame:
-    """Per document, from the files: doc_id, start, n_tokens and ids_crc32 (of its ids as 32-bit numbers)."""
-    return shards.select("shard", "start").repartition("shard").mapInArrow(
+    """Per document, from the files: doc_id, start, n_tokens and ids_crc32 (of its ids as 32-bit numbers).
+
+    The list of shards is small but what it names is not: a number of partitions keeps it from being merged.
+    """
+    return shards.select("shard", "start").repartition(max(1, shards.count()), "shard").mapInArrow(
         _read_shards, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
+def _qualified(spark: SparkSession, folder: str) -> str:
+    """The folder with the scheme of the file system that Spark finds it in, which tasks must use as well."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return re.sub("^file:/+", "file:///", store.makeQualified(path).toString())
+
+
 def write_and_read(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
     """Write the ids to the shared folder and return what the files hold per document."""
-    return read_summary(write(docs, scratch_path(docs.sparkSession, "token-files"), tokenizer, end))
+    spark = docs.sparkSession
+    return read_summary(write(docs, _qualified(spark, scratch_path(spark, "token-files")), tokenizer, end))
