@@ -9,6 +9,7 @@ from probity.functions.text import (
     decimal_text,
     is_blank_or_digits,
     normalize_header,
+    plain_name,
     ratio_text,
     regex_rewrite,
     remove_nul,
@@ -21,6 +22,6 @@ from probity.functions.text import (
 __all__ = [
     "as_of_date", "as_of_literal", "date_of", "ends_on_or_after", "in_force", "parse_date_or_null",
     "decode_codes", "pad_tax_id", "split_tax_id", "strip_tax_id", "zero_pad", "blank_to_int",
-    "canonical_label", "decimal_text", "is_blank_or_digits", "normalize_header", "ratio_text",
-    "regex_rewrite", "remove_nul", "scrub_text", "slice_strip", "strip_accents", "strip_blanks",
+    "canonical_label", "decimal_text", "is_blank_or_digits", "normalize_header", "plain_name",
+    "ratio_text", "regex_rewrite", "remove_nul", "scrub_text", "slice_strip", "strip_accents", "strip_blanks",
 ]

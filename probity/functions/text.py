@@ -49,6 +49,15 @@ def strip_accents(value) -> Column:
     return F.translate(_col(value), ACCENTED, PLAIN)
 
 
+def plain_name(value) -> Column:
+    """A name for comparison: no accents, upper case, single blanks and none at the ends."""
+    return F.upper(strip_accents(F.regexp_replace(strip_blanks(value), r"[\s\u00A0\u0085]+", " ")))
+
+
+# The same in SQL, for names of Latin-1 letters.
+PLAIN_NAME_SQL = "upper(trim(regexp_replace(translate({c}, '" + ACCENTED + "', '" + PLAIN + "'), '\\s+', ' ', 'g')))"
+
+
 def strip_accents_text(text: str) -> str:
     """Drop combining marks after NFKD decomposition (for column names, on the driver)."""
     return "".join(c for c in unicodedata.normalize("NFKD", text) if not unicodedata.combining(c))

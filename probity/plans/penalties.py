@@ -96,10 +96,10 @@ def penalty_counts_by_id(penalties: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame
 def supplier_penalty_counts(pessoa: DataFrame, penalties: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per master supplier id: own penalty counts summed over its master rows, zero-filled.
 
-    An id with two master rows counts each penalty twice, as the published mart does.
+    An id with two master rows counts each penalty twice, as the published mart does. Master rows
+    without a tax id give no row.
     """
-    # A master row without a tax id forms its own (null) group with zero counts.
-    master = supplier_master(pessoa).select("id_fornecedor")
+    master = supplier_master(pessoa).select("id_fornecedor").where(F.col("id_fornecedor").isNotNull())
     counts = penalty_counts_by_id(penalties, as_of)
     return _sum_counts(master.join(counts, "id_fornecedor", "left"), "id_fornecedor")
 
@@ -139,6 +139,7 @@ WITH master AS (
 SELECT m.id_fornecedor, CAST(sum(coalesce(c.vigente, 0)) AS INTEGER) AS qtd_vigente,
        CAST(sum(coalesce(c.vencida, 0)) AS INTEGER) AS qtd_vencida
 FROM master m LEFT JOIN c ON m.id_fornecedor = c.id_fornecedor
+WHERE m.id_fornecedor IS NOT NULL
 GROUP BY m.id_fornecedor
 """
 

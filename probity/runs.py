@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from probity import sinks, streaming
 from probity.codes import DEFAULT_AS_OF
-from probity.plans import bidding, contracts, feeds, indicators, integrity, jobs, penalties, registry
+from probity.plans import bidding, contracts, feeds, indicators, integrity, jobs, penalties, registry, screening
 from probity.session import scratch_path
 from probity.tables import Tables
 
@@ -33,8 +33,8 @@ def run_civil_servants(spark: SparkSession, folder: str) -> DataFrame:
     return registry.civil_servants(Tables(spark, folder).vinculo_servico_publico)
 
 
-def run_supplier_partners(spark: SparkSession, folder: str) -> DataFrame:
-    return registry.supplier_partners(Tables(spark, folder).pessoa)
+def run_supplier_partners(spark: SparkSession, folder: str, include_self: bool = True) -> DataFrame:
+    return registry.supplier_partners(Tables(spark, folder).pessoa, include_self)
 
 
 def run_partner_network(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,6 +282,21 @@ def run_ownership_groups(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.ownership_groups(Tables(spark, folder).pessoa)
 
 
+def run_related_bidders(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return screening.related_bidders(t.item_fornecedor, t.pessoa)
+
+
+def run_debarred_partner_screening(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, folder)
+    return screening.debarred_partner_screening(feeds.debarred_parties(t.sancao_ceis), t.pessoa, t.fornecedor, as_of)
+
+
+def run_undeclared_partners(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return screening.undeclared_partners(feeds.registry_partners(t.receita_linha), t.fornecedor, t.pessoa)
+
+
 # ---------------------------------------------------------------- jobs and publication
 
 MART_DATABASE_CONF = "probity.database"
