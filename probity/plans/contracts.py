@@ -7,15 +7,13 @@ history, extension ratio, amendment totals, the amendment fact and source key ch
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probity import codes
 from probity.codes import DEFAULT_AS_OF
 from probity.functions import as_of_literal, decode_codes, ratio_text, remove_nul
-from probity.operators import as_indicator, union_all
+from probity.operators import as_indicator, attach_labels, union_all
 
 _EXT_TYPES = ", ".join(map(str, codes.EXTENSION_AMENDMENT_TYPES))
 
@@ -187,39 +185,102 @@ SELECT DISTINCT * FROM (
 """
 
 
-def amendment_fact(contrato: DataFrame, termo_aditivo: DataFrame,
-                   calendar: tuple[dt.date, dt.date] = (dt.date(1900, 1, 1), dt.date(2100, 12, 31))) -> DataFrame:
-    """Amendment fact: each amendment with its contract's attributes, labels and summed measures.
+# Columns of the amendment fact; amendment keys and numbers are null where the source does not give them.
+AMENDMENT_COLUMNS = (
+    "ch_tmad_termo_adit_edit", "id_tmad_termo_aditivo", "nr_tmad_ident_termo_adit", "id_cntr_contrato",
+    "ch_cntr_ident_contrato_edit", "nr_cntr_ident_contrato", "id_undd_orgao_sup", "ds_undd_orgao_sup",
+    "id_undd_unid_resp_cont", "nome_unid_resp_cont", "esfera", "poder", "tipo_administracao", "ds_lcal_uf",
+    "id_lcal_municipio_unidade", "ds_lcal_municipio", "ds_cntr_obj_cont", "ds_cntr_sit_atual_contrato",
+    "id_frnd_fornecedor_compra_contrato", "no_frnd_fornecedor_contrato", "ds_cmpr_modalidade_compra", "tipo_contrato",
+    "ds_tmad_obj_termo_adit", "ds_tmad_tp_termo_aditivo", "ds_tmad_tp_valor_termo", "dt_tmad_publ_termo",
+    "dt_tmad_ini_vigencia", "dt_tmad_fim_vigencia", "qtd_termos_aditivos", "valor_acrescimo", "valor_supressao")
+
+
+def described_amendments(termo_aditivo: DataFrame, contrato: DataFrame, management: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every amendment with the attributes of its contract, unit, agency, place and days, and its summed measures.
 
-    Amendments join their contract (inner), and the publication, start and end dates must fall in
-    the calendar dimension -- a contiguous range of days, so membership is a range test rather
-    than a join to a materialised calendar. Rows are grouped by every descriptive column and the
-    amendment count, increase and reduction are summed.
+    ``falta`` names the first thing that an amendment lacks: its contract, the contract's management
+    data, or a member of a dimension (publication, start and end must be days that the warehouse
+    knows); it is null for the rows of the amendment fact.
     """
-    lo, hi = (F.lit(calendar[0]), F.lit(calendar[1]))
-    in_cal = [F.to_date(c).between(lo, hi) for c in ("dt_tmad_publ_termo", "dt_tmad_ini_vigencia",
-                                                      "dt_tmad_fim_vigencia")]
-    t = termo_aditivo.where(in_cal[0] & in_cal[1] & in_cal[2])
-    c = contrato.select("id_cntr_contrato", "ch_cntr_ident_contrato_edit", "id_undd_unid_participante",
-                        "no_undd_unidade", "ds_cntr_obj_cont", "id_frnd_fornecedor", "no_frnd_fornecedor",
-                        "id_cmpr_modalidade_compra", "id_cntr_tipo_contrato")
-    joined = t.join(c, "id_cntr_contrato")
-    dims = [
-        "id_tmad_termo_aditivo", "id_cntr_contrato", "ch_cntr_ident_contrato_edit", "id_undd_unid_participante",
-        F.col("no_undd_unidade").alias("nome_unidade"),
-        remove_nul("ds_cntr_obj_cont").alias("ds_cntr_obj_cont"),
-        F.col("id_frnd_fornecedor").alias("id_fornecedor"), F.col("no_frnd_fornecedor").alias("no_fornecedor"),
-        "id_cmpr_modalidade_compra",
-        decode_codes("id_cntr_tipo_contrato", codes.CONTRACT_TYPE, codes.NOT_INFORMED_TITLE).alias("tipo_contrato"),
-        "ds_tmad_obj_termo_adit",
-        "id_tmad_tp_termo_aditivo",
-        F.when(F.col("id_tmad_tp_termo_aditivo").isin(*codes.EXTENSION_AMENDMENT_TYPES), F.lit("Prorrogação"))
-        .otherwise(F.lit("Outros")).alias("natureza_termo"),
-        "id_tmad_tp_valor_termo", "dt_tmad_publ_termo", "dt_tmad_ini_vigencia", "dt_tmad_fim_vigencia",
-    ]
-    return joined.groupBy(*dims).agg(
+    def given(frame: DataFrame, name: str) -> Column:
+        return (F.col(name) if name in frame.columns else F.lit(None)).cast("string").alias(name)
+
+    attributes = ["id_cntr_contrato", "id_tmad_tp_termo_aditivo", "id_tmad_tp_valor_termo", "dt_tmad_publ_termo",
+                  "dt_tmad_ini_vigencia", "dt_tmad_fim_vigencia", "ds_tmad_obj_termo_adit",
+                  given(termo_aditivo, "ch_tmad_termo_adit_edit"), given(termo_aditivo, "nr_tmad_ident_termo_adit")]
+    amendments = termo_aditivo.groupBy("id_tmad_termo_aditivo").agg(
         F.sum("qt_tmad_termos_aditivos").cast("bigint").alias("qtd_termos_aditivos"),
-        F.sum("vl_tmad_acrescimo").alias("valor_acrescimo"), F.sum("vl_tmad_supressao").alias("valor_supressao"))
+        F.sum("vl_tmad_acrescimo").alias("valor_acrescimo"), F.sum("vl_tmad_supressao").alias("valor_supressao"),
+        F.max(F.struct(*attributes)).alias("t")).select("*", "t.*").drop("t")
+    managed = management.select("id_cntr_contrato", "id_undd_unid_resp_cont", "id_undd_esfera", "id_undd_poder", "id_undd_tp_adm",
+                                "id_lcal_municipio", "id_cntr_sit_atual_contrato", F.lit(True).alias("gerido"))
+    known = contrato.select("id_cntr_contrato", "ch_cntr_ident_contrato_edit", given(contrato, "nr_cntr_ident_contrato"),
+                            "ds_cntr_obj_cont", "id_frnd_fornecedor", "no_frnd_fornecedor", "id_cmpr_modalidade_compra",
+                            "id_cntr_tipo_contrato", F.lit(True).alias("conhecido"))
+    day = lambda c: F.date_format(c, "yyyyMMdd").cast("bigint")
+    roles = {
+        "unidade": (F.col("id_undd_unid_resp_cont"), "id_undd_unidade"),
+        "orgao": (F.col("unidade.above"), "id_undd_orgao_sup"),
+        "administracao": (F.col("id_undd_tp_adm"), "id_undd_tp_adm"),
+        "municipio": (F.col("id_lcal_municipio"), "id_lcal_municipio"),
+        "uf": (F.col("municipio.above"), "id_lcal_uf"),
+        "situacao": (F.col("id_cntr_sit_atual_contrato"), "id_cntr_sit_atual_contrato"),
+        "modalidade": (F.col("id_cmpr_modalidade_compra"), "id_cmpr_modalidade_compra"),
+        "tipo_termo": (F.col("id_tmad_tp_termo_aditivo"), "id_tmad_tp_termo_aditivo"),
+        "tipo_valor": (F.col("id_tmad_tp_valor_termo"), "id_tmad_tp_valor_termo"),
+        "publicacao": (day("dt_tmad_publ_termo"), "id_dt_data"),
+        "inicio": (day("dt_tmad_ini_vigencia"), "id_dt_data"),
+        "fim": (day("dt_tmad_fim_vigencia"), "id_dt_data"),
+    }
+    joined = attach_labels(amendments.join(known, "id_cntr_contrato", "left").join(managed, "id_cntr_contrato", "left"), labels, roles)
+    lacking = F.coalesce(F.when(F.col("conhecido").isNull(), F.lit("contrato")), F.when(F.col("gerido").isNull(), F.lit("contrato_gestao")),
+                         *[F.when(F.col(role).isNull(), F.lit(role)) for role in roles])
+    named = {"ds_undd_orgao_sup": "orgao", "nome_unid_resp_cont": "unidade", "tipo_administracao": "administracao", "ds_lcal_uf": "uf",
+             "ds_lcal_municipio": "municipio", "ds_cntr_sit_atual_contrato": "situacao", "ds_cmpr_modalidade_compra": "modalidade",
+             "ds_tmad_tp_termo_aditivo": "tipo_termo", "ds_tmad_tp_valor_termo": "tipo_valor"}
+    return joined.withColumns({
+        "falta": lacking, **{column: F.col(f"{role}.name") for column, role in named.items()},
+        "id_undd_orgao_sup": F.col("unidade.above"), "id_lcal_municipio_unidade": F.col("id_lcal_municipio"),
+        "id_frnd_fornecedor_compra_contrato": F.col("id_frnd_fornecedor"), "no_frnd_fornecedor_contrato": F.col("no_frnd_fornecedor"),
+        "ds_cntr_obj_cont": remove_nul("ds_cntr_obj_cont"),
+        "esfera": decode_codes("id_undd_esfera", codes.GOVERNMENT_SPHERE, codes.NOT_INFORMED_TITLE),
+        "poder": decode_codes("id_undd_poder", codes.GOVERNMENT_BRANCH, codes.NOT_INFORMED_TITLE),
+        "tipo_contrato": decode_codes("id_cntr_tipo_contrato", codes.CONTRACT_TYPE, codes.NOT_INFORMED_TITLE),
+    }).select(*AMENDMENT_COLUMNS, "falta")
+
+
+def _dimension_sql(alias: str, domain: str, code: str) -> str:
+    return f"JOIN rotulo {alias} ON {alias}.no_dominio = '{domain}' AND {alias}.cd_rotulo = {code}\n"
+
+
+def _case_sql(code: str, names: dict[int, str]) -> str:
+    return f"CASE {code} " + " ".join(f"WHEN {k} THEN '{v}'" for k, v in names.items()) + " ELSE 'Não Informado' END"
+
+
+AMENDMENT_FACT_SQL = f"""
+SELECT CAST(NULL AS VARCHAR) AS ch_tmad_termo_adit_edit, t.id_tmad_termo_aditivo, CAST(NULL AS VARCHAR) AS nr_tmad_ident_termo_adit,
+       t.id_cntr_contrato, c.ch_cntr_ident_contrato_edit, CAST(NULL AS VARCHAR) AS nr_cntr_ident_contrato,
+       u.cd_superior AS id_undd_orgao_sup, o.ds_rotulo AS ds_undd_orgao_sup, g.id_undd_unid_resp_cont, u.ds_rotulo AS nome_unid_resp_cont,
+       {_case_sql('g.id_undd_esfera', codes.GOVERNMENT_SPHERE)} AS esfera, {_case_sql('g.id_undd_poder', codes.GOVERNMENT_BRANCH)} AS poder,
+       a.ds_rotulo AS tipo_administracao, uf.ds_rotulo AS ds_lcal_uf, g.id_lcal_municipio AS id_lcal_municipio_unidade,
+       m.ds_rotulo AS ds_lcal_municipio, replace(c.ds_cntr_obj_cont, chr(0), '') AS ds_cntr_obj_cont,
+       s.ds_rotulo AS ds_cntr_sit_atual_contrato, c.id_frnd_fornecedor AS id_frnd_fornecedor_compra_contrato,
+       c.no_frnd_fornecedor AS no_frnd_fornecedor_contrato, mo.ds_rotulo AS ds_cmpr_modalidade_compra,
+       {_case_sql('c.id_cntr_tipo_contrato', codes.CONTRACT_TYPE)} AS tipo_contrato, t.ds_tmad_obj_termo_adit,
+       tt.ds_rotulo AS ds_tmad_tp_termo_aditivo, tv.ds_rotulo AS ds_tmad_tp_valor_termo,
+       t.dt_tmad_publ_termo, t.dt_tmad_ini_vigencia, t.dt_tmad_fim_vigencia,
+       CAST(t.qt_tmad_termos_aditivos AS BIGINT) AS qtd_termos_aditivos, t.vl_tmad_acrescimo AS valor_acrescimo,
+       t.vl_tmad_supressao AS valor_supressao
+FROM termo_aditivo t JOIN contrato c ON c.id_cntr_contrato = t.id_cntr_contrato
+JOIN contrato_gestao g ON g.id_cntr_contrato = t.id_cntr_contrato
+""" + "".join(_dimension_sql(*role) for role in [
+    ("u", "id_undd_unidade", "g.id_undd_unid_resp_cont"), ("o", "id_undd_orgao_sup", "u.cd_superior"),
+    ("a", "id_undd_tp_adm", "g.id_undd_tp_adm"), ("m", "id_lcal_municipio", "g.id_lcal_municipio"), ("uf", "id_lcal_uf", "m.cd_superior"),
+    ("s", "id_cntr_sit_atual_contrato", "g.id_cntr_sit_atual_contrato"), ("mo", "id_cmpr_modalidade_compra", "c.id_cmpr_modalidade_compra"),
+    ("tt", "id_tmad_tp_termo_aditivo", "t.id_tmad_tp_termo_aditivo"), ("tv", "id_tmad_tp_valor_termo", "t.id_tmad_tp_valor_termo"),
+    *[(d, "id_dt_data", f"CAST(strftime(t.{c}, '%Y%m%d') AS BIGINT)")
+      for d, c in (("d1", "dt_tmad_publ_termo"), ("d2", "dt_tmad_ini_vigencia"), ("d3", "dt_tmad_fim_vigencia"))]])
 
 
 def contract_items(items: DataFrame, item_keys: DataFrame, purchase_items: DataFrame, classifications: DataFrame,

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probity.codes import DEFAULT_AS_OF
+from probity.operators import new_keys_only
 from probity.plans import bidding, contracts, feeds, indicators, integrity, penalties, registry
-from probity.sinks import init_load_log, key_check, publish_with_backup, update_load_log
+from probity.sinks import append_table, init_load_log, key_check, publish_with_backup, update_load_log, write_delimited
 from probity.tables import Tables
 
 # Load-log sources, one per job.
@@ -26,10 +27,14 @@ MONTHLY_SOURCE = "contratos_mensal"
 PERSON_SOURCE = "pessoa_mensal"
 DEBARMENT_SOURCE = "lista_impedidos"
 COMPANY_REGISTRY_SOURCE = "cadastro_empresas"
-SOURCES = [DAILY_SOURCE, MONTHLY_SOURCE, PERSON_SOURCE, DEBARMENT_SOURCE, COMPANY_REGISTRY_SOURCE]
+AMENDMENT_SOURCE = "termos_aditivos"
+SOURCES = [DAILY_SOURCE, MONTHLY_SOURCE, PERSON_SOURCE, DEBARMENT_SOURCE, COMPANY_REGISTRY_SOURCE, AMENDMENT_SOURCE]
 
 INDICATOR_TABLE = "fornecedor_indicadores"
 HISTORY_TABLE = "fornecedor_historico"
+VIOLATION_TABLE = "cadastro_violacoes"
+CHANGE_TABLE = "fornecedor_indicador_mudanca"
+AMENDMENT_TABLE, LOST_AMENDMENT_TABLE = "termo_aditivo_fato", "termo_aditivo_perdido"
 
 
 def _now() -> dt.datetime:
@@ -46,7 +51,8 @@ def daily_registry_risk_mart(spark: SparkSession, t: Tables, database: str, as_o
     """Rebuild the registry marts and the compliance indicator table; publish all together.
 
     Partners come from this run (never from the previous publication). Publication is refused,
-    with nothing live changed, when a key check fails.
+    with nothing live changed, when a key check fails. Flaws that the sources are known to have do
+    not stop it; they are published beside the marts, all of them.
     """
     pessoa, fornecedor = t.pessoa, t.fornecedor
     pens = penalties.supplier_penalties(t.ocorrencia, fornecedor).persist(StorageLevel.MEMORY_AND_DISK)
@@ -64,13 +70,16 @@ def daily_registry_risk_mart(spark: SparkSession, t: Tables, database: str, as_o
                                                           t.ocorrencia, t.comprovante, pens, as_of, partners),
     }
     check = key_check(
-        keys={"fornecedor_complemento": ["id_fornecedor"], "fornecedor_penalidade_forn": ["id_fornecedor"],
+        keys={"fornecedor": ["id_pessoa"], "fornecedor_complemento": ["id_fornecedor"], "fornecedor_penalidade_forn": ["id_fornecedor"],
               "fornecedor_penalidade_socio": ["id_fornecedor"]},
-        not_null={"fornecedor": ["id_pessoa"], INDICATOR_TABLE: ["ordem"]},
-        parents={"fornecedor_penalidade_forn": (["id_fornecedor"], "fornecedor", ["id_fornecedor"])},
-        # Master rows without a tax id keep one null-keyed row of zero counts.
-        nullable_keys=("fornecedor_penalidade_forn",))
-    publish_with_backup(spark, database, marts, checks=[check],
+        not_null={INDICATOR_TABLE: ["ordem"]},
+        parents={"fornecedor_penalidade_forn": (["id_fornecedor"], "fornecedor", ["id_fornecedor"])})
+
+    def violations(spark: SparkSession, staged: dict[str, str]) -> DataFrame:
+        return registry.registry_key_violations(*[spark.table(staged[name]) for name in (
+            "fornecedor", "servidor", "fornecedor_socio", "fornecedor_complemento", INDICATOR_TABLE)])
+
+    publish_with_backup(spark, database, marts, checks=[check], reports={VIOLATION_TABLE: violations},
                         clustered_by={INDICATOR_TABLE: ["id_fornecedor", "ordem"],
                                       "fornecedor_penalidade": ["id_fornecedor"]})
     pens.unpersist()
@@ -116,6 +125,46 @@ def monthly_contract_mart(spark: SparkSession, t: Tables, database: str, as_of=D
                                  live["fornecedor_comportamento"])
 
 
+def compliance_at(t: Tables, as_of) -> DataFrame:
+    """The compliance indicators at a date, from the sources."""
+    pens = penalties.supplier_penalties(t.ocorrencia, t.fornecedor)
+    return indicators.compliance_indicators(t.pessoa, t.fornecedor, t.vinculo_servico_publico, t.ocorrencia, t.comprovante, pens, as_of)
+
+
+def compliance_change_load(spark: SparkSession, t: Tables, database: str, work: str, export: str, before, after) -> DataFrame:
+    """Find the indicators that changed between two dates, add them to the history and export them.
+
+    The history takes each (date, supplier, indicator) once, so a rerun adds nothing. The changes
+    are written to ``work`` first, a new folder, and read from there by both outputs. ``export``
+    gets tab-separated UTF-8 text with a header.
+    """
+    changes = indicators.compliance_changes(compliance_at(t, before), compliance_at(t, after), after)
+    changes.write.parquet(work)
+    changes = spark.read.schema(changes.schema).parquet(work)
+    history, new = f"{database}.{CHANGE_TABLE}", changes
+    if spark.catalog.tableExists(history):
+        new = new_keys_only(changes, spark.table(history), ["data", "id_fornecedor", "ordem"])
+    append_table(new, history)
+    write_delimited(changes, export)
+    return changes
+
+
+def amendment_fact_load(spark: SparkSession, t: Tables, database: str, work: str, run_at: dt.datetime | None = None) -> DataFrame:
+    """Publish the amendment fact together with the number of amendments lost for each reason.
+
+    The joined amendments are written to ``work``, a new folder, and read from there by both tables.
+    """
+    described = contracts.described_amendments(t.termo_aditivo, t.contrato, t.contrato_gestao, t.rotulo)
+    described.write.parquet(work)
+    described = spark.read.schema(described.schema).parquet(work)
+    publish_with_backup(spark, database, {
+        AMENDMENT_TABLE: described.where("falta IS NULL").drop("falta"),
+        LOST_AMENDMENT_TABLE: described.where("falta IS NOT NULL").groupBy("falta").agg(F.count(F.lit(1)).alias("termos")),
+    }, checks=[key_check(keys={AMENDMENT_TABLE: ["id_tmad_termo_aditivo"]})])
+    _stamp(spark, database, AMENDMENT_SOURCE, run_at)
+    return spark.table(f"{database}.{AMENDMENT_TABLE}")
+
+
 def person_snapshot_load(spark: SparkSession, t: Tables, database: str, run_at: dt.datetime | None = None) -> DataFrame:
     """Publish the distinct person snapshot with one backup generation."""
     publish_with_backup(spark, database, {"pessoa": registry.person_snapshot(t.pessoa)},
@@ -175,3 +224,4 @@ def _monthly_sql() -> str:
 MONTHLY_CONTRACT_MART_SQL = _monthly_sql()
 # What the daily job returns: the compliance indicator table.
 DAILY_REGISTRY_RISK_MART_SQL = indicators.COMPLIANCE_INDICATORS_SQL
+REGISTRY_KEY_VIOLATIONS_SQL = registry.registry_key_violations_sql(indicators.COMPLIANCE_INDICATORS_SQL)

@@ -267,3 +267,47 @@ LATEST_CERTIFICATE_PER_ISSUER_SQL = """
 SELECT id_fornecedor, id_emissor_comprovante, max(dt_validade) AS dt_validade_max, count(*) AS n
 FROM comprovante GROUP BY id_fornecedor, id_emissor_comprovante
 """
+
+
+def registry_key_violations(master: DataFrame, servants: DataFrame, partners: DataFrame, fornecedor: DataFrame,
+                            compliance: DataFrame) -> DataFrame:
+    """Every violated key of the registry marts of one run: tabela, regra and the key as text.
+
+    Master rows without a supplier id, civil servants with several postings, partner pairs whose
+    owner is not registered, and compliance indicators that a supplier has twice or that have no
+    supplier. All are known to occur, so the daily job lists them without stopping for them.
+    """
+    def rows(frame: DataFrame, table: str, rule: str, key) -> DataFrame:
+        return frame.select(F.lit(table).alias("tabela"), F.lit(rule).alias("regra"), key.cast("string").alias("chave"))
+
+    def repeated(frame: DataFrame, *key: str) -> DataFrame:
+        return frame.dropna(subset=list(key)).groupBy(*key).count().where("count > 1")
+
+    owner = F.col("id_fornecedor_proprietario")
+    orphans = (partners.select(owner.alias("id_fornecedor")).where("id_fornecedor IS NOT NULL").distinct()
+               .join(fornecedor.select("id_fornecedor"), "id_fornecedor", "left_anti"))
+    no_id = F.col("id_fornecedor").isNull()
+    return union_distinct([
+        rows(master.where(no_id), "supplier_master", "null_id", F.col("id_pessoa")),
+        rows(repeated(servants, "id_servidor"), "civil_servants", "duplicate", F.col("id_servidor")),
+        rows(orphans, "supplier_partners", "missing_supplier", F.col("id_fornecedor")),
+        rows(repeated(compliance, "id_fornecedor", "ordem"), "daily_registry_risk_mart", "duplicate",
+             F.concat_ws("/", "id_fornecedor", "ordem")),
+        rows(compliance.where(no_id), "daily_registry_risk_mart", "null_id", F.col("ordem"))])
+
+
+def registry_key_violations_sql(compliance_sql: str) -> str:
+    """The same over the source tables, given SQL of the compliance indicators."""
+    return f"""
+WITH i AS ({compliance_sql})
+SELECT DISTINCT * FROM (
+  SELECT 'supplier_master' AS tabela, 'null_id' AS regra, CAST(id_pessoa AS VARCHAR) AS chave
+  FROM ({SUPPLIER_MASTER_SQL}) m WHERE id_fornecedor IS NULL
+  UNION ALL SELECT 'civil_servants', 'duplicate', id_servidor FROM ({CIVIL_SERVANTS_SQL}) s
+  WHERE id_servidor IS NOT NULL GROUP BY id_servidor HAVING count(*) > 1
+  UNION ALL SELECT 'supplier_partners', 'missing_supplier', CAST(id_fornecedor_proprietario AS VARCHAR)
+  FROM ({SUPPLIER_PARTNERS_SQL}) p WHERE id_fornecedor_proprietario NOT IN (SELECT id_fornecedor FROM fornecedor)
+  UNION ALL SELECT 'daily_registry_risk_mart', 'duplicate', id_fornecedor || '/' || ordem FROM i
+  WHERE id_fornecedor IS NOT NULL GROUP BY id_fornecedor, ordem HAVING count(*) > 1
+  UNION ALL SELECT 'daily_registry_risk_mart', 'null_id', CAST(ordem AS VARCHAR) FROM i WHERE id_fornecedor IS NULL) v
+"""

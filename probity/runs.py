@@ -173,11 +173,6 @@ def run_price_agreement_counts(spark: SparkSession, folder: str) -> DataFrame:
     return bidding.price_agreement_counts(suppliers, items.drop("identificacao").distinct())
 
 
-def run_amendment_fact_load(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return contracts.amendment_fact(t.contrato, t.termo_aditivo)
-
-
 # ---------------------------------------------------------------- bidding
 
 
@@ -321,6 +316,24 @@ def run_monthly_contract_mart(spark: SparkSession, folder: str, as_of=DEFAULT_AS
     return jobs.monthly_contract_mart(spark, Tables(spark, folder), mart_database(spark), as_of)
 
 
+def run_registry_key_violations(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, folder)
+    return registry.registry_key_violations(
+        registry.supplier_master(t.pessoa), registry.civil_servants(t.vinculo_servico_publico), registry.supplier_partners(t.pessoa),
+        t.fornecedor, jobs.compliance_at(t, as_of))
+
+
+def run_compliance_change_load(spark: SparkSession, folder: str, antes="2024-05-15 00:00:00", depois=DEFAULT_AS_OF) -> DataFrame:
+    """Changes of the compliance indicators from ``antes`` to ``depois``, also added to the history and exported."""
+    root = scratch_path(spark, "compliance-changes")
+    return jobs.compliance_change_load(spark, Tables(spark, folder), mart_database(spark), f"{root}/changes", f"{root}/export",
+                                       antes, depois)
+
+
+def run_amendment_fact_load(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.amendment_fact_load(spark, Tables(spark, folder), mart_database(spark), scratch_path(spark, "amendments"))
+
+
 def run_person_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.person_snapshot_load(spark, Tables(spark, folder), mart_database(spark))
 

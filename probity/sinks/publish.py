@@ -5,12 +5,15 @@ the checks against the staged copies, and only when all pass drops each ``<name>
 renames ``<name>`` to ``<name>__backup`` and ``<name>__stage`` to ``<name>``. A failed check drops
 the staged tables made by this run and leaves every live and backup table as it was. The
 renames are catalog operations, one per table, so readers can briefly see a mix of generations
-between the first and the last rename (the swap itself is not atomic across tables).
+between the first and the last rename (the swap itself is not atomic across tables). A journal
+table names the tables while they are renamed; if the run stops there, the next publication of
+the same tables first completes the swap.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -21,6 +24,8 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 
 STAGE_SUFFIX = "__stage"
 BACKUP_SUFFIX = "__backup"
+JOURNAL_PREFIX = "publicacao_pendente_"
+VIOLATIONS = "publicacao_violacoes"
 LOAD_LOG = "carga_atualizada"
 
 LOAD_LOG_SCHEMA = StructType([
@@ -48,19 +53,51 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 
 
 Check = Callable[[SparkSession, dict[str, str]], list[str]]
+Report = Callable[[SparkSession, dict[str, str]], DataFrame]
+
+
+def _journal(database: str, names: list[str]) -> str:
+    return f"{database}.{JOURNAL_PREFIX}{zlib.crc32(' '.join(sorted(names)).encode())}"
+
+
+def _swap(spark: SparkSession, database: str, names: list[str]) -> None:
+    """Live becomes backup and staging becomes live, for each table that is still staged.
+
+    Each step looks at what is there, so a swap that stopped anywhere can be run again.
+    """
+    for name in names:
+        live, staged, backup = (f"{database}.{name}{suffix}" for suffix in ("", STAGE_SUFFIX, BACKUP_SUFFIX))
+        if not _exists(spark, staged):
+            continue
+        if _exists(spark, live):
+            spark.sql(f"DROP TABLE IF EXISTS {_q(backup)}")
+            spark.sql(f"ALTER TABLE {_q(live)} RENAME TO {_q(backup)}")
+        spark.sql(f"ALTER TABLE {_q(staged)} RENAME TO {_q(live)}")
+
+
+def finish_publication(spark: SparkSession, database: str, names: list[str]) -> bool:
+    """Complete a publication of these tables that stopped while it renamed them; says whether there was one."""
+    journal = _journal(database, names)
+    if not _exists(spark, journal):
+        return False
+    _swap(spark, database, [r.tabela for r in spark.table(journal).collect()])
+    spark.sql(f"DROP TABLE {_q(journal)}")
+    return True
 
 
 def publish_with_backup(spark: SparkSession, database: str, tables: dict[str, DataFrame],
                         checks: list[Check] | None = None, clustered_by: dict[str, list[str]] | None = None,
-                        parallel: int = 4) -> None:
+                        parallel: int = 4, reports: dict[str, Report] | None = None) -> None:
     """Publish ``tables`` together into ``database``.
 
     ``checks`` receive the session and ``{name: staged table name}`` and return a list of
     problems; any problem aborts the publication. ``clustered_by`` names, per table, the lookup
     keys the staged files are range-partitioned and sorted by (see :func:`write_clustered`).
     Up to ``parallel`` staged tables are written at once (Spark runs jobs submitted from several
-    driver threads concurrently, so small tables do not leave the cluster idle).
+    driver threads concurrently, so small tables do not leave the cluster idle). ``reports`` are
+    further tables, each made from the staged ones; checks can read them too.
     """
+    finish_publication(spark, database, [*tables, *(reports or {})])
     from probity.sinks.tables import write_clustered
 
     def stage(item: tuple[str, DataFrame]) -> tuple[str, str]:
@@ -87,23 +124,20 @@ def publish_with_backup(spark: SparkSession, database: str, tables: dict[str, Da
                     errors.append(err)
             if errors:
                 raise errors[0]
+        made = dict(staged)
+        for name, report in (reports or {}).items():
+            staged[name] = stage((name, report(spark, made)))[1]
         problems = []
         for check in checks or []:
             problems.extend(check(spark, dict(staged)))
         if problems:
             raise PublishError("; ".join(problems))
     except Exception:
-        for name in tables:
+        for name in [*tables, *(reports or {})]:
             spark.sql(f"DROP TABLE IF EXISTS {_q(f'{database}.{name}{STAGE_SUFFIX}')}")
         raise
-    for name in tables:
-        target = staged[name]
-        live = f"{database}.{name}"
-        backup = f"{database}.{name}{BACKUP_SUFFIX}"
-        spark.sql(f"DROP TABLE IF EXISTS {_q(backup)}")
-        if _exists(spark, live):
-            spark.sql(f"ALTER TABLE {_q(live)} RENAME TO {_q(backup)}")
-        spark.sql(f"ALTER TABLE {_q(target)} RENAME TO {_q(live)}")
+    spark.createDataFrame([(name,) for name in staged], "tabela string").coalesce(1).write.saveAsTable(_journal(database, list(staged)))
+    finish_publication(spark, database, list(staged))
 
 
 def key_check(keys: dict[str, list[str]], not_null: dict[str, list[str]] | None = None,
@@ -113,7 +147,8 @@ def key_check(keys: dict[str, list[str]], not_null: dict[str, list[str]] | None
 
     ``parents`` maps a table to ``(columns, parent table, parent columns)``; the parent is looked
     up among the staged tables first, then as a catalog table. Tables named in ``nullable_keys``
-    need unique keys only.
+    need unique keys only. If any constraint is violated, every violating key is written to the
+    table ``publicacao_violacoes`` beside the staged ones, and the problems count them.
     """
     from probity.sinks.quality import key_violations
 
@@ -133,9 +168,13 @@ def key_check(keys: dict[str, list[str]], not_null: dict[str, list[str]] | None
             found.append(bad.select(F.lit(name).alias("tabela"), "regra", "chave"))
         if not found:
             return []
-        # One job checks every staged table; only a handful of examples come back to the driver.
-        sample = reduce(lambda a, b: a.unionByName(b), found).limit(5).collect()
-        return [f"{r.tabela}: {r.regra} {r.chave}" for r in sample]
+        every = reduce(lambda a, b: a.unionByName(b), found)
+        # One job checks every staged table; a row for each violated constraint comes back.
+        counts = every.groupBy("tabela", "regra").agg(F.count(F.lit(1)).alias("n"), F.min("chave").alias("chave")).collect()
+        if counts:
+            database = next(iter(staged.values())).split(".")[0]
+            every.write.mode("overwrite").saveAsTable(f"{database}.{VIOLATIONS}")
+        return [f"{r.tabela}: {r.regra}, {r.n} keys such as {r.chave}" for r in sorted(counts)]
 
     return run
 

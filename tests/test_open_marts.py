@@ -1,5 +1,5 @@
 """Marts whose output is defined by purpose: partner network, scorecard, contract items, price
-agreements and the amendment fact, on small made-up rows."""
+agreements, on small made-up rows."""
 
 import datetime as dt
 from decimal import Decimal
@@ -109,10 +109,3 @@ def test_price_agreement_counts(spark):
     got = {(r.id_fornecedor, r.ordem): r.valor for r in bidding.price_agreement_counts(suppliers, items, AS_OF).collect()}
     # Tender codes are counted, not de-duplicated; a null code does not count; no zero rows.
     assert got == {("9", 7): "2", ("8", 8): "1"}
-
-
-def test_amendment_fact_drops_rows_outside_calendar(spark, sf001):
-    fact = runs.run_amendment_fact_load(spark, sf001)
-    assert fact.count() > 0
-    nulls = fact.where("dt_tmad_publ_termo IS NULL OR dt_tmad_ini_vigencia IS NULL OR dt_tmad_fim_vigencia IS NULL")
-    assert nulls.count() == 0

@@ -6,8 +6,9 @@ import uuid
 
 import pytest
 
-from probity import sinks
+from probity import runs, sinks
 from probity.plans import jobs
+from probity.sinks import publish
 from probity.tables import Tables
 
 
@@ -117,3 +118,72 @@ def test_bucketed_tables_join_without_a_shuffle(spark, database):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("stop", ["DROP TABLE IF EXISTS", "RENAME TO `{db}`.`a__backup`", "RENAME TO `{db}`.`a`", "RENAME TO `{db}`.`b`"])
+def test_stopped_publication_is_completed(spark, database, monkeypatch, stop):
+    """The run stops at one of the statements that swap the tables; the next run finds nothing missing."""
+    old, new, newest = (spark.createDataFrame([(k,)], "k int") for k in (1, 2, 3))
+    sinks.publish_with_backup(spark, database, {"a": old, "b": old})
+    real = publish._swap
+
+    class Stopping:
+        catalog = spark.catalog
+
+        @staticmethod
+        def sql(text):
+            if stop.format(db=database) in text:
+                raise KeyboardInterrupt
+            return spark.sql(text)
+
+    monkeypatch.setattr(publish, "_swap", lambda _, *rest: real(Stopping, *rest))
+    with pytest.raises(KeyboardInterrupt):
+        sinks.publish_with_backup(spark, database, {"a": new, "b": new})
+    monkeypatch.undo()
+    assert publish.finish_publication(spark, database, ["b", "a"])
+    for name in ("a", "b"):
+        assert [spark.table(f"{database}.{name}{end}").first().k for end in ("", "__backup")] == [2, 1]
+        assert not spark.catalog.tableExists(f"{database}.{name}__stage")
+    assert not publish.finish_publication(spark, database, ["a", "b"])
+    sinks.publish_with_backup(spark, database, {"a": newest, "b": newest})
+    assert spark.table(f"{database}.a__backup").first().k == 2
+
+
+def test_refused_publication_lists_every_violation(spark, database):
+    twice = spark.range(40).selectExpr("id % 20 AS k")
+    with pytest.raises(sinks.PublishError, match="a: duplicate, 20 keys"):
+        sinks.publish_with_backup(spark, database, {"a": twice}, checks=[sinks.key_check(keys={"a": ["k"]})])
+    assert spark.table(f"{database}.{publish.VIOLATIONS}").count() == 20
+
+
+def test_daily_job_lists_known_flaws(spark, odd, database):
+    jobs.daily_registry_risk_mart(spark, Tables(spark, odd), database)
+    listed = {tuple(r) for r in spark.table(f"{database}.{jobs.VIOLATION_TABLE}").collect()}
+    assert listed == {tuple(r) for r in runs.run_registry_key_violations(spark, odd).collect()} and listed
+
+
+def test_changes_enter_the_history_once(spark, sf0001, database):
+    t, root = Tables(spark, sf0001), tempfile.mkdtemp(prefix="probity-changes-")
+    def load(run, before="2022-06-15", after="2024-06-15"):
+        return jobs.compliance_change_load(spark, t, database, f"{root}/{run}", f"{root}/text{run}", before, after)
+    first = load(1)
+    history = spark.table(f"{database}.{jobs.CHANGE_TABLE}")
+    assert history.count() == first.count() > 0
+    assert load(2).count() == first.count() and spark.table(history_name := f"{database}.{jobs.CHANGE_TABLE}").count() == first.count()
+    text = spark.read.csv(f"{root}/text1", sep="\t", header=True)
+    assert text.columns == first.columns and text.count() == first.count()
+    assert load(3, "2024-06-15", "2024-06-15").count() == 0
+    back = load(4, "2024-06-15", "2022-06-15")
+    sides = ["id_fornecedor", "ordem", "valor_antes", "icone_antes", "valor_depois", "icone_depois"]
+    swapped = [*sides[:2], *sides[4:], *sides[2:4]]
+    assert sorted(map(str, back.select(sides).collect())) == sorted(map(str, first.select(
+        [first[a].alias(b) for a, b in zip(swapped, sides, strict=True)]).collect()))
+    assert spark.table(history_name).count() == 2 * first.count()
+
+
+def test_lost_amendments_are_counted(spark, sf001, database):
+    t = Tables(spark, sf001)
+    fact = jobs.amendment_fact_load(spark, t, database, tempfile.mkdtemp(prefix="probity-amend-") + "/x")
+    lost = {r.falta: r.termos for r in spark.table(f"{database}.{jobs.LOST_AMENDMENT_TABLE}").collect()}
+    assert fact.count() + sum(lost.values()) == t.termo_aditivo.count()
+    assert {"contrato", "contrato_gestao", "orgao"} <= set(lost) and len(fact.columns) == 31
