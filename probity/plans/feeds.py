@@ -7,7 +7,7 @@ rows and offer the rejects separately. None of them shuffles except where noted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from probity import codes
@@ -202,7 +202,7 @@ def registry_load_counts(lines: DataFrame) -> DataFrame:
 
 _HREF = r"""(?is)<a\b[^>]*?\shref\s*=\s*["']([^"']*)["']"""
 _ANCHOR = r"""(?is)<a\b[^>]*?\shref\s*=\s*["']([^"']*)["'][^>]*>(.*?)</a\s*>"""
-_LIST_ITEM = r"""(?is)<li\b([^>]*)>(.*?)</li\s*>"""
+_LIST_TAG = r"""(?is)</?li\b[^>]*>"""
 _CLASS_ATTR = r"""(?is)\bclass\s*=\s*["']([^"']*)["']"""
 _TAGS = r"<[^>]*>"
 
@@ -220,20 +220,31 @@ def last_download_link(pages: DataFrame, feed: str = "ceis", base: str = "") ->
 def labelled_resource_link(pages: DataFrame, item_class: str = "resource-item", phrase: str = "em CSV",
                            caption: str = "Ir para recurso") -> DataFrame:
     """Per page, the href of the last anchor captioned ``caption`` inside a list item of class
-    ``item_class`` whose text mentions ``phrase``."""
-    items = pages.select("page_id", F.posexplode(F.regexp_extract_all("html", F.lit(_LIST_ITEM), 0)).alias(
-        "li_pos", "li"))
-    attrs = F.regexp_extract("li", _LIST_ITEM, 1)
-    classes = F.split(F.trim(F.regexp_extract(attrs, _CLASS_ATTR, 1)), r"\s+")
-    body = F.regexp_extract("li", _LIST_ITEM, 2)
-    text = F.regexp_replace(body, _TAGS, "")
-    items = items.where(F.array_contains(classes, item_class) & F.contains(text, F.lit(phrase)))
-    anchors = items.select("page_id", "li_pos", F.posexplode(F.arrays_zip(
-        F.regexp_extract_all("li", F.lit(_ANCHOR), 1).alias("href"),
-        F.regexp_extract_all("li", F.lit(_ANCHOR), 2).alias("label"))).alias("a_pos", "a"))
+    ``item_class`` whose text mentions ``phrase``.
+
+    Items may hold lists of their own: pages are cut at list-item tags, and an item lasts until the
+    next tag of its own depth. Items without an end tag last to the end of the page.
+    """
+    tags, parts = F.regexp_extract_all("html", F.lit(_LIST_TAG), 0), F.split("html", _LIST_TAG, -1)
+    cuts = (pages.select("page_id", F.posexplode(F.arrays_zip(tags.alias("tag"), F.slice(parts, 2, F.size(parts)).alias("part"))))
+            .select("page_id", "pos", "col.tag", "col.part").withColumn("opens", ~F.startswith("tag", F.lit("</"))))
+    depth = F.sum(F.when(F.col("opens"), 1).otherwise(-1)).over(Window.partitionBy("page_id").orderBy("pos"))
+    cuts = cuts.withColumn("depth", depth + F.when(F.col("opens"), 0).otherwise(1))
+    end = F.lead("pos").over(Window.partitionBy("page_id", "depth").orderBy("pos"))
+    classes = F.split(F.trim(F.regexp_extract("tag", _CLASS_ATTR, 1)), r"\s+")
+    items = (cuts.withColumn("end", F.coalesce(end, F.lit(2**31 - 1))).where(F.col("opens") & F.array_contains(classes, item_class))
+             .select("page_id", F.col("pos").alias("start"), "end"))
+    inside = (F.col("pos") >= F.col("start")) & (F.col("pos") < F.col("end"))
+    held = items.join(cuts.select("page_id", "pos", "part"), "page_id").where(inside)
+    text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "part"))), lambda p: p["part"]), "")
+    items = (held.groupBy("page_id", "start", "end").agg(text.alias("text"))
+             .where(F.contains(F.regexp_replace("text", _TAGS, ""), F.lit(phrase))).drop("text"))
+    anchors = cuts.select("page_id", "pos", F.posexplode(F.arrays_zip(
+        F.regexp_extract_all("part", F.lit(_ANCHOR), 1).alias("href"),
+        F.regexp_extract_all("part", F.lit(_ANCHOR), 2).alias("label"))).alias("a_pos", "a"))
     captioned = anchors.where(F.regexp_replace(F.regexp_replace("a.label", _TAGS, ""), r"^\s+|\s+$", "") == caption)
-    return captioned.groupBy("page_id").agg(
-        F.max_by(F.col("a.href"), F.struct("li_pos", "a_pos")).alias("link"))
+    return captioned.join(items, "page_id").where(inside).groupBy("page_id").agg(
+        F.max_by(F.col("a.href"), F.struct("pos", "a_pos")).alias("link"))
 
 
 def html_table_rows(pages: DataFrame, skip_cells: int = 1, id_col: str = "page_id",

@@ -10,6 +10,7 @@ from probity.sources.files import (
     document_pages,
     fixed_width,
     json_records,
+    json_rejects,
     latest_file_per_feed,
     latin1_text,
     normalized_columns,
@@ -24,6 +25,6 @@ from probity.sources.files import (
 __all__ = [
     "band_predicates", "scan_database",
     "scan_key_bands", "scan_key_range", "decoded_rows", "delimited_lines", "document_pages", "fixed_width",
-    "json_records", "latest_file_per_feed", "latin1_text", "normalized_columns", "read_delimited",
+    "json_records", "json_rejects", "latest_file_per_feed", "latin1_text", "normalized_columns", "read_delimited",
     "read_json_records", "read_positional", "scan_files", "sheet_rows", "zip_member_lines",
 ]

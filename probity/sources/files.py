@@ -113,14 +113,26 @@ def latin1_text(spark: SparkSession, path: str) -> DataFrame:
                       F.decode(F.col("value").cast("binary"), "ISO-8859-1").alias("line"))
 
 
-def json_records(documents: DataFrame, schema: str, body_col: str = "body", envelope: str | None = None) -> DataFrame:
-    """Records of JSON documents (a top-level array, or an object with the array under ``envelope``)."""
+def _json_items(schema: str, body_col: str, envelope: str | None) -> Column:
     if envelope:
-        parsed = F.from_json(F.col(body_col), f"STRUCT<{envelope}: ARRAY<STRUCT<{schema}>>>")
-        items = parsed[envelope]
-    else:
-        items = F.from_json(F.col(body_col), f"ARRAY<STRUCT<{schema}>>")
-    return documents.select(F.inline(items))
+        return F.from_json(F.col(body_col), f"STRUCT<{envelope}: ARRAY<STRUCT<{schema}>>>")[envelope]
+    return F.from_json(F.col(body_col), f"ARRAY<STRUCT<{schema}>>")
+
+
+def json_records(documents: DataFrame, schema: str, body_col: str = "body", envelope: str | None = None) -> DataFrame:
+    """Records of JSON documents (a top-level array, or an object with the array under ``envelope``).
+
+    Documents that cannot be parsed give no record; :func:`json_rejects` returns them.
+    """
+    return documents.select(F.inline(_json_items(schema, body_col, envelope)))
+
+
+def json_rejects(documents: DataFrame, schema: str, body_col: str = "body", envelope: str | None = None) -> DataFrame:
+    """The documents that :func:`json_records` gets nothing from, with ``motivo``: empty, malformed, or without the array."""
+    well_formed = F.try_parse_json(F.col(body_col)).isNotNull()
+    reason = (F.when(F.coalesce(F.trim(F.col(body_col)), F.lit("")) == "", F.lit("vazio"))
+              .when(~well_formed, F.lit("malformado")).otherwise(F.lit("sem_registros")))
+    return documents.where(_json_items(schema, body_col, envelope).isNull()).withColumn("motivo", reason)
 
 
 def read_json_records(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

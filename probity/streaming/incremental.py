@@ -9,6 +9,11 @@ same folder, so nothing is lost or counted twice. The final answer reads the fol
 combines the partial results -- exact distinct counts included, because each batch stores the
 distinct keys it saw, not counts.
 
+Batches are limited by bytes, not files, so a thousand small files take a few batches. Once many
+batches are stored, a finished run merges their partial tables into one (``ate=<last batch>``),
+which later reads use instead of the merged ones. The merged folders stay; they are no longer read
+and may be deleted by the storage's retention rules.
+
 No watermark is used: late records (registered long after their start date) must still count,
 so state is kept as compact per-batch partial tables rather than dropped.
 """
@@ -22,38 +27,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from probity import codes
 from probity.codes import DEFAULT_AS_OF
 from probity.plans import bidding, feeds, penalties
 
-BATCH_COLUMN = "lote"
+BATCH_COLUMN, MERGED_COLUMN = "lote", "ate"
+# Bytes of files in a micro-batch, and stored batches after which a finished run merges them.
+BATCH_BYTES = 10 * 2**30
+MERGE_AFTER = 50
 
 
 def _batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
 
+def _numbered(spark: SparkSession, root: str, column: str) -> list[int]:
+    """Numbers of the complete folders ``column=<number>`` under ``root``, ascending."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{column}=*/_SUCCESS")
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = store.globStatus(path)
+    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found or [])
+
+
 def _read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """All batch folders under ``root`` as one DataFrame (empty when no batch has run)."""
-    try:
-        return spark.read.schema(schema).parquet(root).drop(BATCH_COLUMN)
-    except Exception as err:  # the folder does not exist until the first batch writes
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    """All that the batches under ``root`` stored (nothing when no batch has run)."""
+    merged = _numbered(spark, root, MERGED_COLUMN)[-1:]
+    later = [k for k in _numbered(spark, root, BATCH_COLUMN) if not merged or k > merged[0]]
+    folders = [f"{root.rstrip('/')}/{MERGED_COLUMN}={k}" for k in merged] + [_batch_folder(root, k) for k in later]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def _stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None,
+def _merge_batches(spark: SparkSession, root: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Store the batches so far as one, if there are many. Only for a run that ended: its batches are not replayed."""
+    done = _numbered(spark, root, BATCH_COLUMN)
+    merged = _numbered(spark, root, MERGED_COLUMN)[-1:]
+    if len([k for k in done if not merged or k > merged[0]]) > MERGE_AFTER:
+        merge(_read_batches(spark, root, schema)).write.mode("overwrite").parquet(f"{root.rstrip('/')}/{MERGED_COLUMN}={done[-1]}")
+
+
+def _stream(spark: SparkSession, source: str, schema: StructType, batch_bytes: int,
             name_glob: str | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, until_done: bool = True, max_batches: int | None = None):
-    """Drive ``handler(batch_df, batch_id)`` over the stream until the available files are done.
+def _run(stream: DataFrame, handler, checkpoint: str, until_done: bool = True, max_batches: int | None = None) -> bool:
+    """Drive ``handler(batch_df, batch_id)`` over the stream until the available files are done; says whether they are.
 
     ``max_batches`` stops the query after that many batches in this run (a controlled stop,
     as after a failure); a later call with the same checkpoint resumes where it stopped.
@@ -70,9 +91,11 @@ def _run(stream: DataFrame, handler, checkpoint: str, until_done: bool = True, m
     query = writer.trigger(availableNow=True).start() if until_done else writer.start()
     try:
         query.awaitTermination()
+        return True
     except Exception as err:
         if "_Stop" not in str(err) and not isinstance(err, _Stop):
             raise
+        return False
     finally:
         if query.isActive:
             query.stop()
@@ -87,7 +110,7 @@ class _Stop(RuntimeError):
 
 def ingest_new_files(spark: SparkSession, landing: str, schema: StructType,
                      outputs: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]], checkpoint: str,
-                     files_per_batch: int | None = 1, max_batches: int | None = None,
+                     batch_bytes: int = BATCH_BYTES, max_batches: int | None = None,
                      name_glob: str | None = None) -> None:
     """Apply transforms to landed files as they arrive, each file exactly once.
 
@@ -104,11 +127,11 @@ def ingest_new_files(spark: SparkSession, landing: str, schema: StructType,
         finally:
             batch.unpersist()
 
-    _run(_stream(spark, landing, schema, files_per_batch, name_glob), handle, checkpoint, max_batches=max_batches)
+    _run(_stream(spark, landing, schema, batch_bytes, name_glob), handle, checkpoint, max_batches=max_batches)
 
 
 def ingest_registry_files(spark: SparkSession, landing: str, target: str, rejects: str, checkpoint: str,
-                          line_schema: StructType, files_per_batch: int | None = 1,
+                          line_schema: StructType, batch_bytes: int = BATCH_BYTES,
                           max_batches: int | None = None, name_glob: str | None = None) -> DataFrame:
     """Parse company records from landed registry files as they arrive; returns the target so far.
 
@@ -117,7 +140,7 @@ def ingest_registry_files(spark: SparkSession, landing: str, target: str, reject
     """
     ingest_new_files(spark, landing, line_schema,
                      {"empresas": (target, feeds.registry_companies), "rejeitadas": (rejects, feeds.registry_rejects)},
-                     checkpoint, files_per_batch, max_batches, name_glob)
+                     checkpoint, batch_bytes, max_batches, name_glob)
     schema = feeds.registry_companies(spark.createDataFrame([], line_schema)).schema
     return _read_batches(spark, target, schema)
 
@@ -129,7 +152,7 @@ _TOTAL_SCHEMA = "id_fornecedor string, valor decimal(28,2)"
 
 
 def stream_purchase_summary(spark: SparkSession, source: str, state: str, checkpoint: str, bid_schema: StructType,
-                            files_per_batch: int | None = 1, max_batches: int | None = None,
+                            batch_bytes: int = BATCH_BYTES, max_batches: int | None = None,
                             name_glob: str | None = None) -> DataFrame:
     """Keep the purchase summary current while bid files arrive; returns the summary so far.
 
@@ -147,7 +170,12 @@ def stream_purchase_summary(spark: SparkSession, source: str, state: str, checkp
         (b.groupBy("id_fornecedor").agg(F.sum(bidding.AWARD).cast("decimal(28,2)").alias("valor"))
          .write.mode("overwrite").parquet(_batch_folder(f"{state}/totais", batch_id)))
 
-    _run(_stream(spark, source, bid_schema, files_per_batch, name_glob), handle, checkpoint, max_batches=max_batches)
+    if _run(_stream(spark, source, bid_schema, batch_bytes, name_glob), handle, checkpoint, max_batches=max_batches):
+        for kind in ("compras", "itens"):
+            _merge_batches(spark, f"{state}/{kind}", StructType.fromDDL(_PAIR_SCHEMA),
+                           lambda keys: keys.groupBy("id_fornecedor", "chave").agg(F.max("ganho").alias("ganho")))
+        _merge_batches(spark, f"{state}/totais", StructType.fromDDL(_TOTAL_SCHEMA),
+                       lambda sums: sums.groupBy("id_fornecedor").agg(F.sum("valor").cast("decimal(28,2)").alias("valor")))
     return merged_purchase_summary(spark, state)
 
 
@@ -174,20 +202,20 @@ def merged_purchase_summary(spark: SparkSession, state: str) -> DataFrame:
 
 def stream_penalty_counts(spark: SparkSession, source: str, fornecedor: DataFrame, pessoa: DataFrame, state: str,
                           checkpoint: str, occurrence_schema: StructType, as_of: dt.datetime = DEFAULT_AS_OF,
-                          files_per_batch: int | None = 1, max_batches: int | None = None,
+                          batch_bytes: int = BATCH_BYTES, max_batches: int | None = None,
                           name_glob: str | None = None) -> DataFrame:
     """Keep the per-supplier penalty counts current as occurrences are recorded.
 
-    Each batch attaches its occurrences to offenders (against the current registrations) and
-    stores the penalty rows; the counts are computed from all stored penalties, de-duplicated
-    as in batch, so a record arriving years after its start still counts.
+    Each batch stores its distinct occurrences of penalties. They are attached to offenders once, at
+    the end, against the registrations as they are then, so a record arriving years after its start
+    still counts and registrations are not read for every batch.
     """
+    kinds = F.col("id_tp_ocorrencia").isin(*codes.PENALTY_KINDS)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (penalties.supplier_penalties(batch, fornecedor)
-         .write.mode("overwrite").parquet(_batch_folder(state, batch_id)))
-
-    _run(_stream(spark, source, occurrence_schema, files_per_batch, name_glob), handle, checkpoint,
-         max_batches=max_batches)
-    pen_schema = penalties.supplier_penalties(spark.createDataFrame([], occurrence_schema), fornecedor).schema
-    stored = _read_batches(spark, state, pen_schema).distinct()
-    return penalties.supplier_penalty_counts(pessoa, stored, as_of)
+        batch.where(kinds).distinct().write.mode("overwrite").parquet(_batch_folder(state, batch_id))
+
+    if _run(_stream(spark, source, occurrence_schema, batch_bytes, name_glob), handle, checkpoint, max_batches=max_batches):
+        _merge_batches(spark, state, occurrence_schema, lambda rows: rows.distinct())
+    stored = _read_batches(spark, state, occurrence_schema)
+    return penalties.supplier_penalty_counts(pessoa, penalties.supplier_penalties(stored, fornecedor), as_of)

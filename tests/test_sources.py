@@ -34,6 +34,30 @@ def test_json_records_with_envelope(spark):
     assert [(r.id, r.uri) for r in rows] == [(1, "u1"), (2, "u2")]
 
 
+def test_broken_json_documents_are_reported(spark):
+    """Made-up responses: one is cut short, one is empty, one is a message instead of records."""
+    docs = spark.createDataFrame([("good", '{"dados": [{"id": 1}, {"id": 2}]}'), ("cut", '{"dados": [{"id": 3}, {"i'), ("empty", " "),
+                                  ("null", None), ("none", '{"dados": []}'), ("other", '{"erro": "x"}')], "path string, body string")
+    assert [r.id for r in sources.json_records(docs, "id BIGINT", envelope="dados").collect()] == [1, 2]
+    rejects = {r.path: r.motivo for r in sources.json_rejects(docs, "id BIGINT", envelope="dados").collect()}
+    assert rejects == {"cut": "malformado", "empty": "vazio", "null": "vazio", "other": "sem_registros"}
+    arrays = spark.createDataFrame([("good", '[{"id": 1}]'), ("cut", '[{"id": 1}, {"id"')], "path string, body string")
+    assert [r.path for r in sources.json_rejects(arrays, "id BIGINT").collect()] == ["cut"]
+    assert sources.json_records(arrays, "id BIGINT").count() == 1
+
+
+def test_link_after_a_nested_list(spark):
+    item = '<li class="x resource-item">Dados {} <ul><li>a</li><li class="resource-item">b<a href="/{}">Ir para recurso</a></li></ul> {}'
+    link = ' <a class="k" href="/{}"> <b>Ir para recurso</b>\n</a>'
+    pages = spark.createDataFrame([
+        (1, "<ul>" + item.format("em CSV", "inner", link.format("outer")) + "</li></ul>" + link.format("outside")),
+        (2, "<ul>" + item.format("em PDF", "inner", link.format("outer")) + "</li></ul>"),
+        (3, "<UL>" + item.format("em", "inner", "CSV" + link.format("split")) + "</LI></UL>"),
+        (4, item.format("em CSV", "inner", "") + "</li>" + item.format("em CSV", "last", "")), (5, None), (6, "")], "page_id int, html string")
+    got = {r.page_id: r.link for r in feeds.labelled_resource_link(pages).collect()}
+    assert got == {1: "/outer", 4: "/last"}
+
+
 def test_deputies_join_details(spark):
     # Made-up listing and detail responses; the name's apostrophe is removed.
     listing = spark.createDataFrame([("l", json.dumps({"dados": [{"id": 7, "uri": " u7"}]}))], "path string, body string")
