@@ -7,12 +7,10 @@ folder and read back, so a lost executor or a failed stage costs no earlier one.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from probity.llm import mixing, near_duplicates, pieces, pseudonyms, quality
-from probity.llm.queries import DOMAINS, MIX_WEIGHTS, piece_model
+from probity.llm.queries import DOMAINS, MIX_WEIGHTS, piece_model, pseudonym_key
 from probity.session import scratch_path
 from probity.tables import read_table
 
@@ -29,7 +27,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents with pseudonyms for personal data."""
-    return pseudonyms.with_pseudonyms(docs, os.environ.get("PSEUDONYM_KEY", "probity"))
+    return pseudonyms.with_pseudonyms(docs, pseudonym_key())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -63,9 +63,13 @@ def budgets(leaves: DataFrame, weights: dict[str, float], share: float, max_epoc
     """Token budget of each leaf (domain, lang, source, tokens), for ``share`` of all tokens in total.
 
     ``weights`` maps tree paths such as ``web``, ``web/en`` or ``web/en/news`` to weights among
-    siblings; nodes without an entry weigh 1. No leaf gets more than ``max_epochs`` of its tokens.
+    siblings; nodes without an entry weigh 1. No leaf gets more than ``max_epochs`` of its tokens,
+    and none below a node of weight 0 gets any, so that node's budget goes to its siblings.
     """
-    nodes = leaves.withColumn("capacity", F.col("tokens") * float(max_epochs))
+    used = F.lit(True)
+    for depth in range(1, len(LEVELS) + 1):
+        used &= _lookup(weights, F.concat_ws("/", *LEVELS[:depth]), 1.0) > 0
+    nodes = leaves.withColumn("capacity", F.when(used, F.col("tokens") * float(max_epochs)).otherwise(0.0))
     total = nodes.agg(F.sum("tokens").alias("all_tokens"))
     parents: list[str] = []
     tree = None
@@ -148,7 +152,10 @@ def sample(docs: DataFrame, weights: dict[str, float], domains: dict[str, str],
 
 def mixed_documents(docs: DataFrame, weights: dict[str, float], domains: dict[str, str], share: float = 1.0,
                     max_epochs: int = 4, seed: int = 1) -> DataFrame:
-    """The documents of the mixture with their columns as they were, once per chosen copy."""
+    """The documents of the mixture with their columns as they were, once per chosen copy.
+
+    Null and empty texts, repeated rows and empty tables count as in :func:`sample`.
+    """
     plan = _plan(sized_documents(docs, domains), weights, share, max_epochs, seed)
     row = fresh_name(docs, "_row")
     placed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias(row), "doc_id", *_leaf(domains))

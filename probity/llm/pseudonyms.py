@@ -32,6 +32,8 @@ NUMBER = re.compile(r"""(?<![\w.])(?:
   | (?P<card>\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7} | \d{4}[ -]?\d{6}[ -]?\d{5})
   | (?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){1,4} | \(\d{3}\)[ ]?\d{3}[ .-]\d{4} | \d{3}[.-]\d{3}[.-]\d{4})
 )(?!\w|[.-]\d)""", re.VERBOSE | re.ASCII)
+# Letters and digits of an e-mail name that are permuted together; valid names have no more.
+NAME_PART = 64
 FIRST_DAY, DAYS = date(1900, 1, 1), 73_049  # up to the end of 2099
 
 
@@ -118,14 +120,18 @@ def _date(text: str, key: bytes) -> str | None:
 def _email(name: str, key: bytes) -> str:
     """Letters stay letters and digits digits, so the name keeps its shape."""
     bases = [(c, 10, "0") if c.isdigit() else (c, 26, "a" if c.islower() else "A") for c in name if c.isalnum()]
-    number, size = 0, 1
-    for c, base, zero in bases:
-        number, size = number * base + ord(c) - ord(zero), size * base
-    number, new = permute(number, size, key, "email"), []
-    for _, base, zero in reversed(bases):
-        number, digit = divmod(number, base)
-        new.append(chr(ord(zero) + digit))
-    return "".join(new.pop() if c.isalnum() else c for c in name)
+    new: list[str] = []
+    for start in range(0, len(bases), NAME_PART):
+        part, number, size = bases[start:start + NAME_PART], 0, 1
+        for c, base, zero in part:
+            number, size = number * base + ord(c) - ord(zero), size * base
+        number, letters = permute(number, size, key, f"email{start or ''}"), []
+        for _, base, zero in reversed(part):
+            number, digit = divmod(number, base)
+            letters.append(chr(ord(zero) + digit))
+        new += reversed(letters)
+    letters = iter(new)
+    return "".join(next(letters) if c.isalnum() else c for c in name)
 
 
 REPLACE: dict[str, Callable[[str, bytes], str | None]] = {"date": _date, "ssn": _ssn, "ip": _ip, "card": _card, "phone": _phone}
@@ -152,6 +158,14 @@ def pseudonymized(text: str, key: bytes) -> tuple[str, dict[str, int]]:
     return "".join([*parts, NUMBER.sub(number, text[at:])]), counts
 
 
+def _key(text: str) -> bytes:
+    """The key as the hash takes it: longer ones are hashed first."""
+    if not text:
+        raise ValueError("pseudonyms need a key")
+    key = text.encode()
+    return key if len(key) <= 64 else blake2b(key).digest()
+
+
 def _batches(batches: Iterator[pa.RecordBatch], key: bytes, text: str, counts: str | None) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for start in range(0, whole.num_rows, 500):
@@ -168,11 +182,14 @@ def _batches(batches: Iterator[pa.RecordBatch], key: bytes, text: str, counts: s
 
 
 def with_pseudonyms(docs: DataFrame, key: str) -> DataFrame:
-    """The documents with pseudonyms in ``text``; every other column and row stays as it is, null texts too."""
+    """The documents with pseudonyms in ``text``; every other column and row stays as it is.
+
+    Null and empty texts stay too, repeated rows stay equal, and an empty table stays empty.
+    """
     text, row = fresh_name(docs, "_text"), fresh_name(docs, "_row")
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias(row)
     slim = docs.select(F.col("text").cast("string").alias(text), others)
-    changed = slim.mapInArrow(partial(_batches, key=key.encode(), text=text, counts=None), slim.schema)
+    changed = slim.mapInArrow(partial(_batches, key=_key(key), text=text, counts=None), slim.schema)
     return changed.select(*[F.col(text).alias(c) if c == "text" else F.col(row)[c].alias(c) for c in docs.columns])
 
 
@@ -184,5 +201,5 @@ def report(docs: DataFrame, key: str) -> DataFrame:
     """
     slim = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, found struct<{','.join(f'{k}:int' for k in KINDS)}>"
-    out = slim.mapInArrow(partial(_batches, key=key.encode(), text="text", counts="found"), schema)
+    out = slim.mapInArrow(partial(_batches, key=_key(key), text="text", counts="found"), schema)
     return out.select("doc_id", "text", *[F.col("found")[k].alias(f"n_{k}") for k in KINDS])

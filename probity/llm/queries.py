@@ -6,6 +6,7 @@ The operators have more general interfaces; these apply them with production set
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,8 +53,13 @@ def run_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with pseudonyms for personal data, under the key in $PSEUDONYM_KEY."""
-    return pseudonyms.report(read_table(spark, folder, "documents"), os.environ.get("PSEUDONYM_KEY", "probity"))
+    """Every document with pseudonyms for personal data."""
+    return pseudonyms.report(read_table(spark, folder, "documents"), pseudonym_key())
+
+
+def pseudonym_key() -> str:
+    """The key in $PSEUDONYM_KEY. Without it each run draws its own: values stay linked within the run only."""
+    return os.environ.get("PSEUDONYM_KEY") or token_hex(32)
 
 
 def run_token_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ character pair stands out from those of ordinary tokens that the models have not
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from math import log
 from operator import or_
@@ -46,6 +47,21 @@ CODES = 128
 RANDOM_SHARE = 1 / 3
 
 
+# Array elements that are gone through together: appending one by one copies what is there.
+CHUNK = 256
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _chunks(items: Column) -> Column:
+    """An array that is not empty, cut into arrays of up to CHUNK elements."""
+    return _once(items, lambda a: F.transform(F.sequence(F.lit(0), F.floor((F.size(a) - 1) / CHUNK).cast("int")),
+                                              lambda k: F.slice(a, k * CHUNK + 1, CHUNK)))
+
+
 def _no_spans() -> Column:
     return F.array().cast("array<struct<start:int,end:int,value:string>>")
 
@@ -75,8 +91,13 @@ def _located(text: Column, kind: Kind, found: Column) -> Column:
         return F.struct(F.coalesce(end, start).alias("at"),
                         F.when(end.isNotNull(), F.concat(state["spans"], F.array(row))).otherwise(state["spans"]).alias("spans"))
 
-    first = F.struct(F.lit(0).alias("at"), _no_spans().alias("spans"))
-    spans = F.when(F.size(found) > 0, F.aggregate(sized, first, step, lambda s: s["spans"])).otherwise(_no_spans())
+    def placed(chunks: Column) -> Column:
+        sizes = F.transform(chunks, lambda c: F.aggregate(c, F.lit(0), lambda s, x: s + x["gap"] + F.coalesce(x["size"], F.lit(0))))
+        starts = F.aggregate(sizes, F.array(F.lit(0)), lambda s, n: F.concat(s, F.array(F.element_at(s, -1) + n)))
+        return F.flatten(F.zip_with(chunks, F.slice(starts, 1, F.size(chunks)), lambda c, start: F.aggregate(
+            c, F.struct(start.alias("at"), _no_spans().alias("spans")), step, lambda s: s["spans"])))
+
+    spans = F.when(F.size(found) > 0, _once(_chunks(sized), placed)).otherwise(_no_spans())
     return F.filter(spans, lambda s: F.length(s["value"]) >= kind.least)
 
 
@@ -87,8 +108,15 @@ def located_tokens(docs: DataFrame) -> DataFrame:
     found = docs.select("doc_id", "text", *[_matches(text, k, 0).alias(k.name) for k in (*KINDS, TOKEN)])
     spans = found.select("doc_id", *[_located(text, k, F.col(k.name)).alias(k.name) for k in (*KINDS, TOKEN)])
     known = F.concat(*[k.name for k in KINDS])
-    apart = lambda t: ~F.exists(known, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
-    return spans.withColumn("token", F.filter("token", apart))
+
+    def apart(tokens: Column) -> Column:
+        """Tokens of a chunk that overlap no known span; only spans within the chunk's range are compared."""
+        near = F.filter(known, lambda s: (s["start"] < F.element_at(tokens, -1)["end"]) & (tokens[0]["start"] < s["end"]))
+        return _once(near, lambda spans: F.filter(tokens, lambda t: ~F.exists(
+            spans, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))))
+
+    both = (F.size("token") > 0) & (F.size(known) > 0)
+    return spans.withColumn("token", F.when(both, F.flatten(F.transform(_chunks(F.col("token")), apart))).otherwise(F.col("token")))
 
 
 def _pairs(value: Column) -> Column:
