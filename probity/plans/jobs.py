@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from probity.codes import DEFAULT_AS_OF
 from probity.operators import new_keys_only
-from probity.plans import bidding, contracts, feeds, indicators, integrity, penalties, registry
+from probity.plans import bidding, contracts, feeds, indicators, integrity, penalties, registry, signals
 from probity.sinks import append_table, init_load_log, key_check, publish_with_backup, update_load_log, write_delimited
 from probity.tables import Tables
 
@@ -28,12 +28,17 @@ PERSON_SOURCE = "pessoa_mensal"
 DEBARMENT_SOURCE = "lista_impedidos"
 COMPANY_REGISTRY_SOURCE = "cadastro_empresas"
 AMENDMENT_SOURCE = "termos_aditivos"
-SOURCES = [DAILY_SOURCE, MONTHLY_SOURCE, PERSON_SOURCE, DEBARMENT_SOURCE, COMPANY_REGISTRY_SOURCE, AMENDMENT_SOURCE]
+SANCTION_SOURCE = "sancoes"
+PRICE_SOURCE = "precos"
+SOURCES = [DAILY_SOURCE, MONTHLY_SOURCE, PERSON_SOURCE, DEBARMENT_SOURCE, COMPANY_REGISTRY_SOURCE, AMENDMENT_SOURCE,
+           SANCTION_SOURCE, PRICE_SOURCE]
 
 INDICATOR_TABLE = "fornecedor_indicadores"
 HISTORY_TABLE = "fornecedor_historico"
 VIOLATION_TABLE = "cadastro_violacoes"
 CHANGE_TABLE = "fornecedor_indicador_mudanca"
+SANCTION_TABLE, PERIOD_TABLE = "sancao", "sancao_periodo"
+MEDIAN_TABLE = "preco_mediano"
 AMENDMENT_TABLE, LOST_AMENDMENT_TABLE = "termo_aditivo_fato", "termo_aditivo_perdido"
 
 
@@ -165,6 +170,25 @@ def amendment_fact_load(spark: SparkSession, t: Tables, database: str, work: str
     return spark.table(f"{database}.{AMENDMENT_TABLE}")
 
 
+def sanction_periods_mart(spark: SparkSession, t: Tables, database: str, run_at: dt.datetime | None = None) -> DataFrame:
+    """Publish all single sanctions of both lists together with the continuous periods that they make."""
+    singles = signals.single_sanctions(penalties.supplier_penalties(t.ocorrencia, t.fornecedor), feeds.debarred_parties(t.sancao_ceis))
+    publish_with_backup(
+        spark, database, {SANCTION_TABLE: singles},
+        reports={PERIOD_TABLE: lambda spark, staged: signals.sanction_periods(spark.table(staged[SANCTION_TABLE]))},
+        checks=[key_check(keys={PERIOD_TABLE: ["id_fornecedor", "inicio"]})])
+    _stamp(spark, database, SANCTION_SOURCE, run_at)
+    return spark.table(f"{database}.{PERIOD_TABLE}")
+
+
+def item_price_review(spark: SparkSession, t: Tables, database: str, run_at: dt.datetime | None = None) -> DataFrame:
+    """Publish the median price per code and year, then compare every contract item with it."""
+    prices = signals.item_prices(t.item_contrato, t.contrato)
+    publish_with_backup(spark, database, {MEDIAN_TABLE: signals.median_prices(prices)}, checks=[key_check(keys={MEDIAN_TABLE: ["codigo", "ano"]})])
+    _stamp(spark, database, PRICE_SOURCE, run_at)
+    return signals.item_price_review(prices, spark.table(f"{database}.{MEDIAN_TABLE}"))
+
+
 def person_snapshot_load(spark: SparkSession, t: Tables, database: str, run_at: dt.datetime | None = None) -> DataFrame:
     """Publish the distinct person snapshot with one backup generation."""
     publish_with_backup(spark, database, {"pessoa": registry.person_snapshot(t.pessoa)},

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from probity import sinks, streaming
 from probity.codes import DEFAULT_AS_OF
-from probity.plans import bidding, contracts, feeds, indicators, integrity, jobs, penalties, registry, screening
+from probity.plans import bidding, contracts, feeds, indicators, integrity, jobs, penalties, registry, screening, signals
 from probity.session import scratch_path
 from probity.tables import Tables
 
@@ -292,6 +292,25 @@ def run_undeclared_partners(spark: SparkSession, folder: str) -> DataFrame:
     return screening.undeclared_partners(feeds.registry_partners(t.receita_linha), t.fornecedor, t.pessoa)
 
 
+def run_debarment_distance(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t, root = Tables(spark, folder), scratch_path(spark, "debarment-distance")
+
+    def keep(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{root}/{name}")
+        return spark.read.schema(frame.schema).parquet(f"{root}/{name}")
+
+    return signals.debarment_distance(t.pessoa, feeds.debarred_parties(t.sancao_ceis), keep, as_of)
+
+
+def run_never_winning_bidders(spark: SparkSession, folder: str) -> DataFrame:
+    return signals.never_winning_bidders(Tables(spark, folder).item_fornecedor)
+
+
+def run_registry_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return signals.registry_reconciliation(feeds.registry_companies(t.receita_linha), t.fornecedor, registry.supplier_master(t.pessoa))
+
+
 # ---------------------------------------------------------------- jobs and publication
 
 MART_DATABASE_CONF = "probity.database"
@@ -334,6 +353,14 @@ def run_amendment_fact_load(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.amendment_fact_load(spark, Tables(spark, folder), mart_database(spark), scratch_path(spark, "amendments"))
 
 
+def run_sanction_periods_mart(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.sanction_periods_mart(spark, Tables(spark, folder), mart_database(spark))
+
+
+def run_item_price_review(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.item_price_review(spark, Tables(spark, folder), mart_database(spark))
+
+
 def run_person_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.person_snapshot_load(spark, Tables(spark, folder), mart_database(spark))
 
