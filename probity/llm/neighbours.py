@@ -23,6 +23,10 @@ from probity.session import scratch_path
 
 # Vectors the centres are fitted on; every vector is indexed.
 SAMPLE = 20_000
+# Lists grow with the square root of the table, within these bounds.
+LISTS = 64, 1000
+# Share of the nearest vectors that lie in the lists scanned, measured with so many queries from the sample.
+RECALL, ASKED = 0.98, 500
 # Vectors, and queries, that meet in one task.
 BLOCK = 20_000
 COLUMNS = 16
@@ -69,18 +73,39 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _file(batches: Iterator[pa.RecordBatch], index: Index, probes: int) -> Iterator[pa.RecordBatch]:
-    """Each vector with its list, and each query with the lists it scans."""
+def _file(batches: Iterator[pa.RecordBatch], index: Index) -> Iterator[pa.RecordBatch]:
+    """Each vector with its list."""
     for batch in batches:
         if batch.num_rows:
-            vectors, asks = _matrix(batch["embedding"]), batch["asks"].to_numpy(zero_copy_only=False)
-            own = _distances(index.place(vectors), index.centres).argmin(axis=1)
-            lists = [[int(x)] for x in own]
-            order = np.argsort(_distances(index.ask(vectors[asks]), index.centres), axis=1)[:, :probes]
-            scans = iter(order.tolist())
-            yield pa.RecordBatch.from_arrays(
-                [batch["vec_id"], batch["embedding"], pa.array(lists, pa.list_(pa.int32())),
-                 pa.array([next(scans) if a else [] for a in asks], pa.list_(pa.int32()))], ["vec_id", "embedding", "own", "scans"])
+            own = _distances(index.place(_matrix(batch["embedding"])), index.centres).argmin(axis=1)
+            yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["embedding"], batch["asks"], pa.array(own, pa.int32())],
+                                             ["vec_id", "embedding", "asks", "list"])
+
+
+def _probe(batches: Iterator[pa.RecordBatch], index: Index, sizes: np.ndarray, probes: int, k: int) -> Iterator[pa.RecordBatch]:
+    """Each query with the lists it scans: its nearest ones, and more where they hold fewer than k other vectors."""
+    for batch in batches:
+        if batch.num_rows:
+            order = np.argsort(_distances(index.ask(_matrix(batch["embedding"])), index.centres), axis=1)
+            needed = (np.cumsum(sizes[order], axis=1) <= k).sum(axis=1) + 1
+            scans = [lists[:max(probes, n)].tolist() for lists, n in zip(order, needed, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["embedding"], pa.array(scans, pa.list_(pa.int32()))],
+                                             ["vec_id", "embedding", "lists"])
+
+
+def probes_for(index: Index, sample: np.ndarray, k: int, recall: float = RECALL) -> int:
+    """How many lists queries have to scan to meet this share of their k nearest vectors, measured in the sample.
+
+    Among all vectors the k nearest are nearer than in a sample, so they need no more lists.
+    """
+    asks = sample[:ASKED]
+    scores = asks @ sample.T
+    np.fill_diagonal(scores, -np.inf)
+    nearest = np.argsort(-scores, axis=1)[:, :min(k, len(sample) - 1)]
+    own = _distances(index.place(sample), index.centres).argmin(axis=1)
+    ranks = np.argsort(np.argsort(_distances(index.ask(asks), index.centres), axis=1), axis=1)
+    places = np.take_along_axis(ranks, own[nearest], axis=1)
+    return int(np.quantile(places, recall, method="higher")) + 1 if places.size else 1
 
 
 def _scan(query: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
@@ -123,11 +148,13 @@ def _nearest(block: pa.Table, index: Index, k: int) -> pa.Table:
                      "score": pa.array(columns[2], pa.float64())})
 
 
-def search(vectors: DataFrame, queries: str, k: int = 20, lists: int = 64, probes: int = 40) -> DataFrame:
+def search(vectors: DataFrame, queries: str, k: int = 20, lists: int | None = None,
+           probes: int | None = None) -> DataFrame:
     """The k nearest other vectors of each row that meets the SQL condition ``queries``.
 
     Returns query_id, rank (from 1), vec_id and score, the inner product of the original vectors in
-    double precision; ties go to the smaller vec_id. Vectors that are null, zero or hold null or
+    double precision; ties go to the smaller vec_id. Without ``lists`` their number follows the
+    table's size, and without ``probes`` the number scanned is measured on the sample. Vectors that are null, zero or hold null or
     non-finite components take no part, nor those whose length differs from most, nor rows without
     vec_id; of repeated rows one counts; other columns are ignored; an empty table gives an empty result.
     """
@@ -144,21 +171,26 @@ def search(vectors: DataFrame, queries: str, k: int = 20, lists: int = 64, probe
         return spark.createDataFrame([], empty)
     usable = usable.where(F.size("embedding") == common["size"])
     sample = usable.select("embedding").orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toArrow()["embedding"]
-    index = fit(_matrix(sample), common["length"], lists)
-    usable.mapInArrow(partial(_file, index=index, probes=probes),
-                      "vec_id long, embedding array<double>, own array<int>, scans array<int>").write.parquet(f"{folder}/filed")
+    sample = _matrix(sample)
+    index = fit(sample, common["length"], lists or int(np.clip(common["n"] ** 0.5, *LISTS)))
+    probes = probes or probes_for(index, sample, k)
+    usable.mapInArrow(partial(_file, index=index), "vec_id long, embedding array<double>, asks boolean, list int").write.parquet(f"{folder}/filed")
     filed = spark.read.parquet(f"{folder}/filed")
+    sizes = np.zeros(len(index.centres), np.int64)
+    for place, size in filed.groupBy("list").agg(F.count_distinct("vec_id")).collect():  # at most one row per list
+        sizes[place] = size
+    filed.where("asks").mapInArrow(partial(_probe, index=index, sizes=sizes, probes=probes, k=k),
+                                   "vec_id long, embedding array<double>, lists array<int>").write.parquet(f"{folder}/queries")
+    queried = spark.read.parquet(f"{folder}/queries")
     # Lists and their queries are cut into blocks, so a list with a large share of all vectors is many tasks.
-    blocks = lambda column: (filed.select(F.explode(column).alias("list")).groupBy("list")
-                             .agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(f"{column}_blocks")))
-    cuts = F.broadcast(blocks("own").join(blocks("scans"), "list"))  # at most one row per list
+    blocks = lambda rows, name: rows.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
+    cuts = F.broadcast(blocks(filed, "own_blocks").join(blocks(queried.select(F.explode("lists").alias("list")), "scans_blocks"), "list"))
     roles = []
-    for column, asks in (("own", False), ("scans", True)):
-        rows = filed.select("vec_id", "embedding", F.explode(column).alias("list")).join(cuts, "list")
-        mine = F.pmod(F.xxhash64("vec_id"), f"{column}_blocks").cast("int")
-        every = F.explode(F.sequence(F.lit(0), F.col("scans_blocks" if column == "own" else "own_blocks") - 1))
-        a, b = (mine, every) if column == "own" else (every, mine)
-        roles.append(rows.select("list", a.alias("a"), b.alias("b"), "vec_id", "embedding", F.lit(asks).alias("asks")))
+    for rows, asks in ((filed, False), (queried.withColumn("list", F.explode("lists")), True)):
+        mine, every = ("scans_blocks", "own_blocks") if asks else ("own_blocks", "scans_blocks")
+        mine, every = F.pmod(F.xxhash64("vec_id"), mine).cast("int"), F.explode(F.sequence(F.lit(0), F.col(every) - 1))
+        a, b = (every, mine) if asks else (mine, every)
+        roles.append(rows.join(cuts, "list").select("list", a.alias("a"), b.alias("b"), "vec_id", "embedding", F.lit(asks).alias("asks")))
     found = (roles[0].unionByName(roles[1]).groupBy("list", "a", "b")
              .applyInArrow(lambda block: _nearest(block, index, k), "query_id long, vec_id long, score double")).distinct()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
