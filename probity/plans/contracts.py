@@ -24,20 +24,24 @@ def latest_extension(termo_aditivo: DataFrame) -> DataFrame:
             .groupBy("id_cntr_contrato").agg(F.max("dt_tmad_fim_vigencia").alias("fim_extensao")))
 
 
+def _with_effective_end(contrato: DataFrame, termo_aditivo: DataFrame) -> DataFrame:
+    """Contracts with ``fim_extensao`` and ``fim_efetivo`` on the same row, so contracts are read once."""
+    joined = contrato.join(latest_extension(termo_aditivo), "id_cntr_contrato", "left")
+    a, b, c = F.col("fim_extensao"), F.col("dt_cntr_fim_vig_cont"), F.col("dt_cntr_fim_vig_ult_cont")
+    take_a = F.coalesce((a > b) | (a > c), F.lit(False))
+    take_b = F.coalesce(b > c, F.lit(False))
+    return joined.withColumn("fim_efetivo", F.when(take_a, a).when(take_b, b).otherwise(c))
+
+
 def effective_contract_end(contrato: DataFrame, termo_aditivo: DataFrame) -> DataFrame:
     """Per contract: latest extension end A, original end B, last recorded end C and the effective end.
 
     The effective end is A if ``A > B or A > C``, else B if ``B > C``, else C -- a comparison with
     null is false, so the result can be C even when C is null. This is not ``greatest``.
     """
-    base = contrato.select("id_cntr_contrato", F.col("dt_cntr_fim_vig_cont").alias("fim_original"),
-                           F.col("dt_cntr_fim_vig_ult_cont").alias("fim_ultimo"))
-    joined = base.join(latest_extension(termo_aditivo), "id_cntr_contrato", "left")
-    a, b, c = F.col("fim_extensao"), F.col("fim_original"), F.col("fim_ultimo")
-    take_a = F.coalesce((a > b) | (a > c), F.lit(False))
-    take_b = F.coalesce(b > c, F.lit(False))
-    end = F.when(take_a, a).when(take_b, b).otherwise(c)
-    return joined.select("id_cntr_contrato", "fim_extensao", "fim_original", "fim_ultimo", end.alias("fim_efetivo"))
+    return _with_effective_end(contrato, termo_aditivo).select(
+        "id_cntr_contrato", "fim_extensao", F.col("dt_cntr_fim_vig_cont").alias("fim_original"),
+        F.col("dt_cntr_fim_vig_ult_cont").alias("fim_ultimo"), "fim_efetivo")
 
 
 EFFECTIVE_CONTRACT_END_SQL = f"""
@@ -56,8 +60,7 @@ LEFT JOIN (SELECT id_cntr_contrato, max(dt_tmad_fim_vigencia) AS fim_extensao FR
 
 def supplier_contracts(contrato: DataFrame, termo_aditivo: DataFrame) -> DataFrame:
     """Contracts with supplier, unit and modality, the effective end, and object text without NULs."""
-    ends = effective_contract_end(contrato, termo_aditivo).select("id_cntr_contrato", "fim_efetivo")
-    return contrato.join(ends, "id_cntr_contrato").select(
+    return _with_effective_end(contrato, termo_aditivo).select(
         "id_cntr_contrato", "id_cmpr_compra",
         F.col("id_frnd_fornecedor").alias("id_fornecedor"), F.col("no_frnd_fornecedor").alias("no_fornecedor"),
         F.col("id_undd_unid_participante").alias("id_unidade"), F.col("no_undd_unidade").alias("no_unidade"),

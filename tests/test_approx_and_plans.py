@@ -132,3 +132,7 @@ def test_sketch_subsets_share_registers(spark):
                 assert got[g] == (float(a), float(e)), (precision, g)
             elif tolerance is not None:  # sixteen registers only settle small groups
                 assert abs(got[g][0] - a) <= tolerance * a and abs(got[g][1] - e) <= tolerance * e, (g, got[g])
+
+
+def test_contracts_are_read_once(spark, sf001):
+    assert _plan(runs.run_supplier_contracts(spark, sf001)).count("contrato.parquet") == 1
