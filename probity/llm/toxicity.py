@@ -28,6 +28,9 @@ DISCOUNT = 0.75
 SAMPLE = (8_000, 4_000)
 # Words whose evidence a worker remembers before it starts anew.
 REMEMBERED = 2_000_000
+# The shared counts of each length go into so many slots by hash, which bounds what reaches the driver and
+# the tasks: two rows per slot and length, 33 million at most, whatever script the texts are in.
+SLOTS = 2**22
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -43,12 +46,16 @@ def _letters(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _grams(codes: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the last ``length`` letters at each place, and of these without the very last."""
+    """Hashes of the last ``length`` letters at each place, and of these without the very last; slots below ORDER."""
     context = np.zeros(len(at), np.uint64)
     for k in range(1, length):
         context += (codes[at - k] + np.uint64(1)) * _BASE ** np.uint64(k + 1)
     gram = context + (codes[at] + np.uint64(1)) * _BASE
-    return gram ^ (gram >> np.uint64(29)), context ^ (context >> np.uint64(29))
+    gram, context = (x ^ (x >> np.uint64(29)) for x in (gram, context))
+    if length == ORDER:
+        return gram, context
+    # The upper bits of a product depend on all letters.
+    return tuple((x * _BASE) >> np.uint64(64 - SLOTS.bit_length() + 1) for x in (gram, context))
 
 
 class Counts(NamedTuple):
@@ -127,14 +134,23 @@ def _shorter_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def shared_levels(docs: DataFrame) -> list[Level]:
     """How many different letters stand before each gram below ORDER, in the words of all documents.
 
-    What reaches the driver is one row per distinct sequence of fewer than ORDER letters.
+    They are added up by slot before they reach the driver, so their number has a bound.
     """
     words = docs.select(F.explode(words_of(F.lower("text"))).alias("word")).distinct()
     found = words.mapInArrow(_shorter_grams, "length int, longer long, gram long, context long").distinct()
-    counts = found.groupBy("length", "gram", "context").count().toArrow()
-    length, gram, context, count = (counts[c].to_numpy() for c in ("length", "gram", "context", "count"))
-    return [Level.of(gram[length == k].view(np.uint64), context[length == k].view(np.uint64), count[length == k].astype(np.float32))
-            for k in range(1, ORDER)]
+    counts = found.groupBy("length", "gram", "context").count()
+    slot = lambda name, ends: F.struct(F.lit(ends).alias("context"), F.col(name).cast("int").alias("slot"))
+    sums = (counts.select("length", F.explode(F.array(slot("gram", False), slot("context", True))).alias("s"), "count")
+            .groupBy("length", "s.context", "s.slot").agg(F.sum("count").cast("float").alias("total"), F.count("*").cast("float").alias("kinds"))
+            .toArrow().sort_by("slot"))
+    length, context, slots, total, kinds = (sums[c].to_numpy() for c in ("length", "context", "slot", "total", "kinds"))
+
+    def level(k: int) -> Level:
+        of = [(length == k) & (context == ends) for ends in (False, True)]
+        keys = [slots[rows].astype(np.uint64) for rows in of]
+        return Level(Counts(keys[0], total[of[0]]), Counts(keys[1], total[of[1]]), Counts(keys[1], kinds[of[1]]))
+
+    return [level(k) for k in range(1, ORDER)]
 
 
 def fit(words: list[str], toxic: np.ndarray, ordinary: np.ndarray, shared: list[Level]) -> Model:
