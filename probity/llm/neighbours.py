@@ -2,10 +2,14 @@
 
 Vectors get one more component that gives all of them the same length, which turns the largest
 inner product into the smallest distance, and are rotated at random, so any few components stand
-for all. Each vector is filed in the list of its nearest centre. A query scans its nearest lists
+for all. Each vector is filed in the list of its nearest centre. Queries scan their nearest lists
 block of columns by block of columns: after each, a hypothesis test (Gao and Long, 2023) compares
 the distance estimated so far with the k-th best and abandons the vectors that are surely farther.
 What remains is scored exactly on the original vectors.
+
+The lists lie one after another and are cut into blocks of equal size, whatever the sizes of the
+lists. A query visits each block once for all of its lists there, and takes its k-th best distance
+from list to list.
 """
 
 from __future__ import annotations
@@ -27,9 +31,13 @@ SAMPLE = 20_000
 LISTS = 64, 1000
 # Share of the nearest vectors that lie in the lists scanned, measured with so many queries from the sample.
 RECALL, ASKED = 0.98, 500
-# Vectors, and queries, that meet in one task.
-BLOCK = 20_000
+# Vectors, and queries, that meet in one group.
+BLOCK = 10_000
+# Vectors, and queries, compared at a time.
+STRIP = 1000
 COLUMNS = 16
+# Below this share of pairs left, the next columns are read pair by pair.
+FEW = 0.05
 # Strictness of the test: a nearer vector is abandoned with a probability of about exp(-(CAUTION ** 2) / 2) at most.
 CAUTION = 2.1
 
@@ -74,23 +82,42 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _file(batches: Iterator[pa.RecordBatch], index: Index) -> Iterator[pa.RecordBatch]:
-    """Each vector with its list."""
+    """Each vector with its list and a random place in it, from 0 to 1."""
+    draw = np.random.default_rng()
     for batch in batches:
         if batch.num_rows:
             own = _distances(index.place(_matrix(batch["embedding"])), index.centres).argmin(axis=1)
-            yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["embedding"], batch["asks"], pa.array(own, pa.int32())],
-                                             ["vec_id", "embedding", "asks", "list"])
+            yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["embedding"], batch["asks"], pa.array(own, pa.int32()),
+                                              pa.array(draw.random(len(own)))], ["vec_id", "embedding", "asks", "list", "place"])
+
+
+class Lists(NamedTuple):
+    """Rows and distinct vectors of each list, and where each starts when all lie one after another."""
 
+    rows: np.ndarray
+    vectors: np.ndarray
+    starts: np.ndarray
 
-def _probe(batches: Iterator[pa.RecordBatch], index: Index, sizes: np.ndarray, probes: int, k: int) -> Iterator[pa.RecordBatch]:
-    """Each query with the lists it scans: its nearest ones, and more where they hold fewer than k other vectors."""
+
+def _probe(batches: Iterator[pa.RecordBatch], index: Index, lists: Lists, probes: int, k: int) -> Iterator[pa.RecordBatch]:
+    """Each query with the distance of the farthest centre whose list it scans, and the blocks that hold these lists.
+
+    It scans its nearest lists, and more where they hold fewer than k other vectors.
+    """
+    first, last = lists.starts // BLOCK, (lists.starts + lists.rows - 1) // BLOCK
     for batch in batches:
         if batch.num_rows:
-            order = np.argsort(_distances(index.ask(_matrix(batch["embedding"])), index.centres), axis=1)
-            needed = (np.cumsum(sizes[order], axis=1) <= k).sum(axis=1) + 1
-            scans = [lists[:max(probes, n)].tolist() for lists, n in zip(order, needed, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["embedding"], pa.array(scans, pa.list_(pa.int32()))],
-                                             ["vec_id", "embedding", "lists"])
+            away = _distances(index.ask(_matrix(batch["embedding"])), index.centres)
+            order = np.argsort(away, axis=1)
+            needed = (np.cumsum(lists.vectors[order], axis=1) <= k).sum(axis=1) + 1
+            ends = np.minimum(np.maximum(probes, needed), len(index.centres)) - 1
+            reach = np.take_along_axis(away, order[np.arange(len(order)), ends][:, None], axis=1)[:, 0]
+            blocks = []
+            for scanned in (away <= reach[:, None]) & (lists.rows > 0):
+                spans = zip(first[scanned].tolist(), last[scanned].tolist(), strict=True)
+                blocks.append(sorted({block for start, end in spans for block in range(start, end + 1)}))
+            yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["embedding"], pa.array(reach), pa.array(blocks, pa.list_(pa.int64()))],
+                                             ["vec_id", "embedding", "reach", "blocks"])
 
 
 def probes_for(index: Index, sample: np.ndarray, k: int, recall: float = RECALL) -> int:
@@ -108,41 +135,63 @@ def probes_for(index: Index, sample: np.ndarray, k: int, recall: float = RECALL)
     return int(np.quantile(places, recall, method="higher")) + 1 if places.size else 1
 
 
-def _scan(query: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
-    """Rows that may be among the k nearest, by partial distances over growing numbers of columns."""
+def _scan(queries: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, rounding: float) -> np.ndarray:
+    """Squared distances between queries and vectors, infinite where partial ones show that they exceed the query's bound."""
     width = vectors.shape[1]
-    first = ((vectors[:4 * k] - query) ** 2).sum(axis=1)
-    if len(vectors) <= 4 * k:
-        bound = np.inf if len(first) <= k else np.partition(first, k - 1)[k - 1]
-        return np.flatnonzero(first <= bound * (1 + 1e-9) + 1e-12)
-    bound = np.partition(first, k - 1)[k - 1]
-    left, partial_sum = np.arange(len(vectors)), np.zeros(len(vectors))
+    sums, left = np.zeros((len(queries), len(vectors))), np.ones((len(queries), len(vectors)), bool)
     for start in range(0, width, COLUMNS):
         seen = min(start + COLUMNS, width)
-        partial_sum = partial_sum + ((vectors[left, start:seen] - query[start:seen]) ** 2).sum(axis=1)
+        a, b = queries[:, start:seen], vectors[:, start:seen]
         slack = 1 + CAUTION / np.sqrt(seen) if seen < width else 1 + 1e-9
-        near = partial_sum * (width / seen) <= bound * slack**2 + 1e-12
-        left, partial_sum = left[near], partial_sum[near]
-    if len(left) > k:
-        left = left[partial_sum <= np.partition(partial_sum, k - 1)[k - 1] * (1 + 1e-9) + 1e-12]
-    return left
+        limits = (bounds * slack**2 + rounding) * (seen / width)
+        if np.count_nonzero(left) > FEW * left.size:
+            sums += _distances(a, b)
+            sums += (a**2).sum(axis=1)[:, None]
+            left &= sums <= limits[:, None]
+        else:
+            i, j = np.nonzero(left)
+            sums[i, j] += ((a[i] - b[j]) ** 2).sum(axis=1)
+            left[i, j] = sums[i, j] <= limits[i]
+    return np.where(left, sums, np.inf)
 
 
 def _nearest(block: pa.Table, index: Index, k: int) -> pa.Table:
-    """The k nearest vectors of a block for each of its queries."""
-    asks = block["asks"].to_numpy()
-    ids, originals = block["vec_id"].to_numpy(), _matrix(block["embedding"])
-    # In order of vec_id, equal vectors keep the smaller ids.
-    stored = np.flatnonzero(~asks)
-    stored = stored[np.argsort(ids[stored], kind="stable")]
-    placed, queries = index.place(originals[stored]), np.flatnonzero(asks)
+    """The k nearest vectors of a block for each of its queries, among the lists that the query scans."""
+    reach = block["reach"].to_numpy()
+    ids, originals, lists = block["vec_id"].to_numpy(), _matrix(block["embedding"]), block["list"].to_numpy()
+    # Stored vectors list by list, each once.
+    stored, queries = np.flatnonzero(lists >= 0), np.flatnonzero(lists < 0)
+    digest = (originals[stored] * np.arange(1, originals.shape[1] + 1)).sum(axis=1)
+    order = np.lexsort((digest, ids[stored], lists[stored]))
+    stored, digest = stored[order], digest[order]
+    fresh = np.ones(len(stored), bool)
+    fresh[1:] = (ids[stored][1:] != ids[stored][:-1]) | (digest[1:] != digest[:-1])
+    stored = stored[fresh]
+    placed, rounding = index.place(originals[stored]), 1e-12 * index.length**2
+    held, starts = np.unique(lists[stored], return_index=True)
+    strips = [(place, start, min(start + STRIP, end)) for place, (first, end) in enumerate(zip(starts, [*starts[1:], len(stored)], strict=True))
+              for start in range(first, end, STRIP)]
     out: list[tuple[np.ndarray, ...]] = []
-    for row, query in zip(queries, index.ask(originals[queries]), strict=True):
-        found = stored[_scan(query, placed, k + 1)] if len(stored) else stored
-        found = found[ids[found] != ids[row]]
-        scores = (originals[found] * originals[row]).sum(axis=1)
-        best = np.lexsort((ids[found], -scores))[:k]
-        out.append((np.full(len(best), ids[row]), ids[found][best], scores[best]))
+    for rows in (queries[start:start + STRIP] for start in range(0, len(queries), STRIP)):
+        asked = index.ask(originals[rows])
+        scans = _distances(asked, index.centres[held]) <= reach[rows][:, None] + rounding
+        best, hits = np.full((len(rows), k), np.inf), []
+        for place, start, end in strips:
+            asking = np.flatnonzero(scans[:, place])
+            found = _scan(asked[asking], placed[start:end], best[asking, -1], rounding)
+            found[ids[rows[asking]][:, None] == ids[stored[start:end]]] = np.inf
+            best[asking] = np.partition(np.concatenate((best[asking], found), axis=1), k - 1, axis=1)[:, :k]
+            i, j = np.nonzero((found < np.inf) & (found <= best[asking, -1][:, None] + rounding))
+            hits.append((asking[i], start + j, found[i, j]))
+        if hits:
+            i, j, far = (np.concatenate(parts) for parts in zip(*hits, strict=True))
+            near = far <= best[i, -1] + rounding
+            i, j = rows[i[near]], stored[j[near]]
+            scores = (originals[i] * originals[j]).sum(axis=1)
+            order = np.lexsort((ids[j], -scores, i))
+            i, j, scores = i[order], j[order], scores[order]
+            top = np.arange(len(i)) - np.searchsorted(i, i) < k
+            out.append((ids[i[top]], ids[j[top]], scores[top]))
     columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [[], [], []]
     return pa.table({"query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()),
                      "score": pa.array(columns[2], pa.float64())})
@@ -174,24 +223,25 @@ def search(vectors: DataFrame, queries: str, k: int = 20, lists: int | None = No
     sample = _matrix(sample)
     index = fit(sample, common["length"], lists or int(np.clip(common["n"] ** 0.5, *LISTS)))
     probes = probes or probes_for(index, sample, k)
-    usable.mapInArrow(partial(_file, index=index), "vec_id long, embedding array<double>, asks boolean, list int").write.parquet(f"{folder}/filed")
+    usable.mapInArrow(partial(_file, index=index), "vec_id long, embedding array<double>, asks boolean, list int, place double"
+                      ).write.parquet(f"{folder}/filed")
     filed = spark.read.parquet(f"{folder}/filed")
-    sizes = np.zeros(len(index.centres), np.int64)
-    for place, size in filed.groupBy("list").agg(F.count_distinct("vec_id")).collect():  # at most one row per list
-        sizes[place] = size
-    filed.where("asks").mapInArrow(partial(_probe, index=index, sizes=sizes, probes=probes, k=k),
-                                   "vec_id long, embedding array<double>, lists array<int>").write.parquet(f"{folder}/queries")
-    queried = spark.read.parquet(f"{folder}/queries")
-    # Lists and their queries are cut into blocks, so a list with a large share of all vectors is many tasks.
-    blocks = lambda rows, name: rows.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
-    cuts = F.broadcast(blocks(filed, "own_blocks").join(blocks(queried.select(F.explode("lists").alias("list")), "scans_blocks"), "list"))
-    roles = []
-    for rows, asks in ((filed, False), (queried.withColumn("list", F.explode("lists")), True)):
-        mine, every = ("scans_blocks", "own_blocks") if asks else ("own_blocks", "scans_blocks")
-        mine, every = F.pmod(F.xxhash64("vec_id"), mine).cast("int"), F.explode(F.sequence(F.lit(0), F.col(every) - 1))
-        a, b = (every, mine) if asks else (mine, every)
-        roles.append(rows.join(cuts, "list").select("list", a.alias("a"), b.alias("b"), "vec_id", "embedding", F.lit(asks).alias("asks")))
-    found = (roles[0].unionByName(roles[1]).groupBy("list", "a", "b")
+    rows, distinct = np.zeros((2, len(index.centres)), np.int64)
+    for place, *counts in filed.groupBy("list").agg(F.count("*"), F.count_distinct("vec_id")).collect():  # at most one row per list
+        rows[place], distinct[place] = counts
+    held = Lists(rows, distinct, np.cumsum(rows) - rows)
+    filed.where("asks").mapInArrow(partial(_probe, index=index, lists=held, probes=probes, k=k),
+                                   "vec_id long, embedding array<double>, reach double, blocks array<long>").write.parquet(f"{folder}/queries")
+    asking = spark.read.parquet(f"{folder}/queries").withColumn("block", F.explode("blocks"))
+    spans = spark.createDataFrame(list(zip(range(len(rows)), held.starts.tolist(), rows.tolist(), strict=True)), "list int, start long, rows long")
+    stored = filed.join(F.broadcast(spans), "list").withColumn("block", F.floor((F.col("start") + F.floor(F.col("place") * F.col("rows"))) / BLOCK))
+    # A block that many queries visit is repeated for each part of them.
+    parts = asking.groupBy("block").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    stored = (stored.join(parts, "block").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .select("block", "part", "vec_id", "embedding", "list", F.lit(None).cast("double").alias("reach")))
+    asking = (asking.join(parts, "block").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
+              .select("block", "part", "vec_id", "embedding", F.lit(-1).alias("list"), "reach"))
+    found = (stored.unionByName(asking).groupBy("block", "part")
              .applyInArrow(lambda block: _nearest(block, index, k), "query_id long, vec_id long, score double")).distinct()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
