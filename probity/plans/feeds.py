@@ -531,15 +531,25 @@ _HTML_TARGET_OF = {
 }
 
 
+def _html_kind() -> Column:
+    return F.regexp_extract(F.col("path"), r"([^/]+?)_[0-9]+_[0-9]+\.[A-Za-z]+$", 1)
+
+
+def html_rejects(exports: DataFrame) -> DataFrame:
+    """The exports that :func:`html_sanctions` cannot place, as ``(path, motivo)``: no text, or a name of no known kind."""
+    no_text = F.coalesce(F.trim("html"), F.lit("")) == ""
+    unknown = ~F.coalesce(_html_kind().isin(*codes.HTML_KIND_COLUMNS), F.lit(False))
+    return exports.where(no_text | unknown).select("path", F.when(unknown, F.lit("tipo_desconhecido")).otherwise(F.lit("vazio")).alias("motivo"))
+
+
 def html_sanctions(exports: DataFrame, decimal_comma_to_dot: bool = False) -> DataFrame:
     """Restrictions, fines and warnings from HTML table exports, aligned to one 14-column table.
 
     ``exports(path, html)`` holds landed files named ``<kind>_<page>_<item>.xls``; the kind tags
     each row (``TIPO_MEDIDA``) and picks its columns. Every table row is kept, and money keeps its
-    decimal comma unless ``decimal_comma_to_dot``.
+    decimal comma unless ``decimal_comma_to_dot``. :func:`html_rejects` returns files of other names.
     """
-    kind = F.regexp_extract(F.col("path"), r"([^/]+?)_[0-9]+_[0-9]+\.[A-Za-z]+$", 1)
-    tagged = html_table_rows(exports, id_col="path").withColumn("kind", kind)
+    tagged = html_table_rows(exports, id_col="path").withColumn("kind", _html_kind())
     parts = []
     for k, extra in codes.HTML_KIND_COLUMNS.items():
         names = [*codes.HTML_COMMON_COLUMNS, *extra]
@@ -684,6 +694,7 @@ def disqualified_officials_from_files(spark, path: str) -> DataFrame:
 
 
 DEPUTY_LISTING_SCHEMA = "id BIGINT, uri STRING"
+DEPUTY_DETAIL_SCHEMA = "id BIGINT, nomeCivil STRING, cpf STRING, ultimoStatus STRUCT<situacao: STRING>"
 
 
 def deputies_from_documents(listing_documents: DataFrame, details: DataFrame) -> DataFrame:

@@ -194,11 +194,12 @@ def record_load(log: DataFrame, source: str, at: dt.datetime) -> DataFrame:
 
 
 def init_load_log(spark: SparkSession, database: str, sources: list[str]) -> None:
-    """Create the load log with one empty row per known source, unless it already exists."""
+    """Give each of these sources an empty row in the load log, unless it has one; creates the log if needed."""
     name = f"{database}.{LOAD_LOG}"
-    if not _exists(spark, name):
-        rows = [(s, None, None) for s in sources]
-        spark.createDataFrame(rows, LOAD_LOG_SCHEMA).write.saveAsTable(name)
+    known = {row.fonte for row in spark.table(name).select("fonte").collect()} if _exists(spark, name) else set()
+    rows = [(s, None, None) for s in sources if s not in known]
+    if rows:
+        spark.createDataFrame(rows, LOAD_LOG_SCHEMA).write.mode("append").saveAsTable(name)
 
 
 def update_load_log(spark: SparkSession, database: str, source: str, at: dt.datetime) -> DataFrame:

@@ -5,6 +5,7 @@ Web-page extraction (links, HTML tables) lives with the feed loads in :mod:`prob
 
 from probity.sources.database import band_predicates, scan_database, scan_key_bands, scan_key_range
 from probity.sources.files import (
+    archive_rejects,
     decoded_rows,
     delimited_lines,
     document_pages,
@@ -23,6 +24,7 @@ from probity.sources.files import (
 )
 
 __all__ = [
+    "archive_rejects",
     "band_predicates", "scan_database",
     "scan_key_bands", "scan_key_range", "decoded_rows", "delimited_lines", "document_pages", "fixed_width",
     "json_records", "json_rejects", "latest_file_per_feed", "latin1_text", "normalized_columns", "read_delimited",

@@ -43,7 +43,7 @@ def _zip_lines(encoding: str, first_member_only: bool) -> Callable[[Iterator[pd.
         out: list[tuple] = []
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                data = bytes(content)
+                data = bytes(content or b"")
                 if not zipfile.is_zipfile(io.BytesIO(data)):
                     continue  # not an archive: skipped, as the landing step does
                 with zipfile.ZipFile(io.BytesIO(data)) as archive:
@@ -93,6 +93,14 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep
             .option("quote", '"').option("escape", '"').option("multiLine", multiline).csv(path))
 
 
+def archive_rejects(files: DataFrame) -> DataFrame:
+    """The payloads ``(path, content)`` that :func:`zip_member_lines` gets nothing from, as ``(path, motivo)``."""
+    # The record that ends an archive is followed by a comment of at most 65,535 bytes.
+    ended = F.expr("contains(substring(content, -65557, 65557), X'504B0506')")
+    reason = F.when(F.coalesce(F.length("content"), F.lit(0)) == 0, F.lit("vazio")).otherwise(F.lit("nao_zip"))
+    return files.where(~F.coalesce(ended, F.lit(False))).select("path", reason.alias("motivo"))
+
+
 def read_positional(spark: SparkSession, path: str, picks: dict[int, str], sep: str = ";",
                     encoding: str = "ISO-8859-1") -> DataFrame:
     """Pick fields by position from header-less delimited files: ``{index: name}``."""
@@ -113,7 +121,9 @@ def latin1_text(spark: SparkSession, path: str) -> DataFrame:
                       F.decode(F.col("value").cast("binary"), "ISO-8859-1").alias("line"))
 
 
-def _json_items(schema: str, body_col: str, envelope: str | None) -> Column:
+def _json_items(schema: str, body_col: str, envelope: str | None, single: bool = False) -> Column:
+    if single:
+        return F.from_json(F.col(body_col), f"STRUCT<{envelope}: STRUCT<{schema}>>")[envelope]
     if envelope:
         return F.from_json(F.col(body_col), f"STRUCT<{envelope}: ARRAY<STRUCT<{schema}>>>")[envelope]
     return F.from_json(F.col(body_col), f"ARRAY<STRUCT<{schema}>>")
@@ -127,12 +137,16 @@ def json_records(documents: DataFrame, schema: str, body_col: str = "body", enve
     return documents.select(F.inline(_json_items(schema, body_col, envelope)))
 
 
-def json_rejects(documents: DataFrame, schema: str, body_col: str = "body", envelope: str | None = None) -> DataFrame:
-    """The documents that :func:`json_records` gets nothing from, with ``motivo``: empty, malformed, or without the array."""
+def json_rejects(documents: DataFrame, schema: str, body_col: str = "body", envelope: str | None = None,
+                 single: bool = False) -> DataFrame:
+    """The documents that :func:`json_records` gets nothing from, with ``motivo``: empty, malformed, or without the array.
+
+    With ``single`` the documents hold one record under ``envelope`` instead of an array.
+    """
     well_formed = F.try_parse_json(F.col(body_col)).isNotNull()
     reason = (F.when(F.coalesce(F.trim(F.col(body_col)), F.lit("")) == "", F.lit("vazio"))
               .when(~well_formed, F.lit("malformado")).otherwise(F.lit("sem_registros")))
-    return documents.where(_json_items(schema, body_col, envelope).isNull()).withColumn("motivo", reason)
+    return documents.where(_json_items(schema, body_col, envelope, single).isNull()).withColumn("motivo", reason)
 
 
 def read_json_records(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
