@@ -93,8 +93,8 @@ def judge(pages: DataFrame, rules: tuple[UrlRule, ...] = SITE_RULES + PAGE_RULES
     """Verdict per page: page_id, host, path, rule (the site rule that decides, else null), verdict, page_rule.
 
     The longest fitting site rule decides; without one, a fitting page rule; else ``default``.
-    Null URLs, empty ones and those without ``://`` fit no rule. Equal rows (page_id and url) are
-    judged once; other columns are ignored; an empty table gives an empty result.
+    Null URLs, empty ones and those without ``://`` fit no rule. Every row is returned, repeated
+    ones too; other columns are ignored; an empty table gives an empty result.
     """
     host, path = split_url(F.col("url"))
     split = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
@@ -102,8 +102,11 @@ def judge(pages: DataFrame, rules: tuple[UrlRule, ...] = SITE_RULES + PAGE_RULES
     filed = _small(_rule_table(split, rules), rules)
     fits = F.rlike(F.col("address"), F.col("pattern"))
     best = F.max(F.when(fits, F.struct("is_site", F.length("rule").alias("size"), "rule", "verdict")))
-    judged = (split.select("*", F.explode_outer(_tokens(F.col("address"))).alias("token")).join(filed, "token", "left")
-              .groupBy("page_id", "url", "host", "path").agg(best.alias("best")))
+    # Each row has the empty token once, and no rule has it: it counts the rows that are equal.
+    tokens = F.array_union(F.array(F.lit("")), _tokens(F.col("address")))
+    judged = (split.select("*", F.explode(tokens).alias("token")).join(filed, "token", "left")
+              .groupBy("page_id", "url", "host", "path").agg(best.alias("best"), F.count_if(F.col("token") == "").alias("copies"))
+              .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))))
     return judged.select("page_id", "host", "path", F.when(F.col("best.is_site"), F.col("best.rule")).alias("rule"),
                          F.coalesce("best.verdict", F.lit(default)).alias("verdict"),
                          F.when(~F.col("best.is_site"), F.col("best.rule")).alias("page_rule"))
