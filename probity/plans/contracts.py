@@ -297,11 +297,15 @@ def contract_items(items: DataFrame, item_keys: DataFrame, purchase_items: DataF
     id_itcp_tp_material_servico)`` are its dimensions. Inner joins throughout: an item whose
     contract or dimension row is missing is left out. The whole table is processed in one plan;
     there are no key bands.
+
+    Every side grows with the warehouse, so all joins are sort-merge joins. Columns of ids shrink so
+    much when compressed that millions of them would pass for a small table, and be gathered in the
+    driver to be broadcast.
     """
-    joined = (items.join(contrato.select("id_cntr_contrato"), "id_cntr_contrato")
-              .join(item_keys, "id_itct_item_contrato")
-              .join(purchase_items, "id_itcp_item_compra")
-              .join(classifications, "id_itcp_tp_cod_mat_serv"))
+    joined = (items.join(contrato.select("id_cntr_contrato").hint("merge"), "id_cntr_contrato")
+              .join(item_keys.hint("merge"), "id_itct_item_contrato")
+              .join(purchase_items.hint("merge"), "id_itcp_item_compra")
+              .join(classifications.hint("merge"), "id_itcp_tp_cod_mat_serv"))
     return joined.select(
         "id_cntr_contrato", "id_itct_item_contrato", "id_itcp_item_compra",
         F.col("ch_itct_item_contrato_edit").alias("ch_item_contrato_edit"),

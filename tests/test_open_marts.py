@@ -94,10 +94,13 @@ def test_contract_items_inner_joins(spark):
                                   "ds_itcp_item_compra string")
     classes = spark.createDataFrame([(7, 1)], "id_itcp_tp_cod_mat_serv bigint, id_itcp_tp_material_servico int")
     contrato = spark.createDataFrame([(10,)], "id_cntr_contrato bigint")
-    rows = contracts.contract_items(items, keys, descr, classes, contrato).collect()
+    joined = contracts.contract_items(items, keys, descr, classes, contrato)
+    rows = joined.collect()
     # Item 2 has no classification and item 3 no known contract: both drop out.
     assert [(r.id_itct_item_contrato, r.ch_item_contrato_edit, r.no_item_contrato, r.no_tp_material_servico)
             for r in rows] == [(1, "K1", "Cadeira", "Material")]
+    # No side is gathered in the driver, whatever its size seems to be.
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
 
 
 def test_price_agreement_counts(spark):
