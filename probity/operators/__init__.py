@@ -9,7 +9,7 @@ from probity.operators.aggregate import (
     string_aggregate,
 )
 from probity.operators.graph import connected_components
-from probity.operators.joins import attach_labels, natural_outer_merge, new_keys_only
+from probity.operators.joins import attach_labels, join_large_groups, natural_outer_merge, new_keys_only
 from probity.operators.reshape import (
     as_indicator,
     conform,
@@ -22,6 +22,6 @@ from probity.operators.reshape import (
 
 __all__ = [
     "exact_small_distinct", "first_per_key", "key_bands", "latest_per_key", "profile_widths",
-    "string_aggregate", "connected_components", "attach_labels", "natural_outer_merge", "new_keys_only",
+    "string_aggregate", "connected_components", "attach_labels", "join_large_groups", "natural_outer_merge", "new_keys_only",
     "as_indicator", "conform", "normalize_headers", "union_aligned", "union_all", "union_distinct", "unpivot_metrics",
 ]
