@@ -3,11 +3,13 @@
 All people and companies here are made up.
 """
 
+from decimal import Decimal
+
 import pytest
 
 from probity.operators import join_large_groups
-from probity.plans import registry
-from tests.test_edge_cases import PESSOA, person
+from probity.plans import registry, screening
+from tests.test_edge_cases import BIDS, PESSOA, T, person
 
 PRINCIPALS, PARTNERS = 60, 200
 
@@ -58,3 +60,13 @@ def test_large_groups_are_joined_in_blocks(spark):
     right = spark.createDataFrame([(k % 3, k) for k in range(90)] + [(0, 0), (None, 1)], "key int, b int")
     got = sorted(tuple(r) for r in join_large_groups(left, right, ["key"], block=7).collect())
     assert got == sorted(tuple(r) for r in left.join(right, "key").collect()) and len(got) == 20 * 31 + 20 * 30
+
+
+def test_bids_without_a_related_rival_do_not_meet_all_partners(spark, people):
+    """Supplier 1 bids on many items, mostly alone; two of its owner's suppliers meet on item 7, two owners on item 8."""
+    bids = [(k, 1, k % 2) for k in range(300)] + [(7, 2, 1), (8, 500, 0), (9, 501, 1)]
+    frame = spark.createDataFrame([(n, cnpj(k), 1, item, Decimal(won), T(2020, 1, 1)) for n, (item, k, won) in enumerate(bids)], BIDS)
+    related = screening.related_bidders(frame, people)
+    expected = {(7, f"{1000 + p:011d}", 2, 2) for p in range(PARTNERS)} | {(8, "00000001000", 2, 0)}
+    assert sorted(tuple(r) for r in related.collect()) == sorted(expected)
+    assert most_rows(related) < 300 * PARTNERS / 10
