@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from probity.operators import join_large_groups
-from probity.plans import registry, screening
+from probity.plans import integrity, registry, screening
 from tests.test_edge_cases import BIDS, PESSOA, T, person
 
 PRINCIPALS, PARTNERS = 60, 200
@@ -70,3 +70,11 @@ def test_bids_without_a_related_rival_do_not_meet_all_partners(spark, people):
     expected = {(7, f"{1000 + p:011d}", 2, 2) for p in range(PARTNERS)} | {(8, "00000001000", 2, 0)}
     assert sorted(tuple(r) for r in related.collect()) == sorted(expected)
     assert most_rows(related) < 300 * PARTNERS / 10
+
+
+def test_suppliers_are_paired_once_not_per_partner(people):
+    shared = integrity.shared_partner_suppliers(people)
+    expected = {(cnpj(a), cnpj(b), PARTNERS) for a in range(1, PRINCIPALS + 1) for b in range(a + 1, PRINCIPALS + 1)}
+    expected |= {(cnpj(a), cnpj(500), 1) for a in range(1, PRINCIPALS + 1)}
+    assert sorted(tuple(r) for r in shared.collect()) == sorted(expected)
+    assert most_rows(shared) <= PRINCIPALS**2
