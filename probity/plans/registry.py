@@ -187,11 +187,19 @@ WHERE a.tp_vinculo_fornecedor IN (1, 8) AND a.data_hora_desvinculacao IS NULL
 
 
 def servant_partner_detail(pessoa: DataFrame, postings: DataFrame) -> DataFrame:
-    """Per supplier with civil servants among its partners: their padded CPFs, sorted, joined by ', '."""
-    partners = supplier_partners(pessoa).where(F.col("id_fornecedor").isNotNull())
-    matches = partners.join(servant_ids(postings), partners.socio == F.col("id_servidor"), "inner")
-    return string_aggregate(matches.select("id_fornecedor", "id_servidor"), "id_fornecedor", "id_servidor",
-                            "servidores")
+    """Per supplier with civil servants among its partners: their padded CPFs, sorted, joined by ', '.
+
+    Suppliers with the same owners share one list, which is made once.
+    """
+    owner = "id_fornecedor_proprietario"
+    servants = (owned_partners(pessoa).join(servant_ids(postings), F.col("socio") == F.col("id_servidor"))
+                .select(owner, "id_servidor").distinct())
+    suppliers = (owned_principals(pessoa).where(F.col("id_fornecedor").isNotNull())
+                 .join(servants.select(owner).distinct(), owner, "left_semi")
+                 .groupBy("id_fornecedor").agg(F.array_sort(F.collect_set(owner)).alias("grupo")))
+    owners = suppliers.select("grupo").distinct().select("grupo", F.explode("grupo").alias(owner))
+    lists = string_aggregate(owners.join(servants, owner).select("grupo", "id_servidor"), "grupo", "id_servidor", "servidores")
+    return suppliers.join(lists, "grupo").select("id_fornecedor", "servidores")
 
 
 SERVANT_PARTNER_DETAIL_SQL = f"""

@@ -3,6 +3,7 @@
 All people and companies here are made up.
 """
 
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -78,3 +79,16 @@ def test_suppliers_are_paired_once_not_per_partner(people):
     expected |= {(cnpj(a), cnpj(500), 1) for a in range(1, PRINCIPALS + 1)}
     assert sorted(tuple(r) for r in shared.collect()) == sorted(expected)
     assert most_rows(shared) <= PRINCIPALS**2
+
+
+def postings(spark):
+    """All partners of owner 1 are civil servants."""
+    return spark.createDataFrame([(str(1000 + p), "S", "L", "C", datetime(2020, 1, 1)) for p in range(PARTNERS)],
+                                 "num_cpf string, nom_nome string, dsc_lotacao string, dsc_cargo_funcao string, dt_consulta timestamp_ntz")
+
+
+def test_servants_are_listed_once_per_owner(spark, people):
+    detail = registry.servant_partner_detail(people, postings(spark))
+    servants = ", ".join(f"{1000 + p:011d}" for p in range(PARTNERS))
+    assert {tuple(r) for r in detail.collect()} == {(cnpj(k), servants) for k in range(1, PRINCIPALS + 1)} | {(cnpj(500), "00000001000")}
+    assert most_rows(detail) < PRINCIPALS * PARTNERS / 10
