@@ -2,7 +2,7 @@
 one backup generation and stamp the load log.
 
 Each job returns the main published table, read back from the catalog. Intermediate results
-that several marts reuse (the penalties, the partner pairs) are persisted for the duration of
+that several marts reuse (the penalties) are persisted for the duration of
 the publication; the published tables themselves are written once to staging and renamed, never
 recomputed.
 """
@@ -61,18 +61,17 @@ def daily_registry_risk_mart(spark: SparkSession, t: Tables, database: str, as_o
     """
     pessoa, fornecedor = t.pessoa, t.fornecedor
     pens = penalties.supplier_penalties(t.ocorrencia, fornecedor).persist(StorageLevel.MEMORY_AND_DISK)
-    partners = registry.supplier_partners(pessoa).persist(StorageLevel.MEMORY_AND_DISK)
     marts = {
         "fornecedor": registry.supplier_master(pessoa),
         "fornecedor_complemento": registry.supplier_profile(fornecedor),
         "servidor": registry.civil_servants(t.vinculo_servico_publico),
-        "fornecedor_socio": partners,
+        "fornecedor_socio": registry.supplier_partners(pessoa),
         "socio": registry.partner_network(pessoa, fornecedor),
         "fornecedor_penalidade": pens,
         "fornecedor_penalidade_forn": penalties.supplier_penalty_counts(pessoa, pens, as_of),
-        "fornecedor_penalidade_socio": penalties.partner_penalty_counts(pessoa, pens, as_of, partners),
+        "fornecedor_penalidade_socio": penalties.partner_penalty_counts(pessoa, pens, as_of),
         INDICATOR_TABLE: indicators.compliance_indicators(pessoa, fornecedor, t.vinculo_servico_publico,
-                                                          t.ocorrencia, t.comprovante, pens, as_of, partners),
+                                                          t.ocorrencia, t.comprovante, pens, as_of),
     }
     check = key_check(
         keys={"fornecedor": ["id_pessoa"], "fornecedor_complemento": ["id_fornecedor"], "fornecedor_penalidade_forn": ["id_fornecedor"],
@@ -88,7 +87,6 @@ def daily_registry_risk_mart(spark: SparkSession, t: Tables, database: str, as_o
                         clustered_by={INDICATOR_TABLE: ["id_fornecedor", "ordem"],
                                       "fornecedor_penalidade": ["id_fornecedor"]})
     pens.unpersist()
-    partners.unpersist()
     _stamp(spark, database, DAILY_SOURCE, run_at)
     return spark.table(f"{database}.{INDICATOR_TABLE}").select("id_fornecedor", "ordem", "valor", "icone", "status")
 
