@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from probity.operators import join_large_groups
-from probity.plans import integrity, registry, screening
+from probity.plans import indicators, integrity, registry, screening
 from tests.test_edge_cases import BIDS, PESSOA, T, person
 
 PRINCIPALS, PARTNERS = 60, 200
@@ -92,3 +92,10 @@ def test_servants_are_listed_once_per_owner(spark, people):
     servants = ", ".join(f"{1000 + p:011d}" for p in range(PARTNERS))
     assert {tuple(r) for r in detail.collect()} == {(cnpj(k), servants) for k in range(1, PRINCIPALS + 1)} | {(cnpj(500), "00000001000")}
     assert most_rows(detail) < PRINCIPALS * PARTNERS / 10
+
+
+def test_servant_link_pairs_nobody(spark, people):
+    linked = indicators.indicator_servant_link(people, postings(spark))
+    assert {(r.id_fornecedor, r.icone) for r in linked.collect()} == (
+        {(cnpj(k), 0) for k in [*range(1, PRINCIPALS + 1), 500]} | {(cnpj(501), 1)})
+    assert most_rows(linked) < PRINCIPALS * PARTNERS / 10
