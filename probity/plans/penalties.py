@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from probity import codes
 from probity.codes import DEFAULT_AS_OF
 from probity.functions import as_of_literal, decode_codes, pad_tax_id
-from probity.plans.registry import SUPPLIER_PARTNERS_SQL, supplier_master, supplier_partners
+from probity.plans.registry import SUPPLIER_PARTNERS_SQL, owned_partners, owned_principals, supplier_master
 
 PENALTY_COLUMNS = ("id_fornecedor", "origem", "tipo", "dt_inicio", "dt_final", "descricao", "uasg",
                    "orgao_sancionador", "detalhe")
@@ -104,16 +104,18 @@ def supplier_penalty_counts(pessoa: DataFrame, penalties: DataFrame, as_of=DEFAU
     return _sum_counts(master.join(counts, "id_fornecedor", "left"), "id_fornecedor")
 
 
-def partner_penalty_counts(pessoa: DataFrame, penalties: DataFrame, as_of=DEFAULT_AS_OF,
-                           partners: DataFrame | None = None) -> DataFrame:
-    """Per supplier: penalty counts of all its partners (itself included), summed over pair rows.
+def partner_penalty_counts(pessoa: DataFrame, penalties: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per supplier: penalty counts of all its partners (itself included), summed over its partner pairs.
 
-    ``partners`` may pass ``supplier_partners(pessoa)`` already built by the caller.
+    The partners' counts are summed per owner first and reach the suppliers from there, so suppliers
+    and partners are never paired.
     """
-    pairs = partners if partners is not None else supplier_partners(pessoa, include_self=True)
-    pairs = pairs.where(F.col("id_fornecedor").isNotNull())
+    owner = "id_fornecedor_proprietario"
     counts = penalty_counts_by_id(penalties, as_of).withColumnRenamed("id_fornecedor", "socio")
-    return _sum_counts(pairs.select("id_fornecedor", "socio").join(counts, "socio", "left"), "id_fornecedor")
+    per_owner = (owned_partners(pessoa).join(counts, "socio", "left").groupBy(owner)
+                 .agg(F.sum("vigente").alias("vigente"), F.sum("vencida").alias("vencida")))
+    suppliers = owned_principals(pessoa).where(F.col("id_fornecedor").isNotNull())
+    return _sum_counts(suppliers.join(per_owner, owner), "id_fornecedor")
 
 
 def _sum_counts(df: DataFrame, key: str) -> DataFrame:

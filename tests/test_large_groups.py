@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from probity.operators import join_large_groups
-from probity.plans import indicators, integrity, registry, screening
+from probity.plans import indicators, integrity, penalties, registry, screening
 from tests.test_edge_cases import BIDS, PESSOA, T, person
 
 PRINCIPALS, PARTNERS = 60, 200
@@ -99,3 +99,12 @@ def test_servant_link_pairs_nobody(spark, people):
     assert {(r.id_fornecedor, r.icone) for r in linked.collect()} == (
         {(cnpj(k), 0) for k in [*range(1, PRINCIPALS + 1), 500]} | {(cnpj(501), 1)})
     assert most_rows(linked) < PRINCIPALS * PARTNERS / 10
+
+
+def test_partner_penalties_are_summed_per_owner(spark, people):
+    found = spark.createDataFrame([(f"{1000 + p:011d}", T(2021, 1, 1)) for p in range(PARTNERS)] + [(cnpj(501), T(2019, 1, 1))],
+                                  "id_fornecedor string, dt_final timestamp_ntz")
+    counts = penalties.partner_penalty_counts(people, found, T(2020, 6, 15))
+    expected = {(cnpj(k), PARTNERS + (k == 1), 0) for k in range(1, PRINCIPALS + 1)} | {(cnpj(500), 1, 0), (cnpj(501), 0, 1)}
+    assert {tuple(r) for r in counts.collect()} == expected
+    assert most_rows(counts) < PRINCIPALS * PARTNERS / 10
