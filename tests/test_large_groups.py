@@ -108,3 +108,12 @@ def test_partner_penalties_are_summed_per_owner(spark, people):
     expected = {(cnpj(k), PARTNERS + (k == 1), 0) for k in range(1, PRINCIPALS + 1)} | {(cnpj(500), 1, 0), (cnpj(501), 0, 1)}
     assert {tuple(r) for r in counts.collect()} == expected
     assert most_rows(counts) < PRINCIPALS * PARTNERS / 10
+
+
+def test_ownership_groups_keep_no_pairs(people, monkeypatch):
+    kept, frame = [], type(people)
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, eager=True: kept.append(self.count()) or checkpoint(self, eager))
+    groups = {tuple(r) for r in integrity.ownership_groups(people).collect()}
+    assert groups == {(cnpj(k), cnpj(1), PRINCIPALS + 1) for k in [*range(1, PRINCIPALS + 1), 500]} | {(cnpj(501), cnpj(501), 1)}
+    assert max(kept) < PRINCIPALS * PARTNERS / 10
