@@ -8,7 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from probity import codes
 from probity.codes import DEFAULT_AS_OF
 from probity.functions import plain_name
 from probity.functions.dates import as_of_date
@@ -16,7 +15,7 @@ from probity.functions.text import PLAIN_NAME_SQL
 from probity.operators import union_all
 from probity.plans.feeds import COMPANY_REGISTRY_LOAD_SQL, DEBARRED_PARTIES_SQL
 from probity.plans.penalties import SUPPLIER_PENALTIES_SQL
-from probity.plans.registry import SUPPLIER_MASTER_SQL, supplier_partners
+from probity.plans.registry import SUPPLIER_MASTER_SQL, partner_groups
 
 # Steps of the price scale on which the middle of a group is looked for, per doubling of the price.
 PRICE_STEPS = 64
@@ -71,28 +70,31 @@ def debarment_distance(pessoa: DataFrame, debarred: DataFrame, keep: Callable[[D
                        as_of=DEFAULT_AS_OF) -> DataFrame:
     """Suppliers linked to a debarred one by chains of shared partners, with the shortest chain's length.
 
-    The search moves outwards from all debarred suppliers at once, one link a round, over suppliers
-    and partners in turn: partners are never turned into pairs of suppliers. ``keep`` stores each
-    round's result under a name and reads it back, so that a round does not repeat the earlier ones.
+    The search moves outwards from all debarred suppliers at once, one link a round, over partners and
+    groups of suppliers that have the same partners: suppliers are paired neither with each other nor
+    with partners. ``keep`` stores each round's result under a name and reads it back, so that a round
+    does not repeat the earlier ones.
     """
     at = as_of_date(as_of)
-    pairs = keep(supplier_partners(pessoa).where("id_fornecedor IS NOT NULL").select(
-        "id_fornecedor", F.when(F.coalesce(F.col("tp_vinculo_fornecedor").isin(*codes.PRINCIPAL_LINKS), F.lit(False)), None)
-        .otherwise(F.col("socio")).alias("socio")).distinct(), "pairs")
-    links = pairs.where("socio IS NOT NULL")
+    suppliers, links = partner_groups(pessoa)
+    suppliers, links = keep(suppliers, "suppliers"), keep(links, "links")
     listed = debarred.where((F.col("data_inicio") <= at) & (F.col("data_final").isNull() | (F.col("data_final") >= at)))
-    reached = keep(pairs.select("id_fornecedor").distinct()
-                   .join(listed.select(F.col("documento").alias("id_fornecedor")), "id_fornecedor", "left_semi")
-                   .select("id_fornecedor", F.lit(0).alias("distancia"), F.col("id_fornecedor").alias("origem")), "0")
-    everyone, last, distance = reached, reached, 0
+    reached = keep(suppliers.join(listed.select(F.col("documento").alias("id_fornecedor")), "id_fornecedor", "left_semi"), "0")
+    last = reached.groupBy("grupo").agg(F.min("id_fornecedor").alias("origem"))
+    groups, distance = None, 0
     while last.limit(1).count():
         distance += 1
-        partners = last.join(links, "id_fornecedor").groupBy("socio").agg(F.min("origem").alias("origem"))
-        last = keep(partners.join(links, "socio").groupBy("id_fornecedor").agg(F.min("origem").alias("origem"))
-                    .join(everyone.select("id_fornecedor"), "id_fornecedor", "left_anti")
-                    .select("id_fornecedor", F.lit(distance).alias("distancia"), "origem"), str(distance))
-        everyone = everyone.unionByName(last)
-    return everyone
+        partners = last.join(links, "grupo").groupBy("socio").agg(F.min("origem").alias("origem"))
+        last = partners.join(links, "socio").groupBy("grupo").agg(F.min("origem").alias("origem"))
+        if groups is not None:
+            last = last.join(groups.select("grupo"), "grupo", "left_anti")
+        last = keep(last.select("grupo", F.lit(distance).alias("distancia"), "origem"), str(distance))
+        groups = last if groups is None else groups.unionByName(last)
+    found = reached.select("id_fornecedor", F.lit(0).alias("distancia"), F.col("id_fornecedor").alias("origem"))
+    if groups is None:
+        return found
+    others = suppliers.join(reached.select("id_fornecedor"), "id_fornecedor", "left_anti").join(groups, "grupo")
+    return found.unionByName(others.select("id_fornecedor", "distancia", "origem"))
 
 
 def never_winning_bidders(bids: DataFrame) -> DataFrame:

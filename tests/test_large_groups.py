@@ -3,13 +3,13 @@
 All people and companies here are made up.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
 from probity.operators import join_large_groups
-from probity.plans import indicators, integrity, penalties, registry, screening
+from probity.plans import indicators, integrity, penalties, registry, screening, signals
 from tests.test_edge_cases import BIDS, PESSOA, T, person
 
 PRINCIPALS, PARTNERS = 60, 200
@@ -117,3 +117,11 @@ def test_ownership_groups_keep_no_pairs(people, monkeypatch):
     groups = {tuple(r) for r in integrity.ownership_groups(people).collect()}
     assert groups == {(cnpj(k), cnpj(1), PRINCIPALS + 1) for k in [*range(1, PRINCIPALS + 1), 500]} | {(cnpj(501), cnpj(501), 1)}
     assert max(kept) < PRINCIPALS * PARTNERS / 10
+
+
+def test_debarment_distance_keeps_no_pairs(spark, people):
+    kept = []
+    debarred = spark.createDataFrame([(cnpj(500), date(2020, 1, 1), None)], "documento string, data_inicio date, data_final date")
+    reached = signals.debarment_distance(people, debarred, lambda frame, name: kept.append(frame.count()) or frame.localCheckpoint())
+    assert {tuple(r) for r in reached.collect()} == {(cnpj(500), 0, cnpj(500))} | {(cnpj(k), 1, cnpj(500)) for k in range(1, PRINCIPALS + 1)}
+    assert max(kept) < PRINCIPALS * PARTNERS / 10
