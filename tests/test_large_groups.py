@@ -10,7 +10,7 @@ import pytest
 
 from probity.operators import join_large_groups
 from probity.plans import indicators, integrity, penalties, registry, screening, signals
-from tests.test_edge_cases import BIDS, PESSOA, T, person
+from tests.test_edge_cases import BIDS, FORNECEDOR, OCORRENCIA, PESSOA, T, occurrence, person, supplier
 
 PRINCIPALS, PARTNERS = 60, 200
 
@@ -125,3 +125,17 @@ def test_debarment_distance_keeps_no_pairs(spark, people):
     reached = signals.debarment_distance(people, debarred, lambda frame, name: kept.append(frame.count()) or frame.localCheckpoint())
     assert {tuple(r) for r in reached.collect()} == {(cnpj(500), 0, cnpj(500))} | {(cnpj(k), 1, cnpj(500)) for k in range(1, PRINCIPALS + 1)}
     assert max(kept) < PRINCIPALS * PARTNERS / 10
+
+
+def test_blocked_contracts_are_not_shuffled(spark):
+    """One company with many contracts and occurrences; an occurrence that comes twice counts once."""
+    day = T(2020, 1, 1)
+    fornecedor = spark.createDataFrame([supplier(1, 1, 2, "191")], FORNECEDOR)
+    rows = [occurrence(k, 1, 6, None, None) for k in range(30)] + [occurrence(99, 1, 5, day, end) for end in (T(2020, 5, 1), T(2021, 5, 1))]
+    contrato = spark.createDataFrame([(k, "191", T(2020, 2, 1)) for k in range(50)] + [(50, "191", T(2022, 1, 1))],
+                                     "id_cntr_contrato bigint, id_frnd_fornecedor string, dt_cntr_ass_cont timestamp_ntz")
+    blocked = integrity.contracts_signed_while_blocked(contrato, fornecedor, spark.createDataFrame(rows, OCORRENCIA))
+    got = [(r.id_cntr_contrato, r.id_ocorrencia) for r in blocked.collect()]
+    assert sorted(got) == sorted([(c, o) for c in range(51) for o in range(30)] + [(c, 99) for c in range(50)])
+    plan = blocked._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[:plan.index("Join")]
