@@ -29,6 +29,9 @@ LINE_SCHEMA = "path string, member string, line_no bigint, line string"
 # pandas frame in a Python worker.
 LINE_BATCH = 50_000
 
+# The same for decoded documents, whose rows may hold many cells or a page of text.
+DECODED_BATCH = 10_000
+
 
 def scan_files(spark: SparkSession, folder: str, name_glob: str = "*", recursive: bool = False) -> DataFrame:
     """All files of ``folder`` whose name matches ``name_glob``, as ``(path, content)`` rows."""
@@ -164,11 +167,15 @@ def decoded_rows(files: DataFrame, decoder: Callable[[bytes], Iterator[tuple]],
     names = [f.strip().split(" ")[0] for f in schema.split(",")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out: list[tuple] = []
         for batch in batches:
-            out = []
             for path, content in zip(batch["path"], batch["content"]):
                 for row in decoder(bytes(content)):
                     out.append((path, *row))
+                    if len(out) >= DECODED_BATCH:
+                        yield pd.DataFrame(out, columns=names)
+                        out = []
+        if out:
             yield pd.DataFrame(out, columns=names)
 
     return files.select("path", "content").mapInPandas(run, schema)
